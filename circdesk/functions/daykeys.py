@@ -40,7 +40,7 @@ def format_day_key(key) -> Column:
 def day_key_date(key) -> Column:
     """Day key as a DATE; 0, negatives, other widths and impossible days give null."""
     k = _col(key)
-    return F.when(has_eight_digits(k), F.try_to_date(k.cast("string"), F.lit("yyyyMMdd")))
+    return F.when(has_eight_digits(k), F.try_to_date(k.cast("string"), "yyyyMMdd"))
 
 
 def is_calendar_day(key) -> Column:

@@ -25,7 +25,6 @@ import hashlib
 import re
 import threading
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +45,8 @@ from circdesk.sources.sinks import read_row_dump, write_row_dump
 # this many the key check switches from a pruned IN list to a semi-join.
 MAX_LISTED_BATCHES = 20_000
 
+DELIVERY = ["file_name", "delivered_at"]
+
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
@@ -85,22 +86,37 @@ class HoldsWarehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table_path = f"{self.root}/holds"
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:16]
-        self.table_name = f"circdesk_holds_{digest}"
+        self.database = f"circdesk_{digest}"
+        self.table_name = f"{self.database}.holds"
+        self.table_path = f"{self.root}/catalog/holds"
 
     # ----------------------------------------------------------------- table
     def create(self, replace: bool = False) -> None:
-        """Create the empty table, or reattach the one stored at the root."""
+        """Create the empty table, or reattach the one stored at the root.
+
+        A new table is managed by Spark (its database lives at the root), so
+        dropping a batch partition removes its files. Data left by an earlier
+        session is reattached as an external table over the same folder.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/catalog'")
         if replace and self.spark.catalog.tableExists(self.table_name):
             self.spark.sql(f"DROP TABLE {self.table_name}")
+        if self.spark.catalog.tableExists(self.table_name):
+            return
         columns = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in HOLDS_SCHEMA.fields)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table_name} ({columns}) USING parquet "
-            f"PARTITIONED BY (date_inserted) LOCATION '{self.table_path}'"
-        )
         if fs.exists(self.spark, self.table_path):
+            self.spark.sql(
+                f"CREATE TABLE {self.table_name} ({columns}) USING parquet "
+                f"PARTITIONED BY (date_inserted) LOCATION '{self.table_path}'"
+            )
             self.spark.sql(f"ALTER TABLE {self.table_name} RECOVER PARTITIONS")
+        else:
+            self.spark.sql(f"CREATE TABLE {self.table_name} ({columns}) USING parquet PARTITIONED BY (date_inserted)")
+
+    def _is_managed(self) -> bool:
+        kind = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name}").filter("col_name = 'Type'").first()
+        return kind is not None and kind[1].strip().upper() == "MANAGED"
 
     def holds(self) -> DataFrame:
         """The stored holds, in table column order."""
@@ -177,6 +193,51 @@ class HoldsWarehouse:
         """Every rejected line of every load, with its run id."""
         return self.spark.read.parquet(f"{self.root}/quarantine")
 
+    # --------------------------------------------------------------- archive
+    @property
+    def archive_path(self) -> str:
+        return f"{self.root}/archive"
+
+    def archive(self, numbered: DataFrame) -> DataFrame:
+        """Append the raw lines of every file version not archived yet; returns what was added.
+
+        A version is a file name plus its ordered lines, identified by the line
+        count and two order-sensitive 64-bit digests. It is archived whole,
+        dated by its earliest delivery; identical redeliveries add nothing and
+        archiving again adds nothing.
+        """
+        lines = activity_deliveries(numbered)
+        versions = lines.groupBy(*DELIVERY).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.bit_xor(F.xxhash64("id", "line")).alias("_d1"),
+            F.bit_xor(F.xxhash64(F.lit("v"), "line", "id")).alias("_d2"),
+        )
+        versions = versions.select(*DELIVERY, F.xxhash64("_n", "_d1", "_d2").alias("digest"))
+        earliest = versions.groupBy("file_name", "digest").agg(F.min("delivered_at").alias("archived_at"))
+        with _table_lock(self.archive_path):
+            if fs.exists(self.spark, self.archive_path):
+                known = self.spark.read.parquet(self.archive_path).select("file_name", "digest").distinct()
+                earliest = earliest.join(known, ["file_name", "digest"], "left_anti")
+            run = f"{self.root}/_archive_runs/{uuid.uuid4().hex[:12]}"
+            (
+                lines.join(earliest.withColumnRenamed("archived_at", "delivered_at"), DELIVERY)
+                .select("file_name", F.col("delivered_at").alias("archived_at"), "digest", "id", "line")
+                .write.parquet(run)
+            )
+            added = self.spark.read.parquet(run)
+            added.write.mode("append").parquet(self.archive_path)
+        return added.select("file_name", "archived_at", "id", "line")
+
+    def archived_lines(self) -> DataFrame:
+        """The archive as numbered lines: each version dated by its archive time."""
+        return self.spark.read.parquet(self.archive_path).select(
+            "file_name", F.col("archived_at").alias("delivered_at"), "id", "line"
+        )
+
+    def restore_from(self, source: "HoldsWarehouse") -> LoadResult:
+        """Rebuild this (empty) table from another warehouse's archive alone."""
+        return self.load(source.archived_lines())
+
     # ------------------------------------------------------------- retention
     def purge_count(self, milestone: int) -> DataFrame:
         """One row: milestone, rows and batches a purge at ``milestone`` would remove."""
@@ -212,21 +273,26 @@ class HoldsWarehouse:
         return PurgeResult(m, n_selected, batches, backup_path)
 
     def _drop_batches(self, batches: list[int]) -> None:
-        """Empty each batch partition with a static-partition overwrite, several at a time."""
-        empty_view = f"{self.table_name}_nothing"
-        empty = self.spark.createDataFrame([], HOLDS_SCHEMA).select(*LINE_FIELDS, "id")
-        empty.createOrReplaceTempView(empty_view)
-        cols = ", ".join([*LINE_FIELDS, "id"])
+        """Remove batch partitions: one DROP PARTITION for a managed table.
 
-        def drop(batch: int) -> None:
+        A reattached (external) table keeps files on DROP PARTITION, so each
+        batch is instead emptied by a static-partition overwrite with no rows.
+        """
+        if not batches:
+            return
+        if self._is_managed():
+            specs = ", ".join(f"PARTITION (date_inserted = {int(b)})" for b in batches)
+            self.spark.sql(f"ALTER TABLE {self.table_name} DROP IF EXISTS {specs}")
+            return
+        empty_view = f"circdesk_nothing_{self.database}"
+        self.spark.createDataFrame([], HOLDS_SCHEMA).select(*LINE_FIELDS, "id").createOrReplaceTempView(empty_view)
+        cols = ", ".join([*LINE_FIELDS, "id"])
+        for b in batches:
             self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.table_name} PARTITION (date_inserted = {int(batch)}) "
+                f"INSERT OVERWRITE TABLE {self.table_name} PARTITION (date_inserted = {int(b)}) "
                 f"SELECT {cols} FROM {empty_view}"
             )
-            self.spark.sql(f"ALTER TABLE {self.table_name} DROP IF EXISTS PARTITION (date_inserted = {int(batch)})")
-
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(drop, batches))
+            self.spark.sql(f"ALTER TABLE {self.table_name} DROP IF EXISTS PARTITION (date_inserted = {int(b)})")
         self.spark.catalog.dropTempView(empty_view)
 
     # ---------------------------------------------------------------- layout
