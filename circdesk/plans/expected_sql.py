@@ -42,7 +42,7 @@ candidates AS (
          left(f[5], 2) AS hold_type, left(f[6], 2) AS override,
          TRY_CAST(f[7] AS INTEGER) AS pickup_notices, TRY_CAST(f[8] AS INTEGER) AS date_notified,
          TRY_CAST(f[9] AS INTEGER) AS date_available, left(f[10], 20) AS item_type,
-         date_inserted, CAST(id AS BIGINT) AS id,
+         date_inserted, CAST(id AS BIGINT) AS id, file_name, delivered_at,
          row_number() OVER (PARTITION BY date_inserted, id ORDER BY delivered_at, file_name) AS arrival
   FROM checked WHERE reject_reason IS NULL
 ),
@@ -54,3 +54,406 @@ holds AS (
 """
 
 LOAD_ACTIVITY_FILES_SQL = "WITH " + HOLDS_TABLE_CTE + " SELECT * FROM holds"
+
+_H = "WITH " + HOLDS_TABLE_CTE
+
+# ------------------------------------------------------------------ reports
+HOLDS_BY_BRANCH_SQL = _H + """
+SELECT pickup_library, inactive_reason, item_type, count(item_type) AS holds
+FROM holds WHERE date_inactive BETWEEN 20220101 AND 20221231
+GROUP BY ALL"""
+
+_CHECKOUTS_2022 = """
+SELECT {branch} AS branch, i.item_type, count(*) AS checkouts
+FROM checkout_log c JOIN catalog_items i ON c.item_id = i.item_id
+WHERE c.checkout_ts BETWEEN 20220101000000 AND {high}
+GROUP BY ALL"""
+CHECKOUTS_BY_BRANCH_SQL = _CHECKOUTS_2022.format(branch="c.branch", high=20221231000000)
+CHECKOUTS_BY_BRANCH_WHOLE_DAY_SQL = _CHECKOUTS_2022.format(branch="c.branch", high=20221231235959)
+CLIPPED_CHECKOUTS_BY_BRANCH_SQL = _CHECKOUTS_2022.format(branch="left(c.branch, 6)", high=20221231235959)
+
+_YEARLY_SIDES = """,
+f AS (SELECT CAST(date_inactive // 10000 AS INTEGER) AS year, item_type, count(*) AS filled
+      FROM holds WHERE inactive_reason = 'FILLED' AND date_inactive > 0 GROUP BY ALL),
+c AS (SELECT CAST(c.checkout_ts // 10000000000 AS INTEGER) AS year, left(i.item_type, 20) AS item_type,
+             count(*) AS checkouts
+      FROM checkout_log c JOIN catalog_items i ON c.item_id = i.item_id GROUP BY ALL),
+j AS (SELECT coalesce(f.year, c.year) AS year, coalesce(f.item_type, c.item_type) AS item_type,
+             coalesce(filled, 0) AS filled, coalesce(checkouts, 0) AS checkouts
+      FROM f FULL OUTER JOIN c ON f.year = c.year AND f.item_type IS NOT DISTINCT FROM c.item_type)
+"""
+
+HOLD_SHARE_SQL = _H + _YEARLY_SIDES + """
+SELECT year, item_type, false AS all_types, CAST(filled AS BIGINT) AS filled, CAST(checkouts AS BIGINT) AS checkouts,
+       CASE WHEN checkouts = 0 THEN NULL ELSE filled / checkouts END AS share
+FROM j
+UNION ALL
+SELECT year, NULL, true, CAST(sum(filled) AS BIGINT), CAST(sum(checkouts) AS BIGINT),
+       CASE WHEN sum(checkouts) = 0 THEN NULL ELSE sum(filled) / sum(checkouts) END
+FROM j GROUP BY year"""
+
+HOLD_SHARE_BY_AUDIENCE_SQL = _H + _YEARLY_SIDES + """,
+m AS (SELECT left(item_type, 20) AS item_type, min(audience) AS audience FROM item_type_groups GROUP BY 1),
+a AS (SELECT year, m.audience, sum(filled) AS filled, sum(checkouts) AS checkouts
+      FROM j LEFT JOIN m ON j.item_type = m.item_type GROUP BY ALL)
+SELECT year, audience, false AS all_audiences, CAST(filled AS BIGINT) AS filled,
+       CAST(checkouts AS BIGINT) AS checkouts, CASE WHEN checkouts = 0 THEN NULL ELSE filled / checkouts END AS share
+FROM a
+UNION ALL
+SELECT year, NULL, true, CAST(sum(filled) AS BIGINT), CAST(sum(checkouts) AS BIGINT),
+       CASE WHEN sum(checkouts) = 0 THEN NULL ELSE sum(filled) / sum(checkouts) END
+FROM a GROUP BY year"""
+
+HOLD_SHARE_BY_BRANCH_SQL = _H + """,
+f AS (SELECT CAST(date_inactive // 10000 AS INTEGER) AS year, pickup_library AS branch, count(*) AS filled
+      FROM holds WHERE inactive_reason = 'FILLED' AND date_inactive > 0 GROUP BY ALL),
+c AS (SELECT CAST(c.checkout_ts // 10000000000 AS INTEGER) AS year, left(c.branch, 6) AS branch, count(*) AS checkouts
+      FROM checkout_log c JOIN catalog_items i ON c.item_id = i.item_id GROUP BY ALL)
+SELECT coalesce(f.year, c.year) AS year, coalesce(f.branch, c.branch) AS branch,
+       CAST(coalesce(filled, 0) AS BIGINT) AS filled, CAST(coalesce(checkouts, 0) AS BIGINT) AS checkouts,
+       CASE WHEN coalesce(checkouts, 0) = 0 THEN NULL ELSE coalesce(filled, 0) / checkouts END AS share
+FROM f FULL OUTER JOIN c ON f.year = c.year AND f.branch = c.branch"""
+
+HOLDS_VS_CHECKOUTS_BY_BRANCH_SQL = _H + """,
+f AS (SELECT pickup_library AS branch, item_type, count(*) AS filled FROM holds
+      WHERE inactive_reason = 'FILLED' AND date_inactive BETWEEN 20220101 AND 20221231 GROUP BY ALL),
+c AS (SELECT left(c.branch, 6) AS branch, left(i.item_type, 20) AS item_type, count(*) AS checkouts
+      FROM checkout_log c JOIN catalog_items i ON c.item_id = i.item_id
+      WHERE c.checkout_ts BETWEEN 20220101000000 AND 20221231235959 GROUP BY ALL)
+SELECT coalesce(f.branch, c.branch) AS branch, coalesce(f.item_type, c.item_type) AS item_type,
+       CAST(coalesce(filled, 0) AS BIGINT) AS filled, CAST(coalesce(checkouts, 0) AS BIGINT) AS checkouts,
+       CASE WHEN coalesce(checkouts, 0) = 0 THEN NULL ELSE coalesce(filled, 0) / checkouts END AS share
+FROM f FULL OUTER JOIN c ON f.branch = c.branch AND f.item_type IS NOT DISTINCT FROM c.item_type"""
+
+BRANCH_YEAR_SUMMARY_SQL = _H + """,
+h AS (SELECT CAST(date_inactive // 10000 AS INTEGER) AS year, pickup_library AS branch, count(*) AS holds,
+             count(*) FILTER (WHERE inactive_reason = 'FILLED') AS filled
+      FROM holds WHERE date_inactive > 0 GROUP BY ALL),
+c AS (SELECT CAST(checkout_ts // 10000000000 AS INTEGER) AS year, left(branch, 6) AS branch, count(*) AS checkouts
+      FROM checkout_log GROUP BY ALL)
+SELECT coalesce(h.year, c.year) AS year, coalesce(h.branch, c.branch) AS branch,
+       CAST(coalesce(holds, 0) AS BIGINT) AS holds, CAST(coalesce(filled, 0) AS BIGINT) AS filled,
+       CAST(coalesce(checkouts, 0) AS BIGINT) AS checkouts
+FROM h FULL OUTER JOIN c ON h.year = c.year AND h.branch = c.branch"""
+
+TURNOVER_SQL = """
+WITH copies AS (SELECT item_type, count(*) AS copies FROM catalog_items GROUP BY ALL),
+circ AS (SELECT i.item_type, count(*) AS checkouts
+         FROM checkout_log c JOIN catalog_items i ON c.item_id = i.item_id
+         WHERE c.checkout_ts BETWEEN 20220101000000 AND 20221231235959 GROUP BY ALL)
+SELECT copies.item_type, CAST(copies AS BIGINT) AS copies, CAST(coalesce(checkouts, 0) AS BIGINT) AS checkouts,
+       coalesce(checkouts, 0) / copies AS turnover
+FROM copies LEFT JOIN circ ON copies.item_type IS NOT DISTINCT FROM circ.item_type"""
+
+TURNOVER_BY_AUDIENCE_SQL = """
+WITH mapped AS (SELECT i.item_id, g.audience, g.format
+                FROM catalog_items i LEFT JOIN item_type_groups g ON i.item_type = g.item_type),
+copies AS (SELECT audience, format, count(*) AS copies FROM mapped GROUP BY ALL),
+circ AS (SELECT m.audience, m.format, count(*) AS checkouts
+         FROM checkout_log c JOIN mapped m ON c.item_id = m.item_id
+         WHERE c.checkout_ts BETWEEN 20220101000000 AND 20221231235959 GROUP BY ALL)
+SELECT copies.audience, copies.format, CAST(copies AS BIGINT) AS copies,
+       CAST(coalesce(checkouts, 0) AS BIGINT) AS checkouts, coalesce(checkouts, 0) / copies AS turnover
+FROM copies LEFT JOIN circ ON copies.audience IS NOT DISTINCT FROM circ.audience
+                          AND copies.format IS NOT DISTINCT FROM circ.format"""
+
+YEARLY_HOLD_BACKFILL_SQL = _H + """
+SELECT CAST(date_inactive // 10000 AS INTEGER) AS year, pickup_library, inactive_reason, item_type,
+       count(item_type) AS holds
+FROM holds WHERE date_inactive > 0 AND date_inactive % 10000 BETWEEN 101 AND 1231
+GROUP BY ALL"""
+
+_RANGES = """
+parsed AS (
+  SELECT request_id, flag,
+         trim(CASE WHEN position(',' IN arg) > 0 THEN split_part(arg, ',', 1) ELSE arg END) AS s,
+         CASE WHEN position(',' IN arg) > 0 THEN trim(substr(arg, position(',' IN arg) + 1)) END AS e
+  FROM job_requests WHERE flag IN ('-r', '-c')
+),
+ranges AS (
+  SELECT request_id, flag,
+         CASE WHEN regexp_full_match(s, '[0-9]{8}') THEN CAST(s AS INTEGER) END AS start_key,
+         CASE WHEN regexp_full_match(e, '[0-9]{8}') THEN CAST(e AS INTEGER) END AS end_key
+  FROM parsed
+)"""
+
+PARSE_REPORT_RANGES_SQL = "WITH " + _RANGES + """
+SELECT request_id, flag, start_key, end_key, coalesce(start_key <= end_key, false) AS valid FROM ranges"""
+
+REPORT_BY_RANGES_SQL = _H + "," + _RANGES + """
+SELECT r.request_id, r.start_key, r.end_key, pickup_library, inactive_reason, item_type, count(item_type) AS holds
+FROM holds JOIN ranges r ON date_inactive BETWEEN r.start_key AND r.end_key
+WHERE r.flag = '-r'
+GROUP BY ALL"""
+
+VALIDATE_MILESTONES_SQL = """
+SELECT request_id, arg,
+       CASE WHEN length(regexp_replace(arg, '[^0-9]', '', 'g')) = 8
+            THEN CAST(regexp_replace(arg, '[^0-9]', '', 'g') AS INTEGER) END AS milestone,
+       length(regexp_replace(arg, '[^0-9]', '', 'g')) = 8 AS valid
+FROM job_requests WHERE flag = '-p'"""
+
+# ---------------------------------------------------------------- hold views
+_DAY = "CASE WHEN {k} BETWEEN 10000000 AND 99999999 THEN CAST(try_strptime(CAST({k} AS VARCHAR), '%Y%m%d') AS DATE) END"
+
+
+def _day(col: str) -> str:
+    return _DAY.format(k=col)
+
+
+DECODE_DATES_SQL = _H + f"""
+SELECT date_inserted, id, {_day('date_inactive')} AS date_inactive, {_day('date_hold_placed')} AS date_hold_placed,
+       {_day('date_notified')} AS date_notified, {_day('date_available')} AS date_available,
+       {_day('date_inserted')} AS batch_date
+FROM holds"""
+
+_TEXT = (
+    "CASE WHEN {k} BETWEEN 10000000 AND 99999999 THEN substr(CAST({k} AS VARCHAR), 1, 4) || '-' || "
+    "substr(CAST({k} AS VARCHAR), 5, 2) || '-' || substr(CAST({k} AS VARCHAR), 7, 2) END"
+)
+
+FORMAT_DAY_KEYS_SQL = _H + f"""
+SELECT date_inserted, id, {_TEXT.format(k='date_inactive')} AS inactive_text,
+       {_TEXT.format(k='date_hold_placed')} AS placed_text, {_TEXT.format(k='date_available')} AS available_text
+FROM holds"""
+
+_WAITS = f""",
+waits AS (
+  SELECT *, datediff('day', {_day('date_hold_placed')}, {_day('date_available')}) AS wait
+  FROM holds
+  WHERE inactive_reason = 'FILLED' AND {_day('date_hold_placed')} IS NOT NULL AND {_day('date_available')} IS NOT NULL
+)"""
+
+HOLD_WAIT_DAYS_SQL = _H + _WAITS + """
+SELECT pickup_library, item_type, count(*) AS holds, avg(wait) AS avg_wait, CAST(max(wait) AS INTEGER) AS max_wait,
+       count(*) FILTER (WHERE wait < 0) AS negative
+FROM waits GROUP BY ALL"""
+
+HOLD_OUTCOMES_BY_MONTH_SQL = _H + """,
+m AS (SELECT CAST(date_inactive // 100 AS INTEGER) AS month, inactive_reason, count(*) AS holds
+      FROM holds WHERE date_inactive > 0 GROUP BY ALL)
+SELECT month, inactive_reason, holds, holds / sum(holds) OVER (PARTITION BY month) AS share FROM m"""
+
+PICKUP_NOTICE_DISTRIBUTION_SQL = _H + """
+SELECT inactive_reason, pickup_notices, count(*) AS holds, count(*) FILTER (WHERE date_notified > 0) AS notified,
+       count(*) FILTER (WHERE date_available > 0) AS available
+FROM holds GROUP BY ALL"""
+
+HOLD_TYPE_OVERRIDE_MIX_SQL = _H + """
+SELECT CAST(date_inactive // 10000 AS INTEGER) AS year, pickup_library, hold_type, override, count(*) AS holds,
+       count(*) FILTER (WHERE inactive_reason = 'FILLED') AS filled
+FROM holds WHERE date_inactive > 0 GROUP BY ALL"""
+
+PARTITION_INVENTORY_SQL = _H + """
+SELECT date_inserted, count(*) AS rows, min(date_inactive) AS min_inactive, max(date_inactive) AS max_inactive,
+       count(*) FILTER (WHERE inactive_reason = 'FILLED') AS filled, max(id) AS max_id
+FROM holds GROUP BY ALL"""
+
+REPEATED_HOLDS_ACROSS_BATCHES_SQL = _H + """
+SELECT pickup_library, inactive_reason, date_inactive, date_hold_placed, hold_type, override, pickup_notices,
+       date_notified, date_available, item_type, count(*) AS copies, count(DISTINCT date_inserted) AS batches
+FROM holds GROUP BY ALL HAVING count(*) >= 2"""
+
+INVALID_DAY_KEYS_SQL = _H + f""",
+flagged AS (
+  SELECT date_inserted, id,
+         list_filter([CASE WHEN {_day('date_inactive')} IS NULL THEN 'date_inactive' END,
+                      CASE WHEN {_day('date_hold_placed')} IS NULL THEN 'date_hold_placed' END,
+                      CASE WHEN {_day('date_notified')} IS NULL AND date_notified <> 0 THEN 'date_notified' END,
+                      CASE WHEN {_day('date_available')} IS NULL AND date_available <> 0 THEN 'date_available' END],
+                     lambda x: x IS NOT NULL) AS bad_columns,
+         coalesce({_day('date_hold_placed')} IS NOT NULL AND {_day('date_inactive')} IS NOT NULL
+                  AND date_hold_placed > date_inactive, false) AS placed_after_inactive
+  FROM holds
+)
+SELECT * FROM flagged WHERE len(bad_columns) > 0 OR placed_after_inactive"""
+
+UNMAPPED_ITEM_TYPES_SQL = _H + """,
+types AS (
+  SELECT item_type, sum(h) AS hold_rows, sum(c) AS catalog_rows FROM (
+    SELECT item_type, 1 AS h, 0 AS c FROM holds WHERE item_type IS NOT NULL
+    UNION ALL SELECT item_type, 0, 1 FROM catalog_items WHERE item_type IS NOT NULL) GROUP BY item_type
+),
+near AS (SELECT upper(trim(item_type)) AS norm, min(item_type) AS near FROM item_type_groups GROUP BY 1)
+SELECT t.item_type, CAST(hold_rows AS BIGINT) AS hold_rows, CAST(catalog_rows AS BIGINT) AS catalog_rows, near.near
+FROM types t LEFT JOIN near ON upper(trim(t.item_type)) = near.norm
+WHERE NOT EXISTS (SELECT 1 FROM item_type_groups g WHERE left(g.item_type, 20) = t.item_type)"""
+
+PURGE_COUNT_SQL = _H + """
+SELECT CAST(20220630 AS INTEGER) AS milestone, count(*) AS rows, count(DISTINCT date_inserted) AS batches
+FROM holds WHERE date_inserted <= 20220630"""
+
+# --------------------------------------------------------- delivered files
+_DELIVERIES = """
+deliveries AS (
+  SELECT file_name, delivered_at, count(*) AS lines,
+         starts_with(file_name, 'Holds_activity_for_') AND ends_with(file_name, '.lst') AS named,
+         CASE WHEN regexp_full_match(substr(file_name, 20, 8), '[0-9]{8}')
+              THEN CAST(substr(file_name, 20, 8) AS INTEGER) END AS batch_date
+  FROM activity_lines GROUP BY file_name, delivered_at
+)"""
+
+SKIPPED_LANDING_FILES_SQL = "WITH " + _DELIVERIES + """
+SELECT file_name, delivered_at, CASE WHEN NOT named THEN 'name' ELSE 'date' END AS reason, lines
+FROM deliveries WHERE NOT named OR batch_date IS NULL"""
+
+LATE_DELIVERIES_SQL = "WITH " + _DELIVERIES + """,
+dated AS (
+  SELECT *, CAST(floor((epoch(delivered_at)
+                        - epoch(CAST(CAST(try_strptime(CAST(batch_date AS VARCHAR), '%Y%m%d') AS DATE) AS TIMESTAMP))) / 86400)
+                 AS INTEGER) AS lag_days,
+         CAST(row_number() OVER (PARTITION BY file_name ORDER BY delivered_at) AS INTEGER) AS delivery_no
+  FROM deliveries
+  WHERE named AND batch_date IS NOT NULL AND try_strptime(CAST(batch_date AS VARCHAR), '%Y%m%d') IS NOT NULL
+)
+SELECT file_name, delivered_at, batch_date, lag_days, delivery_no, lines FROM dated
+WHERE lag_days > 2 OR delivery_no > 1"""
+
+REDELIVERED_LINE_CHANGES_SQL = _H + """,
+won AS (SELECT date_inserted, id, file_name AS w_file, delivered_at AS w_at FROM candidates WHERE arrival = 1),
+seq AS (
+  SELECT c.*,
+         lag(line) OVER (PARTITION BY file_name, id ORDER BY delivered_at) AS earlier_line,
+         min(line) OVER (PARTITION BY file_name, id ORDER BY delivered_at
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lo,
+         max(line) OVER (PARTITION BY file_name, id ORDER BY delivered_at
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi
+  FROM checked c
+)
+SELECT s.file_name, s.delivered_at, s.id, s.earlier_line, s.line,
+       CASE WHEN s.reject_reason IS NOT NULL THEN 'rejected'
+            WHEN w.w_file = s.file_name AND w.w_at = s.delivered_at THEN 'inserted'
+            ELSE 'ignored' END AS outcome
+FROM seq s LEFT JOIN won w ON w.date_inserted = s.date_inserted AND w.id = s.id
+WHERE s.lo IS NOT NULL AND (s.lo <> s.line OR s.hi <> s.line)"""
+
+BRANCH_PREFIX_COLLISIONS_SQL = """
+WITH hold_codes AS (
+  SELECT string_split(CASE WHEN ends_with(line, '|') THEN left(line, length(line) - 1) ELSE line END, '|') AS f
+  FROM activity_lines
+  WHERE starts_with(file_name, 'Holds_activity_for_') AND ends_with(file_name, '.lst')
+),
+codes AS (
+  SELECT code, sum(h) AS hold_lines, sum(c) AS checkouts FROM (
+    SELECT f[1] AS code, 1 AS h, 0 AS c FROM hold_codes WHERE len(f) = 10
+    UNION ALL SELECT branch, 0, 1 FROM checkout_log) GROUP BY code
+)
+SELECT left(code, 6) AS clipped, list_sort(list(code)) AS codes, CAST(sum(hold_lines) AS BIGINT) AS hold_lines,
+       CAST(sum(checkouts) AS BIGINT) AS checkouts
+FROM codes GROUP BY 1 HAVING count(*) >= 2"""
+
+# ------------------------------------------------------- checkouts, catalog
+CHECKOUTS_PER_DAY_SQL = """
+SELECT branch, checkout_ts // 1000000 AS day, count(*) AS checkouts, count(DISTINCT item_id) AS distinct_items
+FROM checkout_log GROUP BY ALL"""
+
+CHECKOUTS_BY_HOUR_SQL = """
+SELECT branch, CAST((checkout_ts // 10000) % 100 AS INTEGER) AS hour, count(*) AS checkouts,
+       count(*) FILTER (WHERE checkout_ts % 1000000 = 0) AS at_midnight
+FROM checkout_log GROUP BY ALL"""
+
+TOP_ITEMS_BY_CHECKOUTS_SQL = """
+WITH counts AS (SELECT branch, item_id, count(*) AS checkouts FROM checkout_log WHERE item_id IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY branch ORDER BY checkouts DESC) AS INTEGER) AS rank FROM counts),
+types AS (SELECT item_id, min(item_type) AS item_type FROM catalog_items GROUP BY item_id)
+SELECT r.branch, r.item_id, r.checkouts, r.rank, t.item_type
+FROM ranked r LEFT JOIN types t ON r.item_id = t.item_id WHERE r.rank <= 10"""
+
+MONTHLY_CHECKOUTS_BY_TYPE_SQL = """
+SELECT c.checkout_ts // 100000000 AS month, i.item_type, count(*) AS checkouts
+FROM checkout_log c JOIN catalog_items i ON c.item_id = i.item_id GROUP BY ALL"""
+
+UNKNOWN_ITEM_CHECKOUTS_SQL = """
+WITH missing AS (
+  SELECT * FROM checkout_log c
+  WHERE c.item_id IS NULL OR NOT EXISTS (SELECT 1 FROM catalog_items i WHERE i.item_id = c.item_id)
+)
+SELECT branch, checkout_ts // 100000000 AS month, count(*) FILTER (WHERE item_id IS NULL) AS null_ids,
+       count(*) FILTER (WHERE item_id IS NOT NULL) AS unknown_ids, count(DISTINCT item_id) AS distinct_unknown
+FROM missing GROUP BY ALL"""
+
+CATALOG_DUPLICATE_IDS_SQL = """
+WITH d AS (SELECT item_id, count(*) AS listings, list_sort(list(DISTINCT item_type) FILTER (WHERE item_type IS NOT NULL)) AS types
+           FROM catalog_items GROUP BY item_id HAVING count(*) >= 2)
+SELECT d.item_id, d.listings, coalesce(d.types, []) AS types,
+       (SELECT count(*) FROM checkout_log c WHERE c.item_id = d.item_id) AS checkouts
+FROM d"""
+
+DUPLICATE_CHECKOUT_ROWS_SQL = """
+WITH g AS (SELECT checkout_ts, branch, item_id, count(*) AS n FROM checkout_log GROUP BY ALL HAVING count(*) >= 2)
+SELECT branch, checkout_ts // 100000000 AS month, count(*) AS repeated_groups, CAST(sum(n - 1) AS BIGINT) AS extra_rows
+FROM g GROUP BY ALL"""
+
+# ------------------------------------------------------------------ extract
+_EXTRACT_COLS = """pickup_library, inactive_reason, date_inactive, date_hold_placed, hold_type, override,
+       pickup_notices, date_notified, date_available, i.item_type"""
+
+DAILY_EXTRACT_SQL = f"""
+SELECT {_EXTRACT_COLS} FROM ils_holds h JOIN catalog_items i ON h.item_id = i.item_id
+WHERE inactive_reason = 'FILLED' AND date_inactive < 20230101
+UNION ALL
+SELECT {_EXTRACT_COLS} FROM ils_holds h JOIN catalog_items i ON h.item_id = i.item_id
+WHERE date_inactive < 20221003"""
+
+DAILY_EXTRACT_NO_OVERLAP_SQL = f"""
+SELECT {_EXTRACT_COLS} FROM ils_holds h JOIN catalog_items i ON h.item_id = i.item_id
+WHERE (inactive_reason = 'FILLED' AND date_inactive < 20230101) OR date_inactive < 20221003"""
+
+LOOKUP_ITEM_TYPE_SQL = f"""
+SELECT {_EXTRACT_COLS} FROM ils_holds h JOIN catalog_items i ON h.item_id = i.item_id"""
+
+EXTRACT_OVERLAP_COUNT_SQL = """
+SELECT CAST(20230101 AS INTEGER) AS as_of,
+       count(*) FILTER (WHERE inactive_reason = 'FILLED' AND date_inactive < 20230101) AS filled_leg,
+       count(*) FILTER (WHERE date_inactive < 20221003) AS aged_leg,
+       count(*) FILTER (WHERE inactive_reason = 'FILLED' AND date_inactive < 20230101 AND date_inactive < 20221003)
+         AS in_both
+FROM ils_holds h JOIN catalog_items i ON h.item_id = i.item_id"""
+
+UNMATCHED_HOLD_ITEMS_SQL = """
+SELECT item_id, count(*) AS holds, count(*) FILTER (WHERE inactive_reason IS NULL) AS open_holds
+FROM ils_holds h
+WHERE h.item_id IS NULL OR NOT EXISTS (SELECT 1 FROM catalog_items i WHERE i.item_id = h.item_id)
+GROUP BY item_id"""
+
+# -------------------------------------------------------------------- loads
+LOAD_AUDIT_SQL = _H + """,
+per_delivery AS (
+  SELECT file_name, delivered_at, any_value(date_inserted) AS date_inserted, count(*) AS lines,
+         count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected
+  FROM checked GROUP BY file_name, delivered_at
+),
+won AS (SELECT file_name, delivered_at, count(*) AS inserted FROM candidates WHERE arrival = 1 GROUP BY ALL)
+SELECT p.file_name, p.delivered_at, p.date_inserted, p.lines, coalesce(w.inserted, 0) AS inserted,
+       p.lines - coalesce(w.inserted, 0) - p.rejected AS ignored, p.rejected
+FROM per_delivery p LEFT JOIN won w ON p.file_name = w.file_name AND p.delivered_at = w.delivered_at"""
+
+QUARANTINE_REJECTS_SQL = _H + """
+SELECT file_name, delivered_at, CAST(id AS BIGINT) AS id, line, reject_reason FROM checked
+WHERE reject_reason IS NOT NULL"""
+
+LOAD_NEW_DELIVERIES_SQL = _H + """,
+first_at AS (SELECT date_inserted, id, min(delivered_at) AS at FROM candidates GROUP BY ALL)
+SELECT h.* FROM holds h JOIN first_at f USING (date_inserted, id)
+WHERE f.at >= TIMESTAMPTZ '2023-01-01 00:00:00+00'"""
+
+ARCHIVE_RAW_LINES_SQL = """
+WITH numbered AS (
+  SELECT file_name, delivered_at, line,
+         row_number() OVER (PARTITION BY file_name, delivered_at ORDER BY byte_offset) AS id
+  FROM activity_lines
+  WHERE starts_with(file_name, 'Holds_activity_for_') AND ends_with(file_name, '.lst')
+),
+versions AS (
+  SELECT file_name, delivered_at, list(line ORDER BY id) AS content FROM numbered GROUP BY ALL
+),
+first_seen AS (
+  SELECT file_name, delivered_at,
+         min(delivered_at) OVER (PARTITION BY file_name, content) AS archived_at
+  FROM versions
+)
+SELECT n.file_name, n.delivered_at AS archived_at, CAST(n.id AS BIGINT) AS id, n.line
+FROM numbered n JOIN first_seen f USING (file_name, delivered_at)
+WHERE f.delivered_at = f.archived_at"""
+
+PURGE_BATCHES_SQL = _H + " SELECT * FROM holds WHERE date_inserted <= 20220630"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circdesk.functions.daykeys import utc_date
-from circdesk.operators import extract, quality, reports, requests, sketches
+from circdesk.operators import extract, quality, reports, requests, retention, sketches
 from circdesk.operators.ingest import batch_date, holds_from_numbered
 from circdesk.plans.warehouse import HoldsWarehouse
 from circdesk.session import work_dir
@@ -203,13 +203,7 @@ def unmapped_item_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and batches a purge at the default milestone would remove; nothing changes."""
-    milestone = int(DEFAULT_MILESTONE)
-    selected = holds_table(spark, data_dir).filter(F.col("date_inserted") <= milestone)
-    return selected.agg(
-        F.lit(milestone).cast("int").alias("milestone"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("date_inserted").alias("batches"),
-    )
+    return retention.purge_count(holds_table(spark, data_dir), int(DEFAULT_MILESTONE))
 
 
 def approx_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

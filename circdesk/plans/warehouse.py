@@ -37,6 +37,7 @@ from circdesk.operators.ingest import (
     first_delivery_wins,
     rejected_lines,
 )
+from circdesk.operators import retention
 from circdesk.plans import fs
 from circdesk.schema import AUDIT_SCHEMA, HOLDS_COLUMNS, HOLDS_SCHEMA, KEY, LINE_FIELDS, QUARANTINE_SCHEMA
 from circdesk.sources.sinks import read_row_dump, write_row_dump
@@ -241,12 +242,7 @@ class HoldsWarehouse:
     # ------------------------------------------------------------- retention
     def purge_count(self, milestone: int) -> DataFrame:
         """One row: milestone, rows and batches a purge at ``milestone`` would remove."""
-        selected = self.holds().filter(F.col("date_inserted") <= milestone)
-        return selected.agg(
-            F.lit(milestone).cast("int").alias("milestone"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("date_inserted").alias("batches"),
-        )
+        return retention.purge_count(self.holds(), milestone)
 
     def purge(self, milestone: str | int, backup_path: str | None = None) -> PurgeResult:
         """Back up, check, then remove every batch inserted on or before the milestone.
@@ -258,7 +254,7 @@ class HoldsWarehouse:
         """
         m = normalize_milestone(milestone)
         with _table_lock(self.table_name):
-            selected = self.holds().filter(F.col("date_inserted") <= m)
+            selected = retention.select_expired(self.holds(), m)
             n_selected = selected.count()
             if n_selected == 0:
                 return PurgeResult(m, 0, [], None)
