@@ -37,8 +37,19 @@ def numbered_table_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
     return number_lines(locate_table_lines(lines, chunk_bytes))
 
 
-def locate_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Located lines of every text file under ``path`` (searched recursively).
+def text_file_columns(text: DataFrame) -> DataFrame:
+    """Line text plus the file metadata the delivery rules need, from a text source."""
+    return text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("_base"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+        F.col("_metadata.file_block_start").alias("_start"),
+    )
+
+
+def locate_file_lines(files: DataFrame) -> DataFrame:
+    """Located lines from ``text_file_columns`` output (a static DataFrame).
 
     A plain file is one delivery named after the file and dated by its
     modification time. A directory whose files are ``part-*`` outputs of a
@@ -46,18 +57,7 @@ def locate_text_files(spark: SparkSession, path: str) -> DataFrame:
     '=' for a ``key=value`` folder); its lines are in part-number order and it
     is dated by its newest part.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("_base"),
-            F.col("_metadata.file_modification_time").alias("_mtime"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("pos"),
-        )
-    )
+    raw = files.withColumn("pos", F.monotonically_increasing_id())
     is_part = F.col("_base").startswith("part-")
     parent = F.regexp_extract(F.col("_path"), r"([^/=]+=)?([^/]+)/[^/]+$", 2)
     part_no = F.regexp_extract(F.col("_base"), r"^part-([0-9]+)", 1).try_cast("long")
@@ -78,8 +78,18 @@ def locate_text_files(spark: SparkSession, path: str) -> DataFrame:
     return located.join(arrival, "_delivery_path").drop("_mtime").withColumnRenamed("_delivery_path", "delivery_path")
 
 
-def scan_activity(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, delivered_at, id, line) for every delivery in a landing folder."""
+def number_file_lines(files: DataFrame) -> DataFrame:
+    """(file_name, delivered_at, id, line) from ``text_file_columns`` output."""
     return number_lines(
-        locate_text_files(spark, path), delivery=("delivery_path", "file_name", "delivered_at")
+        locate_file_lines(files), delivery=("delivery_path", "file_name", "delivered_at")
     ).drop("delivery_path")
+
+
+def locate_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Located lines of every text file under ``path`` (searched recursively)."""
+    return locate_file_lines(text_file_columns(spark.read.option("recursiveFileLookup", "true").text(path)))
+
+
+def scan_activity(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, delivered_at, id, line) for every delivery in a landing folder."""
+    return number_file_lines(text_file_columns(spark.read.option("recursiveFileLookup", "true").text(path)))
