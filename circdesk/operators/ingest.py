@@ -57,7 +57,10 @@ def classify_lines(numbered: DataFrame) -> DataFrame:
     fields, else 'number' for a bad numeric field, else 'required' when the
     file name gives no batch date; null for a good line.
     """
-    fields = split_line(F.col("line"))
+    split = numbered.select(
+        *DELIVERY, "id", "line", split_line(F.col("line")).alias("_fields"), batch_date().alias("date_inserted")
+    )
+    fields = F.col("_fields")
     raw = {name: F.get(fields, i) for i, name in enumerate(LINE_FIELDS)}
     numbers_ok = F.lit(True)
     for name in NUMERIC_FIELDS:
@@ -68,15 +71,12 @@ def classify_lines(numbered: DataFrame) -> DataFrame:
             typed.append(clip_text(raw[name], TEXT_WIDTHS[name]).alias(name))
         else:
             typed.append(raw[name].try_cast("int").alias(name))
-    date_inserted = batch_date()
     reason = (
         F.when(F.size(fields) != len(LINE_FIELDS), F.lit(REJECT_ARITY))
         .when(~numbers_ok, F.lit(REJECT_NUMBER))
-        .when(date_inserted.isNull(), F.lit(REJECT_REQUIRED))
-    )
-    return numbered.select(
-        *DELIVERY, "id", "line", *typed, date_inserted.alias("date_inserted"), reason.alias("reject_reason")
+        .when(F.col("date_inserted").isNull(), F.lit(REJECT_REQUIRED))
     )
+    return split.select(*DELIVERY, "id", "line", *typed, "date_inserted", reason.alias("reject_reason"))
 
 
 def first_delivery_wins(valid: DataFrame, order: tuple[str, ...] = ("delivered_at", "file_name")) -> DataFrame:

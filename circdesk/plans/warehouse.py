@@ -22,9 +22,12 @@ across applications, run one writer at a time (Parquet has no transactions).
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 import threading
+import time
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +51,8 @@ MAX_LISTED_BATCHES = 20_000
 
 DELIVERY = ["file_name", "delivered_at"]
 
+log = logging.getLogger(__name__)
+
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
@@ -57,6 +62,13 @@ def _table_lock(path: str) -> threading.Lock:
         return _LOCKS.setdefault(path, threading.Lock())
 
 
+@contextmanager
+def _timed(step: str, run_id: str):
+    start = time.perf_counter()
+    yield
+    log.info("load %s: %s took %.2fs", run_id, step, time.perf_counter() - start)
+
+
 def normalize_milestone(text: str | int) -> int:
     """A purge milestone: drop every non-digit, exactly eight digits must remain."""
     digits = re.sub(r"[^0-9]", "", str(text))
@@ -134,6 +146,28 @@ class HoldsWarehouse:
         return table.join(dates, "date_inserted", "left_semi").select(*KEY)
 
     # ------------------------------------------------------------------ load
+    def _first_delivery_wins(self, valid: DataFrame) -> DataFrame:
+        """first_delivery_wins, ordering only batch dates that several deliveries share.
+
+        A key can be claimed twice only when two deliveries carry the same
+        batch date; rows of every other date pass straight through, so a
+        typical load (one delivery per date) needs no shuffle for it.
+        """
+        shared = (
+            valid.groupBy("date_inserted")
+            .agg(F.count_distinct("file_name", "delivered_at").alias("_deliveries"))
+            .filter(F.col("_deliveries") > 1)
+            .select("date_inserted")
+        )
+        listed = shared.limit(MAX_LISTED_BATCHES + 1).collect()
+        if len(listed) > MAX_LISTED_BATCHES:
+            return first_delivery_wins(valid)
+        dates = [r[0] for r in listed]
+        if not dates:
+            return valid
+        is_shared = F.col("date_inserted").isin(dates)
+        return first_delivery_wins(valid.filter(is_shared)).unionByName(valid.filter(~is_shared))
+
     def load(self, numbered: DataFrame, run_id: str | None = None) -> LoadResult:
         """Load numbered lines (file_name, delivered_at, id, line) into the table.
 
@@ -150,35 +184,40 @@ class HoldsWarehouse:
 
         if not fs.is_complete(spark, inserted_path):
             if not fs.is_complete(spark, classified_path):
-                classify_lines(activity_deliveries(numbered)).write.mode("overwrite").parquet(classified_path)
+                with _timed("classify", run_id):
+                    classify_lines(activity_deliveries(numbered)).write.mode("overwrite").parquet(classified_path)
         classified = spark.read.parquet(classified_path) if fs.exists(spark, classified_path) else None
 
         with _table_lock(self.table_name):
             if not fs.is_complete(spark, inserted_path):
                 valid = classified.filter(F.col("reject_reason").isNull())
-                candidates = first_delivery_wins(valid)
-                stored = self._stored_keys(candidates.select("date_inserted"))
-                (
-                    candidates.join(stored, KEY, "left_anti")
-                    .repartitionByRange("date_inserted", "id")
-                    .sortWithinPartitions("date_inserted", "id")
-                    .write.mode("overwrite")
-                    .parquet(inserted_path)
-                )
+                with _timed("shared batch dates", run_id):
+                    candidates = self._first_delivery_wins(valid)
+                with _timed("stored keys", run_id):
+                    stored = self._stored_keys(valid.select("date_inserted"))
+                with _timed("stage inserted", run_id):
+                    candidates.join(stored, KEY, "left_anti").write.mode("overwrite").parquet(inserted_path)
                 to_append = spark.read.parquet(inserted_path)
             else:
                 # A retry after the staging committed: append what is still missing.
                 staged = spark.read.parquet(inserted_path)
                 to_append = staged.join(self._stored_keys(staged.select("date_inserted")), KEY, "left_anti")
-            to_append.select(*LINE_FIELDS, "id", "date_inserted").write.insertInto(self.table_name)
+            with _timed("append", run_id):
+                (
+                    to_append.select(*LINE_FIELDS, "id", "date_inserted")
+                    .repartitionByRange("date_inserted", "id")
+                    .sortWithinPartitions("date_inserted", "id")
+                    .write.insertInto(self.table_name)
+                )
 
         inserted = spark.read.parquet(inserted_path)
         audit_path = f"{self.root}/audit/run_id={run_id}"
         quarantine_path = f"{self.root}/quarantine/run_id={run_id}"
         if classified is not None:
-            audit_deliveries(classified, inserted).coalesce(1).write.mode("overwrite").parquet(audit_path)
-            rejected_lines(classified).write.mode("overwrite").parquet(quarantine_path)
-            fs.remove_own(spark, classified_path)
+            with _timed("audit and quarantine", run_id):
+                audit_deliveries(classified, inserted).coalesce(1).write.mode("overwrite").parquet(audit_path)
+                rejected_lines(classified).write.mode("overwrite").parquet(quarantine_path)
+                fs.remove_own(spark, classified_path)
         return LoadResult(
             run_id=run_id,
             audit=spark.read.schema(AUDIT_SCHEMA).parquet(audit_path),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from circdesk.operators.joins import small_side
 from circdesk.operators.numbering import number_lines
 
 # Lines of one delivery are numbered in byte ranges of this size, so that a
@@ -51,19 +52,20 @@ def text_file_columns(text: DataFrame) -> DataFrame:
 def locate_file_lines(files: DataFrame) -> DataFrame:
     """Located lines from ``text_file_columns`` output (a static DataFrame).
 
-    A plain file is one delivery named after the file and dated by its
-    modification time. A directory whose files are ``part-*`` outputs of a
-    Spark write is one delivery named after the directory (the value after
-    '=' for a ``key=value`` folder); its lines are in part-number order and it
-    is dated by its newest part.
+    A plain file is one delivery named after the file. A directory whose
+    files are ``part-*`` outputs of a Spark write is one delivery named after
+    the directory (the value after the last '=' for a ``key=value`` folder), its lines
+    in part-number order. Rows carry ``delivery_path`` (the delivery's
+    identity) and ``_mtime`` (the file's modification time).
     """
     raw = files.withColumn("pos", F.monotonically_increasing_id())
     is_part = F.col("_base").startswith("part-")
-    parent = F.regexp_extract(F.col("_path"), r"([^/=]+=)?([^/]+)/[^/]+$", 2)
-    part_no = F.regexp_extract(F.col("_base"), r"^part-([0-9]+)", 1).try_cast("long")
-    parent_path = F.regexp_extract(F.col("_path"), r"^(.*)/[^/]+$", 1)
-    located = raw.select(
-        F.when(is_part, parent_path).otherwise(F.col("_path")).alias("_delivery_path"),
+    last_segment = F.substring_index(F.col("_path"), "/", -1)
+    parent_path = F.col("_path").substr(F.lit(1), F.length("_path") - F.length(last_segment) - 1)
+    parent = F.substring_index(F.substring_index(parent_path, "/", -1), "=", -1)
+    part_no = F.substring_index(F.col("_base").substr(F.lit(6), F.length("_base")), "-", 1).try_cast("long")
+    return raw.select(
+        F.when(is_part, parent_path).otherwise(F.col("_path")).alias("delivery_path"),
         F.when(is_part, parent).otherwise(F.col("_base")).alias("file_name"),
         "_mtime",
         F.struct(
@@ -74,20 +76,23 @@ def locate_file_lines(files: DataFrame) -> DataFrame:
         "pos",
         "line",
     )
-    arrival = located.groupBy("_delivery_path").agg(F.max("_mtime").alias("delivered_at"))
-    return located.join(arrival, "_delivery_path").drop("_mtime").withColumnRenamed("_delivery_path", "delivery_path")
 
 
 def number_file_lines(files: DataFrame) -> DataFrame:
-    """(file_name, delivered_at, id, line) from ``text_file_columns`` output."""
-    return number_lines(
-        locate_file_lines(files), delivery=("delivery_path", "file_name", "delivered_at")
-    ).drop("delivery_path")
+    """(file_name, delivered_at, id, line) from ``text_file_columns`` output.
 
-
-def locate_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Located lines of every text file under ``path`` (searched recursively)."""
-    return locate_file_lines(text_file_columns(spark.read.option("recursiveFileLookup", "true").text(path)))
+    Lines are numbered per delivery path; the delivery is dated by its newest
+    file, taken from a per-delivery table that is broadcast when its size is
+    within bounds.
+    """
+    located = locate_file_lines(files)
+    numbered = number_lines(located.drop("_mtime"), delivery=("delivery_path",))
+    arrival = located.groupBy("delivery_path").agg(
+        F.first("file_name").alias("file_name"), F.max("_mtime").alias("delivered_at")
+    )
+    return numbered.drop("file_name").join(small_side(arrival), "delivery_path").select(
+        "file_name", "delivered_at", "id", "line"
+    )
 
 
 def scan_activity(spark: SparkSession, path: str) -> DataFrame:
