@@ -457,3 +457,22 @@ FROM numbered n JOIN first_seen f USING (file_name, delivered_at)
 WHERE f.delivered_at = f.archived_at"""
 
 PURGE_BATCHES_SQL = _H + " SELECT * FROM holds WHERE date_inserted <= 20220630"
+
+CHECKOUTS_BY_RANGES_SQL = "WITH " + _RANGES + """
+SELECT r.request_id, r.start_key, r.end_key, c.branch, i.item_type, count(*) AS checkouts
+FROM checkout_log c JOIN catalog_items i ON c.item_id = i.item_id
+JOIN ranges r ON c.checkout_ts BETWEEN CAST(r.start_key AS BIGINT) * 1000000 AND CAST(r.end_key AS BIGINT) * 1000000
+WHERE r.flag = '-c'
+GROUP BY ALL"""
+
+# The extract as the loader stores it, without line numbers (their order is free):
+# lines with an empty number are rejected, text is clipped, null text becomes ''.
+EXTRACT_AND_LOAD_CONTENT_SQL = """
+WITH e AS (""" + DAILY_EXTRACT_SQL + """)
+SELECT left(coalesce(pickup_library, ''), 6) AS pickup_library, left(coalesce(inactive_reason, ''), 20) AS inactive_reason,
+       date_inactive, date_hold_placed, left(coalesce(hold_type, ''), 2) AS hold_type,
+       left(coalesce(override, ''), 2) AS override, pickup_notices, date_notified, date_available,
+       left(coalesce(item_type, ''), 20) AS item_type, CAST(20230101 AS INTEGER) AS date_inserted
+FROM e
+WHERE date_inactive IS NOT NULL AND date_hold_placed IS NOT NULL AND pickup_notices IS NOT NULL
+  AND date_notified IS NOT NULL AND date_available IS NOT NULL"""

@@ -150,6 +150,13 @@ def report_by_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_by_ranges(holds_table(spark, data_dir), requests.report_ranges(_requests(spark, data_dir)))
 
 
+def checkouts_by_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkouts report (midnight end bound) for every staff '-c' range, in one pass."""
+    return reports.checkouts_by_ranges(
+        _checkouts(spark, data_dir), _items(spark, data_dir), requests.report_ranges(_requests(spark, data_dir), "-c")
+    )
+
+
 def parse_report_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff report ranges parsed into day keys."""
     return requests.parse_report_ranges(_requests(spark, data_dir))

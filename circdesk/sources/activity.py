@@ -35,7 +35,7 @@ def locate_table_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Data
 
 def numbered_table_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """(file_name, delivered_at, id, line) from a table of delivered lines."""
-    return number_lines(locate_table_lines(lines, chunk_bytes))
+    return number_lines(locate_table_lines(lines, chunk_bytes)).select("file_name", "delivered_at", "id", "line")
 
 
 def text_file_columns(text: DataFrame) -> DataFrame:

@@ -47,8 +47,13 @@ def export_rows(holds: DataFrame, path: str) -> DataFrame:
 
 
 def activity_line(rows: DataFrame) -> F.Column:
-    """The activity-file line for a holds row: ten fields, nulls as empty fields."""
-    return F.concat_ws(FIELD_SEP, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in LINE_FIELDS])
+    """The activity-file line for a holds row: ten fields, nulls as empty fields.
+
+    Every line ends with one extra separator, as delivered files do, so an
+    empty last field survives the loader's stripping of one trailing pipe.
+    """
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in LINE_FIELDS]
+    return F.concat(F.concat_ws(FIELD_SEP, *fields), F.lit(FIELD_SEP))
 
 
 def write_activity_files(rows: DataFrame, landing: str, name_col: str = "file_name", order: Sequence[str] = ("id",)) -> None:
