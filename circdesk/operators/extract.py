@@ -46,14 +46,24 @@ def daily_extract(source_holds: DataFrame, items: DataFrame, as_of: int, days: i
 
 
 def extract_overlap_count(source_holds: DataFrame, items: DataFrame, as_of: int, days: int = 90) -> DataFrame:
-    """One row: rows of each leg after the catalog match and rows both legs produced."""
+    """One row: rows of each leg after the catalog match and rows both legs produced.
+
+    Leg counts are taken per item first and multiplied by the item's number
+    of catalog rows, so an item with very many holds is one row in the join.
+    """
     one, two = filled_leg(as_of), aged_leg(as_of, days)
-    matched = source_holds.filter(one | two).join(items.select("item_id"), "item_id")
+    per_item = (
+        source_holds.filter((one | two) & F.col("item_id").isNotNull())
+        .groupBy("item_id")
+        .agg(F.count_if(one).alias("_one"), F.count_if(two).alias("_two"), F.count_if(one & two).alias("_both"))
+    )
+    listings = items.filter(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.count(F.lit(1)).alias("_copies"))
+    matched = per_item.join(listings, "item_id")
     return matched.agg(
         F.lit(int(as_of)).alias("as_of"),
-        F.count_if(one).cast("long").alias("filled_leg"),
-        F.count_if(two).cast("long").alias("aged_leg"),
-        F.count_if(one & two).cast("long").alias("in_both"),
+        F.coalesce(F.sum(F.col("_one") * F.col("_copies")), F.lit(0)).cast("long").alias("filled_leg"),
+        F.coalesce(F.sum(F.col("_two") * F.col("_copies")), F.lit(0)).cast("long").alias("aged_leg"),
+        F.coalesce(F.sum(F.col("_both") * F.col("_copies")), F.lit(0)).cast("long").alias("in_both"),
     )
 
 

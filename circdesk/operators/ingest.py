@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circdesk.functions.fields import clip_text, is_int_text, split_line
+from circdesk.operators.joins import small_side
 from circdesk.schema import (
     ACTIVITY_PREFIX,
     ACTIVITY_SUFFIX,
@@ -89,11 +90,42 @@ def first_delivery_wins(valid: DataFrame, order: tuple[str, ...] = ("delivered_a
     return valid.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def deliveries_per_batch_date(lines: DataFrame) -> DataFrame:
+    """(date_inserted, deliveries): how many deliveries carry each batch date.
+
+    Only the delivery columns are read, so this is a small aggregate over the
+    lines' file names and arrival times.
+    """
+    return (
+        activity_deliveries(lines)
+        .select(*DELIVERY)
+        .distinct()
+        .groupBy(batch_date().alias("date_inserted"))
+        .agg(F.count(F.lit(1)).alias("deliveries"))
+        .filter(F.col("date_inserted").isNotNull())
+    )
+
+
+def first_delivery_wins_where_shared(valid: DataFrame, per_date: DataFrame) -> DataFrame:
+    """first_delivery_wins, with the ordering applied only where it can matter.
+
+    A key can be claimed twice only when two deliveries share a batch date.
+    Rows of dates with a single delivery pass straight through (matched with
+    the per-date table, which is broadcast when small); only the rest are
+    shuffled for the ordering.
+    """
+    dates = small_side(per_date)
+    single = valid.join(dates.filter(F.col("deliveries") == 1).select("date_inserted"), "date_inserted", "left_semi")
+    shared = valid.join(dates.filter(F.col("deliveries") > 1).select("date_inserted"), "date_inserted", "left_semi")
+    return single.unionByName(first_delivery_wins(shared))
+
+
 def holds_from_numbered(numbered: DataFrame) -> DataFrame:
     """The holds table a load of these lines into an empty table stores."""
     classified = classify_lines(activity_deliveries(numbered))
     valid = classified.filter(F.col("reject_reason").isNull())
-    return first_delivery_wins(valid).select(*HOLDS_COLUMNS)
+    winners = first_delivery_wins_where_shared(valid, deliveries_per_batch_date(numbered))
+    return winners.select(*HOLDS_COLUMNS)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:

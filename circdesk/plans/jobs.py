@@ -353,7 +353,12 @@ def parallel_writer_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay history as one committed load per UTC arrival day."""
+    """Replay history as one committed load per UTC arrival day.
+
+    Each run appends to the table the previous run left; a run's table_rows
+    is the previous count plus what it inserted, and the final count is
+    checked against the stored table.
+    """
     wh = _new_warehouse(spark, "replay_daily_loads")
     staged_path = f"{wh.root}/_numbered"
     delivered_lines(spark, data_dir).withColumn("_run_date", utc_date(F.col("delivered_at"))).write.partitionBy(
@@ -361,13 +366,17 @@ def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     ).parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     days = [r[0] for r in staged.select("_run_date").distinct().orderBy("_run_date").collect()]
-    summary = []
+    summary, table_rows = [], 0
     for day in days:
         result = wh.load(staged.filter(F.col("_run_date") == F.lit(day)).drop("_run_date"), run_id=f"day-{day:%Y%m%d}")
         totals = result.audit.agg(
             F.count(F.lit(1)), F.sum("inserted"), F.sum("ignored"), F.sum("rejected")
         ).first()
-        summary.append((day, totals[0], totals[1] or 0, totals[2] or 0, totals[3] or 0, wh.holds().count()))
+        table_rows += totals[1] or 0
+        summary.append((day, totals[0], totals[1] or 0, totals[2] or 0, totals[3] or 0, table_rows))
+    stored = wh.holds().count()
+    if stored != table_rows:
+        raise RuntimeError(f"table holds {stored} rows after the replay, the runs inserted {table_rows}")
     return spark.createDataFrame(
         summary,
         "run_date date, deliveries long, inserted long, ignored long, rejected long, table_rows long",

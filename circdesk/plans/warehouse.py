@@ -37,7 +37,8 @@ from circdesk.operators.ingest import (
     activity_deliveries,
     audit_deliveries,
     classify_lines,
-    first_delivery_wins,
+    deliveries_per_batch_date,
+    first_delivery_wins_where_shared,
     rejected_lines,
 )
 from circdesk.operators import retention
@@ -146,28 +147,6 @@ class HoldsWarehouse:
         return table.join(dates, "date_inserted", "left_semi").select(*KEY)
 
     # ------------------------------------------------------------------ load
-    def _first_delivery_wins(self, valid: DataFrame) -> DataFrame:
-        """first_delivery_wins, ordering only batch dates that several deliveries share.
-
-        A key can be claimed twice only when two deliveries carry the same
-        batch date; rows of every other date pass straight through, so a
-        typical load (one delivery per date) needs no shuffle for it.
-        """
-        shared = (
-            valid.groupBy("date_inserted")
-            .agg(F.count_distinct("file_name", "delivered_at").alias("_deliveries"))
-            .filter(F.col("_deliveries") > 1)
-            .select("date_inserted")
-        )
-        listed = shared.limit(MAX_LISTED_BATCHES + 1).collect()
-        if len(listed) > MAX_LISTED_BATCHES:
-            return first_delivery_wins(valid)
-        dates = [r[0] for r in listed]
-        if not dates:
-            return valid
-        is_shared = F.col("date_inserted").isin(dates)
-        return first_delivery_wins(valid.filter(is_shared)).unionByName(valid.filter(~is_shared))
-
     def load(self, numbered: DataFrame, run_id: str | None = None) -> LoadResult:
         """Load numbered lines (file_name, delivered_at, id, line) into the table.
 
@@ -191,12 +170,13 @@ class HoldsWarehouse:
         with _table_lock(self.table_name):
             if not fs.is_complete(spark, inserted_path):
                 valid = classified.filter(F.col("reject_reason").isNull())
-                with _timed("shared batch dates", run_id):
-                    candidates = self._first_delivery_wins(valid)
+                per_date = deliveries_per_batch_date(valid).cache()
+                candidates = first_delivery_wins_where_shared(valid, per_date)
                 with _timed("stored keys", run_id):
-                    stored = self._stored_keys(valid.select("date_inserted"))
+                    stored = self._stored_keys(per_date.select("date_inserted"))
                 with _timed("stage inserted", run_id):
                     candidates.join(stored, KEY, "left_anti").write.mode("overwrite").parquet(inserted_path)
+                per_date.unpersist()
                 to_append = spark.read.parquet(inserted_path)
             else:
                 # A retry after the staging committed: append what is still missing.
