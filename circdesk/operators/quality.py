@@ -212,6 +212,21 @@ def pickup_notice_distribution(holds: DataFrame) -> DataFrame:
     )
 
 
+def hold_fill_rate(holds: DataFrame) -> DataFrame:
+    """Ended holds per year and branch by outcome, and the share that were picked up (filled)."""
+    return (
+        holds.filter(F.col("date_inactive") > 0)
+        .groupBy(F.floor(F.col("date_inactive") / 10000).cast("int").alias("year"), "pickup_library")
+        .agg(
+            F.count(F.lit(1)).alias("ended"),
+            F.count_if(F.col("inactive_reason") == "FILLED").cast("long").alias("filled"),
+            F.count_if(F.col("inactive_reason") == "EXPIRED").cast("long").alias("expired"),
+            F.count_if(F.col("inactive_reason").startswith("CANCELLED")).cast("long").alias("cancelled"),
+        )
+        .withColumn("fill_rate", F.col("filled") / F.col("ended"))
+    )
+
+
 def hold_type_override_mix(holds: DataFrame) -> DataFrame:
     """Holds and filled holds per year, branch, hold type and override flag."""
     return (

@@ -92,11 +92,13 @@ SELECT year, NULL, true, CAST(sum(filled) AS BIGINT), CAST(sum(checkouts) AS BIG
        CASE WHEN sum(checkouts) = 0 THEN NULL ELSE sum(filled) / sum(checkouts) END
 FROM j GROUP BY year"""
 
-HOLD_SHARE_BY_AUDIENCE_SQL = _H + _YEARLY_SIDES + """,
-m AS (SELECT left(item_type, 20) AS item_type, min(audience) AS audience FROM item_type_groups GROUP BY 1),
-a AS (SELECT year, m.audience, sum(filled) AS filled, sum(checkouts) AS checkouts
+def _hold_share_by_category_sql(category: str) -> str:
+    """hold_share rolled up through item_type_groups.<category> (types matched after clipping)."""
+    return _H + _YEARLY_SIDES + f""",
+m AS (SELECT left(item_type, 20) AS item_type, min({category}) AS {category} FROM item_type_groups GROUP BY 1),
+a AS (SELECT year, m.{category}, sum(filled) AS filled, sum(checkouts) AS checkouts
       FROM j LEFT JOIN m ON j.item_type = m.item_type GROUP BY ALL)
-SELECT year, audience, false AS all_audiences, CAST(filled AS BIGINT) AS filled,
+SELECT year, {category}, false AS all_{category}s, CAST(filled AS BIGINT) AS filled,
        CAST(checkouts AS BIGINT) AS checkouts, CASE WHEN checkouts = 0 THEN NULL ELSE filled / checkouts END AS share
 FROM a
 UNION ALL
@@ -104,6 +106,10 @@ SELECT year, NULL, true, CAST(sum(filled) AS BIGINT), CAST(sum(checkouts) AS BIG
        CASE WHEN sum(checkouts) = 0 THEN NULL ELSE sum(filled) / sum(checkouts) END
 FROM a GROUP BY year"""
 
+
+HOLD_SHARE_BY_AUDIENCE_SQL = _hold_share_by_category_sql("audience")
+HOLD_SHARE_BY_FORMAT_SQL = _hold_share_by_category_sql("format")
+
 HOLD_SHARE_BY_BRANCH_SQL = _H + """,
 f AS (SELECT CAST(date_inactive // 10000 AS INTEGER) AS year, pickup_library AS branch, count(*) AS filled
       FROM holds WHERE inactive_reason = 'FILLED' AND date_inactive > 0 GROUP BY ALL),
@@ -476,3 +482,11 @@ SELECT left(coalesce(pickup_library, ''), 6) AS pickup_library, left(coalesce(in
 FROM e
 WHERE date_inactive IS NOT NULL AND date_hold_placed IS NOT NULL AND pickup_notices IS NOT NULL
   AND date_notified IS NOT NULL AND date_available IS NOT NULL"""
+
+HOLD_FILL_RATE_SQL = _H + """
+SELECT CAST(date_inactive // 10000 AS INTEGER) AS year, pickup_library, count(*) AS ended,
+       count(*) FILTER (WHERE inactive_reason = 'FILLED') AS filled,
+       count(*) FILTER (WHERE inactive_reason = 'EXPIRED') AS expired,
+       count(*) FILTER (WHERE starts_with(inactive_reason, 'CANCELLED')) AS cancelled,
+       count(*) FILTER (WHERE inactive_reason = 'FILLED') / count(*) AS fill_rate
+FROM holds WHERE date_inactive > 0 GROUP BY ALL"""

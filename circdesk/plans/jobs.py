@@ -118,6 +118,18 @@ def hold_share_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hold_share_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of checkouts that come from holds, per year and format (print, video, audio, game)."""
+    return reports.hold_share_by_group(
+        holds_table(spark, data_dir), _checkouts(spark, data_dir), _items(spark, data_dir), _groups(spark, data_dir), "format"
+    )
+
+
+def hold_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ended holds per year and branch by outcome, with the share picked up."""
+    return quality.hold_fill_rate(holds_table(spark, data_dir))
+
+
 def hold_share_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of checkouts that come from holds, per year and branch."""
     return reports.hold_share_by_branch(holds_table(spark, data_dir), _checkouts(spark, data_dir), _items(spark, data_dir))

@@ -161,11 +161,14 @@ class HoldsWarehouse:
         stage = f"{self.root}/_runs/{run_id}"
         classified_path, inserted_path = f"{stage}/classified", f"{stage}/inserted"
 
+        to_classify = classify_lines(activity_deliveries(numbered))
         if not fs.is_complete(spark, inserted_path):
             if not fs.is_complete(spark, classified_path):
                 with _timed("classify", run_id):
-                    classify_lines(activity_deliveries(numbered)).write.mode("overwrite").parquet(classified_path)
-        classified = spark.read.parquet(classified_path) if fs.exists(spark, classified_path) else None
+                    to_classify.write.mode("overwrite").parquet(classified_path)
+        classified = (
+            spark.read.schema(to_classify.schema).parquet(classified_path) if fs.exists(spark, classified_path) else None
+        )
 
         with _table_lock(self.table_name):
             if not fs.is_complete(spark, inserted_path):
@@ -175,9 +178,10 @@ class HoldsWarehouse:
                 with _timed("stored keys", run_id):
                     stored = self._stored_keys(per_date.select("date_inserted"))
                 with _timed("stage inserted", run_id):
-                    candidates.join(stored, KEY, "left_anti").write.mode("overwrite").parquet(inserted_path)
+                    new_rows = candidates.join(stored, KEY, "left_anti")
+                    new_rows.write.mode("overwrite").parquet(inserted_path)
                 per_date.unpersist()
-                to_append = spark.read.parquet(inserted_path)
+                to_append = spark.read.schema(new_rows.schema).parquet(inserted_path)
             else:
                 # A retry after the staging committed: append what is still missing.
                 staged = spark.read.parquet(inserted_path)
@@ -190,7 +194,7 @@ class HoldsWarehouse:
                     .write.insertInto(self.table_name)
                 )
 
-        inserted = spark.read.parquet(inserted_path)
+        inserted = spark.read.schema(to_append.schema).parquet(inserted_path)
         audit_path = f"{self.root}/audit/run_id={run_id}"
         quarantine_path = f"{self.root}/quarantine/run_id={run_id}"
         if classified is not None:

@@ -17,6 +17,8 @@ READ_ONLY = [
     "hold_share",
     "hold_share_by_audience",
     "hold_share_by_branch",
+    "hold_share_by_format",
+    "hold_fill_rate",
     "turnover",
     "turnover_by_audience",
     "branch_year_summary",
