@@ -112,7 +112,8 @@ def first_delivery_wins_where_shared(valid: DataFrame, per_date: DataFrame) -> D
     A key can be claimed twice only when two deliveries share a batch date.
     Rows of dates with a single delivery pass straight through (matched with
     the per-date table, which is broadcast when small); only the rest are
-    shuffled for the ordering.
+    shuffled for the ordering. ``valid`` is read twice, so it should be a
+    stored (staged) table rather than a long computation.
     """
     dates = small_side(per_date)
     single = valid.join(dates.filter(F.col("deliveries") == 1).select("date_inserted"), "date_inserted", "left_semi")
@@ -120,12 +121,20 @@ def first_delivery_wins_where_shared(valid: DataFrame, per_date: DataFrame) -> D
     return single.unionByName(first_delivery_wins(shared))
 
 
+def insert_or_ignore(candidates: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Rows to append: candidates whose (date_inserted, id) is not stored yet.
+
+    ``candidates`` must already hold one row per key (see
+    first_delivery_wins); stored rows always win over incoming ones.
+    """
+    return candidates.join(stored_keys.select(*KEY), KEY, "left_anti")
+
+
 def holds_from_numbered(numbered: DataFrame) -> DataFrame:
     """The holds table a load of these lines into an empty table stores."""
     classified = classify_lines(activity_deliveries(numbered))
     valid = classified.filter(F.col("reject_reason").isNull())
-    winners = first_delivery_wins_where_shared(valid, deliveries_per_batch_date(numbered))
-    return winners.select(*HOLDS_COLUMNS)
+    return first_delivery_wins(valid).select(*HOLDS_COLUMNS)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:

@@ -55,6 +55,15 @@ def holds_by_branch(holds: DataFrame, start: int, end: int) -> DataFrame:
     )
 
 
+def join_checkout_items(checkouts: DataFrame, items: DataFrame) -> DataFrame:
+    """Checkouts with their catalog item type: unknown and null ids drop, listed-twice ids double.
+
+    Reports use ``matched_checkout_counts`` instead, which counts per item
+    before joining; this row-level form is for callers that need each row.
+    """
+    return checkouts.join(items.select("item_id", "item_type"), "item_id")
+
+
 def matched_checkout_counts(checkouts: DataFrame, items: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Checkouts matched to catalog rows on item_id, counted per ``keys`` + item_type.
 

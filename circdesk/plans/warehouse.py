@@ -39,9 +39,11 @@ from circdesk.operators.ingest import (
     classify_lines,
     deliveries_per_batch_date,
     first_delivery_wins_where_shared,
+    insert_or_ignore,
     rejected_lines,
 )
 from circdesk.operators import retention
+from circdesk.operators.joins import small_side
 from circdesk.plans import fs
 from circdesk.schema import AUDIT_SCHEMA, HOLDS_COLUMNS, HOLDS_SCHEMA, KEY, LINE_FIELDS, QUARANTINE_SCHEMA
 from circdesk.sources.sinks import read_row_dump, write_row_dump
@@ -178,14 +180,14 @@ class HoldsWarehouse:
                 with _timed("stored keys", run_id):
                     stored = self._stored_keys(per_date.select("date_inserted"))
                 with _timed("stage inserted", run_id):
-                    new_rows = candidates.join(stored, KEY, "left_anti")
+                    new_rows = insert_or_ignore(candidates, stored)
                     new_rows.write.mode("overwrite").parquet(inserted_path)
                 per_date.unpersist()
                 to_append = spark.read.schema(new_rows.schema).parquet(inserted_path)
             else:
                 # A retry after the staging committed: append what is still missing.
                 staged = spark.read.parquet(inserted_path)
-                to_append = staged.join(self._stored_keys(staged.select("date_inserted")), KEY, "left_anti")
+                to_append = insert_or_ignore(staged, self._stored_keys(staged.select("date_inserted")))
             with _timed("append", run_id):
                 (
                     to_append.select(*LINE_FIELDS, "id", "date_inserted")
@@ -244,7 +246,7 @@ class HoldsWarehouse:
                 earliest = earliest.join(known, ["file_name", "digest"], "left_anti")
             run = f"{self.root}/_archive_runs/{uuid.uuid4().hex[:12]}"
             (
-                lines.join(earliest.withColumnRenamed("archived_at", "delivered_at"), DELIVERY)
+                lines.join(small_side(earliest.withColumnRenamed("archived_at", "delivered_at")), DELIVERY)
                 .select("file_name", F.col("delivered_at").alias("archived_at"), "digest", "id", "line")
                 .write.parquet(run)
             )
