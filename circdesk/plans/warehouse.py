@@ -7,7 +7,8 @@ Layout under the warehouse root (a folder every executor can reach):
                    partitions;
 * ``quarantine/``  rejected lines with their reason, appended per load;
 * ``audit/``       one row per delivery per load;
-* ``archive/``     raw lines of every distinct file version;
+* ``archive/``     raw lines of every distinct file version, with
+                   ``archive_versions/`` listing the versions it holds;
 * ``backups/``     pipe-delimited dumps written before each purge;
 * ``_runs/<id>/``  per-load staging; ``inserted`` stays as the record of what
                    the load added, the classified lines are removed when the
@@ -224,14 +225,17 @@ class HoldsWarehouse:
     def archive_path(self) -> str:
         return f"{self.root}/archive"
 
-    def archive(self, numbered: DataFrame) -> DataFrame:
+    def archive(self, numbered: DataFrame, run_id: str | None = None) -> DataFrame:
         """Append the raw lines of every file version not archived yet; returns what was added.
 
         A version is a file name plus its ordered lines, identified by the line
         count and two order-sensitive 64-bit digests. It is archived whole,
         dated by its earliest delivery; identical redeliveries add nothing and
-        archiving again adds nothing.
+        archiving again adds nothing. Each run writes its lines and then its
+        version list under ``run_id=<run>`` folders, replacing them if the run
+        is repeated, so a retry with the same ``run_id`` never duplicates.
         """
+        run_id = run_id or uuid.uuid4().hex[:16]
         lines = activity_deliveries(numbered)
         versions = lines.groupBy(*DELIVERY).agg(
             F.count(F.lit(1)).alias("_n"),
@@ -239,20 +243,33 @@ class HoldsWarehouse:
             F.bit_xor(F.xxhash64(F.lit("v"), "line", "id")).alias("_d2"),
         )
         versions = versions.select(*DELIVERY, F.xxhash64("_n", "_d1", "_d2").alias("digest"))
-        earliest = versions.groupBy("file_name", "digest").agg(F.min("delivered_at").alias("archived_at"))
+        first_seen = versions.groupBy("file_name", "digest").agg(F.min("delivered_at").alias("archived_at"))
+        lines_path = f"{self.archive_path}/run_id={run_id}"
+        index_run_path = f"{self.archive_index_path}/run_id={run_id}"
         with _table_lock(self.archive_path):
-            if fs.exists(self.spark, self.archive_path):
-                known = self.spark.read.parquet(self.archive_path).select("file_name", "digest").distinct()
-                earliest = earliest.join(known, ["file_name", "digest"], "left_anti")
-            run = f"{self.root}/_archive_runs/{uuid.uuid4().hex[:12]}"
+            new_versions = first_seen
+            if fs.exists(self.spark, self.archive_index_path):
+                known = (
+                    self.spark.read.parquet(self.archive_index_path)
+                    .filter(F.col("run_id") != run_id)
+                    .select("file_name", "digest")
+                )
+                new_versions = new_versions.join(known, ["file_name", "digest"], "left_anti")
+            new_versions = new_versions.cache()
             (
-                lines.join(small_side(earliest.withColumnRenamed("archived_at", "delivered_at")), DELIVERY)
+                lines.join(small_side(new_versions).withColumnRenamed("archived_at", "delivered_at"), DELIVERY)
                 .select("file_name", F.col("delivered_at").alias("archived_at"), "digest", "id", "line")
-                .write.parquet(run)
+                .write.mode("overwrite")
+                .parquet(lines_path)
             )
-            added = self.spark.read.parquet(run)
-            added.write.mode("append").parquet(self.archive_path)
-        return added.select("file_name", "archived_at", "id", "line")
+            # The version list goes last: a version counts as archived only once its lines are stored.
+            new_versions.write.mode("overwrite").parquet(index_run_path)
+            new_versions.unpersist()
+        return self.spark.read.parquet(lines_path).select("file_name", "archived_at", "id", "line")
+
+    @property
+    def archive_index_path(self) -> str:
+        return f"{self.root}/archive_versions"
 
     def archived_lines(self) -> DataFrame:
         """The archive as numbered lines: each version dated by its archive time."""

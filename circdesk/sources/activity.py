@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circdesk.operators.joins import small_side
+from circdesk.operators.joins import MAX_BROADCAST_ROWS
 from circdesk.operators.numbering import number_lines
 
 # Lines of one delivery are numbered in byte ranges of this size, so that a
@@ -78,23 +78,27 @@ def locate_file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def number_file_lines(files: DataFrame) -> DataFrame:
+def number_file_lines(files: DataFrame, file_count: int | None = None) -> DataFrame:
     """(file_name, delivered_at, id, line) from ``text_file_columns`` output.
 
     Lines are numbered per delivery path; the delivery is dated by its newest
-    file, taken from a per-delivery table that is broadcast when its size is
-    within bounds.
+    file, from a per-delivery table. That table has at most one row per file,
+    so when ``file_count`` (from the file listing) is within the broadcast
+    bound it is broadcast; otherwise Spark plans the join.
     """
     located = locate_file_lines(files)
     numbered = number_lines(located.drop("_mtime"), delivery=("delivery_path",))
     arrival = located.groupBy("delivery_path").agg(
         F.first("file_name").alias("file_name"), F.max("_mtime").alias("delivered_at")
     )
-    return numbered.drop("file_name").join(small_side(arrival), "delivery_path").select(
+    if file_count is not None and file_count <= MAX_BROADCAST_ROWS:
+        arrival = F.broadcast(arrival)
+    return numbered.drop("file_name").join(arrival, "delivery_path").select(
         "file_name", "delivered_at", "id", "line"
     )
 
 
 def scan_activity(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, delivered_at, id, line) for every delivery in a landing folder."""
-    return number_file_lines(text_file_columns(spark.read.option("recursiveFileLookup", "true").text(path)))
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    return number_file_lines(text_file_columns(text), file_count=len(text.inputFiles()))

@@ -103,3 +103,32 @@ def test_cluster_keeps_rows(spark, scratch):
     assert sorted(wh.holds().collect()) == before
     files = wh.holds().select(F.input_file_name()).distinct().collect()
     assert all("/holds-" in r[0] for r in files)
+
+
+def test_archive_keeps_each_version_once_and_restores(spark, scratch):
+    wh = HoldsWarehouse(spark, scratch + "/wh")
+    wh.create()
+    later = golden.T1.replace(day=9)
+    lines = golden.activity_lines(
+        spark,
+        golden.delivery(golden.FIRST_NAME, golden.FIRST_FILE, golden.T0),
+        golden.delivery(golden.SECOND_NAME, golden.SECOND_FILE, golden.T1),
+        golden.delivery(golden.SECOND_NAME, golden.SECOND_FILE, later),
+        golden.delivery(golden.SECOND_NAME, golden.SECOND_FILE + ["EXTRA1|FILLED|1|2|T|N|1|0|0|BOOK|"], later.replace(day=10)),
+    )
+    numbered = numbered_table_lines(lines)
+    first = wh.archive(numbered, run_id="first")
+    assert first.count() == 9 + 3 + 4
+    wh.archive(numbered, run_id="first")
+    assert wh.archive(numbered, run_id="second").count() == 0
+    stored = wh.archived_lines()
+    assert stored.count() == 16
+    assert {r.delivered_at for r in stored.filter(F.col("file_name") == golden.SECOND_NAME).collect()} == {
+        golden.T1,
+        later.replace(day=10),
+    }
+    target = HoldsWarehouse(spark, scratch + "/restored")
+    target.create()
+    target.restore_from(wh)
+    wh.load(numbered)
+    assert sorted(target.holds().collect()) == sorted(wh.holds().collect())
