@@ -164,7 +164,10 @@ class HoldsWarehouse:
         stage = f"{self.root}/_runs/{run_id}"
         classified_path, inserted_path = f"{stage}/classified", f"{stage}/inserted"
 
-        to_classify = classify_lines(activity_deliveries(numbered))
+        # Raw text is kept only for rejected lines, which the quarantine needs.
+        to_classify = classify_lines(activity_deliveries(numbered)).withColumn(
+            "line", F.when(F.col("reject_reason").isNotNull(), F.col("line"))
+        )
         if not fs.is_complete(spark, inserted_path):
             if not fs.is_complete(spark, classified_path):
                 with _timed("classify", run_id):
@@ -181,7 +184,7 @@ class HoldsWarehouse:
                 with _timed("stored keys", run_id):
                     stored = self._stored_keys(per_date.select("date_inserted"))
                 with _timed("stage inserted", run_id):
-                    new_rows = insert_or_ignore(candidates, stored)
+                    new_rows = insert_or_ignore(candidates, stored).select(*HOLDS_COLUMNS, *DELIVERY)
                     new_rows.write.mode("overwrite").parquet(inserted_path)
                 per_date.unpersist()
                 to_append = spark.read.schema(new_rows.schema).parquet(inserted_path)
