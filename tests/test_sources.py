@@ -55,3 +55,20 @@ def test_written_activity_files_read_back_in_order(spark, scratch):
     reread = sorted((r.date_inserted, r.id, r.pickup_library, r.item_type) for r in back.collect())
     assert [x[0:1] + x[2:] for x in original] == [x[0:1] + x[2:] for x in reread]
     assert [x[1] for x in reread if x[0] == 20240301] == [1, 2, 3, 4, 5, 6]
+
+
+def test_ids_do_not_depend_on_file_splits(spark, scratch):
+    landing = scratch + "/split"
+    # Made-up file long enough to be read in many splits; line k names its own position.
+    lines = [f"B{k:05d}|FILLED|20240101|20231201|T|N|{k}|0|0|BOOK|" for k in range(1, 3001)]
+    _write(landing + "/x", golden.FIRST_NAME, lines, golden.T0)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        text = spark.read.option("recursiveFileLookup", "true").text(landing)
+        assert text.rdd.getNumPartitions() > 10
+        got = scan_activity(spark, landing).select("id", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(got) == 3000
+    assert all(r.line.startswith(f"B{r.id:05d}|") for r in got)

@@ -132,3 +132,11 @@ def test_archive_keeps_each_version_once_and_restores(spark, scratch):
     target.restore_from(wh)
     wh.load(numbered)
     assert sorted(target.holds().collect()) == sorted(wh.holds().collect())
+
+
+def test_audit_lines_add_up(spark, scratch):
+    wh, first = _loaded(spark, scratch)
+    again = wh.load(numbered_table_lines(golden.golden_lines(spark)))
+    for result in (first, again):
+        for r in result.audit.collect():
+            assert r.lines == r.inserted + r.ignored + r.rejected
