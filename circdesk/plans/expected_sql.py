@@ -490,3 +490,80 @@ SELECT CAST(date_inactive // 10000 AS INTEGER) AS year, pickup_library, count(*)
        count(*) FILTER (WHERE starts_with(inactive_reason, 'CANCELLED')) AS cancelled,
        count(*) FILTER (WHERE inactive_reason = 'FILLED') / count(*) AS fill_rate
 FROM holds WHERE date_inactive > 0 GROUP BY ALL"""
+
+# Staff purges in request order: each removes what is left at or below its
+# milestone, so what it removes depends on the largest earlier milestone.
+PURGE_REQUESTS_RUN_SQL = _H + """,
+req AS (
+  SELECT request_id, requested_at,
+         CASE WHEN length(regexp_replace(arg, '[^0-9]', '', 'g')) = 8
+              THEN CAST(regexp_replace(arg, '[^0-9]', '', 'g') AS INTEGER) END AS milestone
+  FROM job_requests WHERE flag = '-p'
+),
+ordered AS (
+  SELECT *, max(milestone) OVER (ORDER BY requested_at, request_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max,
+            max(milestone) OVER (ORDER BY requested_at, request_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto_max
+  FROM req
+),
+counted AS (
+  SELECT o.*,
+         (SELECT count(*) FROM holds h WHERE h.date_inserted <= o.milestone
+            AND (o.before_max IS NULL OR h.date_inserted > o.before_max)) AS removed_here,
+         (SELECT count(*) FROM holds h WHERE o.upto_max IS NULL OR h.date_inserted > o.upto_max) AS left_after
+  FROM ordered o
+)
+SELECT request_id, milestone,
+       CASE WHEN milestone IS NULL THEN 'invalid' WHEN removed_here = 0 THEN 'empty' ELSE 'purged' END AS status,
+       CASE WHEN milestone IS NULL THEN 0 ELSE removed_here END AS removed,
+       left_after AS remaining
+FROM counted"""
+
+RUN_REPORT_REQUESTS_SQL = _H + "," + _RANGES + """,
+hold_reports AS (
+  SELECT r.request_id, pickup_library, inactive_reason, item_type, count(item_type) AS n
+  FROM holds JOIN ranges r ON date_inactive BETWEEN r.start_key AND r.end_key
+  WHERE r.flag = '-r' GROUP BY ALL
+),
+checkout_reports AS (
+  SELECT r.request_id, c.branch, i.item_type, count(*) AS n
+  FROM checkout_log c JOIN catalog_items i ON c.item_id = i.item_id
+  JOIN ranges r ON c.checkout_ts BETWEEN CAST(r.start_key AS BIGINT) * 1000000 AND CAST(r.end_key AS BIGINT) * 1000000
+  WHERE r.flag = '-c' GROUP BY ALL
+),
+sizes AS (
+  SELECT request_id, count(*) AS groups, sum(n) AS total FROM (
+    SELECT request_id, n FROM hold_reports UNION ALL SELECT request_id, n FROM checkout_reports) GROUP BY request_id
+)
+SELECT r.request_id, r.flag,
+       CASE WHEN r.start_key IS NOT NULL AND r.end_key IS NOT NULL THEN r.start_key END AS start_key,
+       CASE WHEN r.start_key IS NOT NULL AND r.end_key IS NOT NULL THEN r.end_key END AS end_key,
+       CASE WHEN r.start_key IS NOT NULL AND r.end_key IS NOT NULL THEN 'ok' ELSE 'invalid' END AS status,
+       CAST(coalesce(s.groups, 0) AS BIGINT) AS groups, CAST(coalesce(s.total, 0) AS BIGINT) AS total
+FROM ranges r LEFT JOIN sizes s USING (request_id)"""
+
+# One load per UTC arrival day: a delivery's lines are inserted when its
+# delivery won the key, rejected when they fail a check, ignored otherwise.
+REPLAY_DAILY_LOADS_SQL = _H + """,
+won AS (SELECT file_name, delivered_at, count(*) AS inserted FROM candidates WHERE arrival = 1 GROUP BY ALL),
+per_delivery AS (
+  SELECT c.file_name, c.delivered_at, count(*) AS lines, count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected
+  FROM checked c GROUP BY ALL
+),
+per_day AS (
+  SELECT CAST(timezone('UTC', p.delivered_at) AS DATE) AS run_date, count(*) AS deliveries,
+         sum(coalesce(w.inserted, 0)) AS inserted,
+         sum(p.lines - coalesce(w.inserted, 0) - p.rejected) AS ignored, sum(p.rejected) AS rejected
+  FROM per_delivery p LEFT JOIN won w USING (file_name, delivered_at) GROUP BY 1
+),
+days AS (SELECT DISTINCT CAST(timezone('UTC', delivered_at) AS DATE) AS run_date FROM activity_lines),
+all_days AS (
+  SELECT run_date, coalesce(deliveries, 0) AS deliveries, coalesce(inserted, 0) AS inserted,
+         coalesce(ignored, 0) AS ignored, coalesce(rejected, 0) AS rejected
+  FROM days LEFT JOIN per_day USING (run_date)
+)
+SELECT run_date, deliveries, CAST(inserted AS BIGINT) AS inserted, CAST(ignored AS BIGINT) AS ignored,
+       CAST(rejected AS BIGINT) AS rejected,
+       CAST(sum(inserted) OVER (ORDER BY run_date) AS BIGINT) AS table_rows
+FROM all_days"""

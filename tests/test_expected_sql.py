@@ -68,6 +68,9 @@ WRITING = {
     "export_rows": "LOAD_ACTIVITY_FILES_SQL",
     "cluster_holds_table": "LOAD_ACTIVITY_FILES_SQL",
     "parallel_writer_loads": "LOAD_ACTIVITY_FILES_SQL",
+    "purge_requests_run": "PURGE_REQUESTS_RUN_SQL",
+    "run_report_requests": "RUN_REPORT_REQUESTS_SQL",
+    "replay_daily_loads": "REPLAY_DAILY_LOADS_SQL",
 }
 
 
