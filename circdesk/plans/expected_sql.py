@@ -223,14 +223,14 @@ SELECT date_inserted, id, {_TEXT.format(k='date_inactive')} AS inactive_text,
        {_TEXT.format(k='date_hold_placed')} AS placed_text, {_TEXT.format(k='date_available')} AS available_text
 FROM holds"""
 
-_WAITS = f""",
+WAIT_DAYS_CTE = f""",
 waits AS (
   SELECT *, datediff('day', {_day('date_hold_placed')}, {_day('date_available')}) AS wait
   FROM holds
   WHERE inactive_reason = 'FILLED' AND {_day('date_hold_placed')} IS NOT NULL AND {_day('date_available')} IS NOT NULL
 )"""
 
-HOLD_WAIT_DAYS_SQL = _H + _WAITS + """
+HOLD_WAIT_DAYS_SQL = _H + WAIT_DAYS_CTE + """
 SELECT pickup_library, item_type, count(*) AS holds, avg(wait) AS avg_wait, CAST(max(wait) AS INTEGER) AS max_wait,
        count(*) FILTER (WHERE wait < 0) AS negative
 FROM waits GROUP BY ALL"""
@@ -567,3 +567,10 @@ SELECT run_date, deliveries, CAST(inserted AS BIGINT) AS inserted, CAST(ignored
        CAST(rejected AS BIGINT) AS rejected,
        CAST(sum(inserted) OVER (ORDER BY run_date) AS BIGINT) AS table_rows
 FROM all_days"""
+
+# Heavy hitters are counted exactly, so the cut at 0.5% of checkouts with an item id is exact.
+HEAVY_HITTER_ITEMS_SQL = """
+WITH n AS (SELECT count(*) AS total FROM checkout_log WHERE item_id IS NOT NULL)
+SELECT item_id, count(*) AS checkouts, count(*) / any_value(n.total) AS share
+FROM checkout_log, n WHERE item_id IS NOT NULL
+GROUP BY item_id HAVING count(*) >= 0.005 * any_value(n.total)"""

@@ -49,6 +49,7 @@ READ_ONLY = [
     "unknown_item_checkouts",
     "catalog_duplicate_ids",
     "duplicate_checkout_rows",
+    "heavy_hitter_items",
     "daily_extract",
     "daily_extract_no_overlap",
     "lookup_item_type",
