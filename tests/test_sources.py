@@ -18,7 +18,7 @@ def _write(folder, name, lines, at):
     path = os.path.join(folder, name)
     with open(path, "w") as f:
         f.write("".join(line + "\n" for line in lines))
-    ts = at.replace(tzinfo=dt.timezone.utc).timestamp()
+    ts = at.timestamp()
     os.utime(path, (ts, ts))
 
 
