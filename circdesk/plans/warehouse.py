@@ -2,14 +2,14 @@
 
 Layout under the warehouse root (a folder every executor can reach):
 
-* ``holds/``       the holds table, Parquet partitioned by ``date_inserted``,
-                   registered in the session catalog so that Spark manages its
-                   partitions;
-* ``quarantine/``  rejected lines with their reason, appended per load;
-* ``audit/``       one row per delivery per load;
-* ``archive/``     raw lines of every distinct file version, with
-                   ``archive_versions/`` listing the versions it holds;
+* ``catalog/holds/``  the holds table, Parquet partitioned by ``date_inserted``,
+                   a Spark-managed table in a database located at ``catalog/``;
+* ``quarantine/run_id=<run>/``  rejected lines with their reason, per load;
+* ``audit/run_id=<run>/``       one row per delivery, per load;
+* ``archive/run_id=<run>/``     raw lines of every distinct file version, with
+                   ``archive_versions/run_id=<run>/`` listing the versions;
 * ``backups/``     pipe-delimited dumps written before each purge;
+* ``holds-<id>/``  a re-laid-out copy of the table after ``cluster``;
 * ``_runs/<id>/``  per-load staging; ``inserted`` stays as the record of what
                    the load added, the classified lines are removed when the
                    load has committed.
