@@ -26,3 +26,11 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path`` (0 if it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getLength())

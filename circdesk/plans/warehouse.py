@@ -53,6 +53,11 @@ from circdesk.sources.sinks import read_row_dump, write_row_dump
 # this many the key check switches from a pruned IN list to a semi-join.
 MAX_LISTED_BATCHES = 20_000
 
+# Staged inserts up to this size are appended by one task (one file per batch
+# date, no sampling job); larger ones are range-partitioned by (date, id) so a
+# big batch is written by several tasks.
+SINGLE_WRITER_BYTES = 128 * 1024 * 1024
+
 DELIVERY = ["file_name", "delivered_at"]
 
 log = logging.getLogger(__name__)
@@ -193,12 +198,12 @@ class HoldsWarehouse:
                 staged = spark.read.parquet(inserted_path)
                 to_append = insert_or_ignore(staged, self._stored_keys(staged.select("date_inserted")))
             with _timed("append", run_id):
-                (
-                    to_append.select(*LINE_FIELDS, "id", "date_inserted")
-                    .repartitionByRange("date_inserted", "id")
-                    .sortWithinPartitions("date_inserted", "id")
-                    .write.insertInto(self.table_name)
-                )
+                rows = to_append.select(*LINE_FIELDS, "id", "date_inserted")
+                if fs.size_bytes(spark, inserted_path) <= SINGLE_WRITER_BYTES:
+                    laid_out = rows.coalesce(1)
+                else:
+                    laid_out = rows.repartitionByRange("date_inserted", "id")
+                laid_out.sortWithinPartitions("date_inserted", "id").write.insertInto(self.table_name)
 
         inserted = spark.read.schema(to_append.schema).parquet(inserted_path)
         audit_path = f"{self.root}/audit/run_id={run_id}"
