@@ -53,9 +53,11 @@ from circdesk.sources.sinks import read_row_dump, write_row_dump
 # this many the key check switches from a pruned IN list to a semi-join.
 MAX_LISTED_BATCHES = 20_000
 
-# Staged inserts up to this size are appended by one task (one file per batch
-# date, no sampling job); larger ones are range-partitioned by (date, id) so a
-# big batch is written by several tasks.
+# Staged inserts touching at most this many batch dates and up to this size
+# are appended by one task (one file per date, no sampling job); others are
+# range-partitioned by (date, id), so many dates or a big batch are written by
+# several tasks.
+SINGLE_WRITER_BATCHES = 4
 SINGLE_WRITER_BYTES = 128 * 1024 * 1024
 
 DELIVERY = ["file_name", "delivered_at"]
@@ -182,9 +184,11 @@ class HoldsWarehouse:
         )
 
         with _table_lock(self.table_name):
+            touched_batches = None
             if not fs.is_complete(spark, inserted_path):
                 valid = classified.filter(F.col("reject_reason").isNull())
                 per_date = deliveries_per_batch_date(valid).cache()
+                touched_batches = per_date.count()
                 candidates = first_delivery_wins_where_shared(valid, per_date)
                 with _timed("stored keys", run_id):
                     stored = self._stored_keys(per_date.select("date_inserted"))
@@ -199,7 +203,8 @@ class HoldsWarehouse:
                 to_append = insert_or_ignore(staged, self._stored_keys(staged.select("date_inserted")))
             with _timed("append", run_id):
                 rows = to_append.select(*LINE_FIELDS, "id", "date_inserted")
-                if fs.size_bytes(spark, inserted_path) <= SINGLE_WRITER_BYTES:
+                few_batches = touched_batches is not None and touched_batches <= SINGLE_WRITER_BATCHES
+                if few_batches and fs.size_bytes(spark, inserted_path) <= SINGLE_WRITER_BYTES:
                     laid_out = rows.coalesce(1)
                 else:
                     laid_out = rows.repartitionByRange("date_inserted", "id")
