@@ -7,6 +7,7 @@ its words in a row, so a cache of words replaces most calls of the tokenizer.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,9 +15,13 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words are forgotten once their letters exceed this, which bounds the memory of a worker.
-CACHED_CHARS = 32_000_000
+CACHED_CHARS = 12_000_000
 #: Texts are taken apart in pieces of about this many characters.
 PIECE_CHARS = 1_000_000
+#: Letters whose lower case depends on their neighbours or on how marks are combined.
+CONTEXTUAL = re.compile("[\u0300-\u036f\u03a3\u0130]")
+#: A comma or full stop that belongs to a longer run of marks.
+RUN_OF_MARKS = re.compile(r"(?:[^\w\s]|_)[.,](?: |\Z)")
 
 
 class WordEncoder(dict):
@@ -25,8 +30,12 @@ class WordEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.lower = self._ids("Ab, A. B") == self._ids("ab , a . b")
         self._forget()
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _forget(self) -> None:
         self.clear()
         self.unseen: list[str] = []
@@ -57,7 +66,7 @@ class WordEncoder(dict):
         pieces = [(k, piece) for k, text in enumerate(texts) for piece in _pieces(text)]
         numbers = []
         for _, piece in pieces:
-            words = piece.replace("\n", " ").split(" ")
+            words = _plain(piece).split(" ") if self.lower else piece.replace("\n", " ").split(" ")
             numbers.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
         if self.unseen:
             self._encode_unseen()
@@ -70,6 +79,14 @@ class WordEncoder(dict):
         return [ids[0] if len(ids) == 1 else np.concatenate(ids) for ids in out]
 
 
+def _plain(text: str) -> str:
+    """The text with fewer different words but the same ids, for a tokenizer that ignores case."""
+    text = text.replace("\n", " ")
+    if not CONTEXTUAL.search(text):
+        text = text.lower()
+    return text if RUN_OF_MARKS.search(text) else text.replace(", ", " , ").replace(". ", " . ")
+
+
 def _pieces(text: str) -> Iterator[str]:
     """The text cut at spaces into pieces that are not much longer than needed."""
     start = 0
