@@ -9,6 +9,7 @@ from circdesk.llm.decontamination import find_leaks
 from circdesk.llm.near_duplicates import near_duplicates
 from circdesk.llm.packing import pack_documents
 from circdesk.llm.quality import quality_score, train_quality
+from circdesk.llm.repeated_text import remove_repeats
 from circdesk.llm.secrets import BASE_RULES, RULES, find_secrets, span_list
 from circdesk.llm.sharding import assign_shards
 from circdesk.llm.token_matrix import token_matrix
@@ -79,3 +80,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and how many documents it is linked with."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that repeat earlier text."""
+    left = remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
