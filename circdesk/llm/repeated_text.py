@@ -1,9 +1,10 @@
 """Removing text that repeats earlier text of the corpus, byte for byte.
 
 Any string of the given length has an anchor: the short run of bytes in it with
-the least hash. Equal strings have equal anchors, so only text around anchors
-that occur more than once is compared. It is dealt by anchor into shards, where
-suffix ranks, refined by doubling, tell which strings are equal.
+the least hash. Equal strings have equal anchors, so the text around an anchor
+is compared only with text around equal ones. Most of it is the same throughout,
+which a hash tells. The rest is dealt by anchor into shards, where suffix ranks,
+refined by doubling, tell which strings are equal.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ ANCHOR = 24
 #: Text is hashed in stretches of this many bytes.
 STRETCH = 1 << 20
 #: Bytes whose suffixes are ranked at a time.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 2_000_000
 PLACES = "array<struct<start:long,end:long>>"
 
 
@@ -31,16 +32,15 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray((max(0, len(data) - 7),), ">u8", data, strides=(1,)).astype(np.uint64)
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of the anchor, first start and number of starts for each run of strings that share an anchor."""
+def _mixed(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return ((hashes ^ (hashes >> np.uint64(29))) + words) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def anchors(data: np.ndarray, length: int) -> list[np.ndarray]:
+    """Runs of strings that share an anchor: its hash, one of all their text, first start and number of starts."""
     words = eight_bytes(data)
     n = len(data) - ANCHOR + 1
-    hashes = words[:n] * np.uint64(0x9E3779B97F4A7C15)
-    for k, factor in ((8, 0xC2B2AE3D27D4EB4F), (16, 0x165667B19E3779F9)):
-        hashes ^= hashes >> np.uint64(32)
-        hashes += words[k : k + n]
-        hashes *= np.uint64(factor)
-    hashes ^= hashes >> np.uint64(29)
+    hashes = _mixed(_mixed(_mixed(words[:n], words[8 : n + 8]), words[16 : n + 16]), np.uint64(0))
     places = np.uint64(2 * STRETCH - 1)
     least = (hashes & ~places) | np.arange(n, dtype=np.uint64)
     width, wanted = 1, length - ANCHOR + 1
@@ -50,41 +50,39 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
         width += step
     at = (least & places).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-    return hashes[at[first]], first, np.diff(np.append(first, len(at)))
+    count = np.diff(np.append(first, len(at)))
+    whole = count.astype(np.uint64)
+    for start in (first, first + count - 1):  # the first and the last string overlap, so they cover the run
+        for k in (*range(0, length - 8, 8), length - 8):
+            whole = _mixed(whole, words[start + k])
+    return [hashes[at[first]].view(np.int64), whole.view(np.int64), first, count]
 
 
 def _anchored(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found: list[list[np.ndarray]] = [[], [], [], []]
-        for text_key, text in zip(batch["text_key"].to_pylist(), batch["data"].to_pylist(), strict=True):
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist(), strict=True):
             data = np.frombuffer(text, np.uint8)
             for origin in range(0, len(data) - length + 1, STRETCH):
-                hashes, first, count = anchors(data[origin : origin + STRETCH + length - 1], length)
-                for column, values in zip(found, (hashes.view(np.int64), np.full(len(first), text_key), first + origin, count)):
-                    column.append(values)
-        if found[0]:
-            arrays = [pa.array(np.concatenate(column)) for column in found]
-            yield pa.RecordBatch.from_arrays(arrays, names=["anchor", "text_key", "first", "count"])
+                anchor, whole, first, count = anchors(data[origin : origin + STRETCH + length - 1], length)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor), pa.array(whole), pa.array([doc_id] * len(first), pa.int64()), pa.array(first + origin), pa.array(count)],
+                    names=["anchor", "whole", "doc_id", "first", "count"],
+                )
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text around each shared anchor, as long as all strings that have it."""
+    """The text around each anchor, as long as all strings that have it."""
     for batch in batches:
-        for doc_id, text_key, data, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_key", "data", "places"))):
-            yield pa.RecordBatch.from_pylist(
+        for doc_id, data, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "places")), strict=True):
+            first = [p["first"] for p in places]
+            yield pa.RecordBatch.from_arrays(
                 [
-                    {
-                        "anchor": p["anchor"],
-                        "doc_id": doc_id,
-                        "text_key": text_key,
-                        "first": p["first"],
-                        "piece": data[p["first"] : p["first"] + p["count"] + length - 1],
-                    }
-                    for p in places
+                    pa.array([p["anchor"] for p in places], pa.int64()),
+                    pa.array([doc_id] * len(places), pa.int64()),
+                    pa.array(first, pa.int64()),
+                    pa.array([data[s : s + p["count"] + length - 1] for s, p in zip(first, places, strict=True)], pa.binary()),
                 ],
-                schema=pa.schema(
-                    {"anchor": pa.int64(), "doc_id": pa.int64(), "text_key": pa.int64(), "first": pa.int64(), "piece": pa.binary()}
-                ),
+                names=["anchor", "doc_id", "first", "piece"],
             )
 
 
@@ -94,12 +92,19 @@ def string_ranks(data: np.ndarray, length: int) -> np.ndarray:
     Suffixes are ranked by eight bytes first; each round doubles the bytes that
     a rank stands for by pairing it with the rank where those bytes end.
     """
-    _, ranks = np.unique(eight_bytes(data), return_inverse=True)
-    known = 8
+    _, ranks, counts = np.unique(eight_bytes(data), return_inverse=True, return_counts=True)
+    tied = np.flatnonzero(counts[ranks] > 1)  # a rank that stands alone is final
+    known, used = 8, len(counts)
     while known < length:
         step = min(known, length - known)
-        _, ranks = np.unique(ranks[:-step].astype(np.uint64) << np.uint64(32) | ranks[step:].astype(np.uint64), return_inverse=True)
         known += step
+        tied = tied[tied + known <= len(data)]
+        pairs = ranks[tied].astype(np.uint64) << np.uint64(32) | ranks[tied + step].astype(np.uint64)
+        _, refined, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        ranks = ranks.copy()
+        ranks[tied] = used + refined
+        used += len(counts)
+        tied = tied[counts[refined] > 1]
     return ranks
 
 
@@ -131,27 +136,27 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     def finish() -> pa.RecordBatch:
         nonlocal earlier, rows, held
         compared = [*earlier, *rows]
-        flags = repeats_in_order([row[4] for row in compared], length)
+        flags = repeats_in_order([row[3] for row in compared], length)
         out = []
-        for (_, doc_id, text_key, first, _), repeated in zip(rows, flags[len(earlier) :], strict=True):
+        for (_, doc_id, first, _), repeated in zip(rows, flags[len(earlier) :], strict=True):
             edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8)))
-            out += [(doc_id, text_key, first + s, first + e + length - 1) for s, e in edges.reshape(-1, 2).tolist()]
+            out += [(doc_id, first + s, first + e + length - 1) for s, e in edges.reshape(-1, 2).tolist()]
         last = rows[-1][0]
         earlier = [row for row, repeated in zip(compared, flags, strict=True) if row[0] == last and not repeated.all()]
         rows, held = [], 0
-        columns = list(zip(*out, strict=True)) or [()] * 4
+        columns = list(zip(*out, strict=True)) or [()] * 3
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "text_key", "start", "end"]
+            [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "end"]
         )
 
     for batch in batches:
-        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc_id", "text_key", "first", "piece")), strict=True):
+        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc_id", "first", "piece")), strict=True):
             if held >= SHARD_BYTES:
                 yield finish()
             if earlier and earlier[0][0] != row[0]:
                 earlier = []
             rows.append(row)
-            held += len(row[4])
+            held += len(row[3])
     if rows:
         yield finish()
 
@@ -183,41 +188,60 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     starts earlier: in a document with a smaller id, or before in the same one.
     Strings are taken from the texts as given, in UTF-8, and don't cross
     documents. A null text is empty. Rows with equal id and text are one
-    document that is returned for each row; other columns are ignored.
+    document that is returned for each row. Of different texts under one id only
+    one is compared with the rest. Other columns are ignored.
     """
     if length < ANCHOR:
         raise ValueError(f"strings shorter than {ANCHOR} bytes have no anchor")
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(data).alias("text_key"), data.alias("data"))
 
+    same_id = lambda left, right: F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id"))
+    same = lambda left, right: same_id(left, right) & F.col(f"{left}.text_key").eqNullSafe(F.col(f"{right}.text_key"))
+
     of_text = texts.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
     long_enough = texts.where(F.octet_length("data") >= length).select("doc_id", "text_key")
     copies = long_enough.join(of_text, "text_key").where("doc_id > first_id")
-    whole = copies.select("doc_id", "text_key", F.lit(0).cast("long").alias("start"), F.lit(2**62).alias("end"))
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(2**62).alias("end")))
+    originals = of_text.groupBy(F.col("first_id").alias("doc_id")).agg(F.min("text_key").alias("text_key"))
 
-    found = texts.select("text_key", "data").mapInArrow(
-        lambda batches: _anchored(batches, length), "anchor long, text_key long, first long, count long"
+    runs = (
+        texts.alias("t")
+        .join(originals.alias("o"), same("t", "o"))
+        .select("t.doc_id", "data")
+        .mapInArrow(lambda batches: _anchored(batches, length), "anchor long, whole long, doc_id long, first long, count long")
     )
     of_anchor = Window.partitionBy("anchor")
-    differs = lambda c: F.min(c).over(of_anchor) < F.max(c).over(of_anchor)
-    shared = found.withColumn("shared", differs("text_key") | differs("first")).where("shared")
-    places = shared.groupBy("text_key").agg(F.collect_set(F.struct("anchor", "first", "count")).alias("places"))
-    wanted = places.join(of_text, "text_key").select(F.col("first_id").alias("doc_id"), "text_key", "places")
-    same = lambda left, right: F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id")) & (
-        F.col(f"{left}.text_key").eqNullSafe(F.col(f"{right}.text_key"))
+    of_run = Window.partitionBy("anchor", "whole").orderBy("doc_id", "first")
+    runs = runs.withColumn("nth", F.row_number().over(of_run)).withColumn(
+        "varied", F.min("whole").over(of_anchor) < F.max("whole").over(of_anchor)
     )
+    # a run seen before is a repeat as a whole; first ones are compared with others around the same anchor
+    place = F.struct("anchor", "first", "count", (F.col("nth") > 1).alias("known"))
+    found = runs.where("nth > 1 or varied").groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+    found = found.alias("f").join(originals.alias("o"), same_id("f", "o")).select("o.doc_id", "o.text_key", "places")
     pieces = (
         texts.alias("t")
-        .join(wanted.alias("w"), same("t", "w"))
-        .select("t.doc_id", "t.text_key", "data", "places")
-        .mapInArrow(lambda batches: _cut(batches, length), "anchor long, doc_id long, text_key long, first long, piece binary")
+        .join(found.alias("f"), same("t", "f"))
+        .select("t.doc_id", "data", F.filter("places", lambda p: ~p["known"]).alias("places"))
+        .where(F.size("places") > 0)
+        .mapInArrow(lambda batches: _cut(batches, length), "anchor long, doc_id long, first long, piece binary")
     )
-    repeats = (
+    compared = (
         pieces.repartition("anchor")
-        .sortWithinPartitions("anchor", "doc_id", "text_key", "first")
-        .mapInArrow(lambda batches: _compare(batches, length), "doc_id long, text_key long, start long, end long")
+        .sortWithinPartitions("anchor", "doc_id", "first")
+        .mapInArrow(lambda batches: _compare(batches, length), "doc_id long, start long, end long")
+    )
+    partly = compared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("places"))
+    partly = partly.alias("p").join(originals.alias("o"), same_id("p", "o")).select("o.doc_id", "o.text_key", "places")
+    span = lambda p: F.struct(p["first"].alias("start"), (p["first"] + p["count"] + (length - 1)).alias("end"))
+    wholly = found.select("doc_id", "text_key", F.transform(F.filter("places", lambda p: p["known"]), span).alias("places"))
+    spans = (
+        wholly.union(partly)
+        .union(copies.select("doc_id", "text_key", everything))
+        .groupBy("doc_id", "text_key")
+        .agg(F.flatten(F.collect_list("places")).alias("places"))
     )
-    spans = repeats.union(whole).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("places"))
     return (
         texts.alias("t")
         .join(spans.alias("s"), same("t", "s"), "left")
