@@ -21,7 +21,7 @@ from circdesk.llm.tokens import default_tokenizer, word_encoder
 
 WINDOW = 2048
 #: A task packs and hands on its documents once it holds this many ids.
-BLOCK_IDS = 8_000_000
+BLOCK_IDS = 4_000_000
 END_OF_DOCUMENT = 1
 
 

@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words are forgotten once their letters exceed this, which bounds the memory of a worker.
-CACHED_CHARS = 12_000_000
+CACHED_CHARS = 9_000_000
 #: Texts are taken apart in pieces of about this many characters.
 PIECE_CHARS = 1_000_000
 #: Letters whose lower case depends on their neighbours or on how marks are combined.
