@@ -83,44 +83,16 @@ def classify_lines(numbered: DataFrame) -> DataFrame:
 def first_delivery_wins(valid: DataFrame, order: tuple[str, ...] = ("delivered_at", "file_name")) -> DataFrame:
     """Keep, for each (date_inserted, id), the valid row of the earliest delivery.
 
+    Deliveries of equal name and time, such as one file in two folders, are told
+    apart by what they hold.
+
     Only keys claimed by more than one delivery need the ordering; every
     group is small (one row per delivery of the same batch date).
     """
-    w = Window.partitionBy(*KEY).orderBy(*order)
+    w = Window.partitionBy(*KEY).orderBy(*order, *LINE_FIELDS)
     return valid.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def deliveries_per_batch_date(lines: DataFrame) -> DataFrame:
-    """(date_inserted, deliveries): how many deliveries carry each batch date.
-
-    Only the delivery columns are read, so this is a small aggregate over the
-    lines' file names and arrival times.
-    """
-    return (
-        activity_deliveries(lines)
-        .select(*DELIVERY)
-        .distinct()
-        .groupBy(batch_date().alias("date_inserted"))
-        .agg(F.count(F.lit(1)).alias("deliveries"))
-        .filter(F.col("date_inserted").isNotNull())
-    )
-
-
-def first_delivery_wins_where_shared(valid: DataFrame, per_date: DataFrame) -> DataFrame:
-    """first_delivery_wins, with the ordering applied only where it can matter.
-
-    A key can be claimed twice only when two deliveries share a batch date.
-    Rows of dates with a single delivery pass straight through (matched with
-    the per-date table, which is broadcast when small); only the rest are
-    shuffled for the ordering. ``valid`` is read twice, so it should be a
-    stored (staged) table rather than a long computation.
-    """
-    dates = small_side(per_date)
-    single = valid.join(dates.filter(F.col("deliveries") == 1).select("date_inserted"), "date_inserted", "left_semi")
-    shared = valid.join(dates.filter(F.col("deliveries") > 1).select("date_inserted"), "date_inserted", "left_semi")
-    return single.unionByName(first_delivery_wins(shared))
-
-
 def insert_or_ignore(candidates: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Rows to append: candidates whose (date_inserted, id) is not stored yet.
 

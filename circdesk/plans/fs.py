@@ -28,9 +28,23 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files under ``path`` (0 if it does not exist)."""
+def make_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return 0
-    return int(fs.getContentSummary(hpath).getLength())
+    fs.mkdirs(hpath)
+
+
+def _notes(spark: SparkSession, folder: str) -> list[str]:
+    fs, hpath = _fs_and_path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def latest_note(spark: SparkSession, folder: str) -> str | None:
+    """The text noted last in ``folder``, if any."""
+    names = _notes(spark, folder)
+    return names[-1].partition("=")[2] if names else None
+
+
+def add_note(spark: SparkSession, folder: str, text: str) -> None:
+    """Note a short text in ``folder``. It is the name of an empty file, so it is there whole or not at all."""
+    fs, hpath = _fs_and_path(spark, f"{folder}/{len(_notes(spark, folder)):08d}={text}")
+    fs.create(hpath, False).close()

@@ -38,8 +38,7 @@ from circdesk.operators.ingest import (
     activity_deliveries,
     audit_deliveries,
     classify_lines,
-    deliveries_per_batch_date,
-    first_delivery_wins_where_shared,
+    first_delivery_wins,
     insert_or_ignore,
     rejected_lines,
 )
@@ -49,17 +48,6 @@ from circdesk.plans import fs
 from circdesk.schema import AUDIT_SCHEMA, HOLDS_COLUMNS, HOLDS_SCHEMA, KEY, LINE_FIELDS, QUARANTINE_SCHEMA
 from circdesk.sources.sinks import read_row_dump, write_row_dump
 
-# Batch dates are calendar days, so the set a load touches stays small; above
-# this many the key check switches from a pruned IN list to a semi-join.
-MAX_LISTED_BATCHES = 20_000
-
-# Staged inserts touching at most this many batch dates and up to this size
-# are appended by one task (one file per date, no sampling job); others are
-# range-partitioned by (date, id), so many dates or a big batch are written by
-# several tasks.
-SINGLE_WRITER_BATCHES = 4
-SINGLE_WRITER_BYTES = 128 * 1024 * 1024
-
 DELIVERY = ["file_name", "delivered_at"]
 
 log = logging.getLogger(__name__)
@@ -81,8 +69,8 @@ def _timed(step: str, run_id: str):
 
 
 def normalize_milestone(text: str | int) -> int:
-    """A purge milestone: drop every non-digit, exactly eight digits must remain."""
-    digits = re.sub(r"[^0-9]", "", str(text))
+    """A purge milestone: drop every non-digit, exactly eight digits must remain. A number is a day key."""
+    digits = f"{text:08d}" if isinstance(text, int) else re.sub(r"[^0-9]", "", text)
     if len(digits) != 8:
         raise ValueError(f"milestone {text!r} is not an eight-digit day key")
     return int(digits)
@@ -112,32 +100,52 @@ class HoldsWarehouse:
         self.root = root.rstrip("/")
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:16]
         self.database = f"circdesk_{digest}"
-        self.table_name = f"{self.database}.holds"
-        self.table_path = f"{self.root}/catalog/holds"
+        self._use(f"{self.root}/catalog/holds")
 
     # ----------------------------------------------------------------- table
+    def _use(self, path: str) -> None:
+        """Work on the table whose files lie at ``path``; each location has a table name of its own."""
+        self.table_path = path
+        self.table_name = f"{self.database}.{path.rsplit('/', 1)[1].replace('-', '_')}"
+
+    def _attach(self) -> None:
+        """Make the files at the current location known to this session as an external table."""
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in HOLDS_SCHEMA.fields)
+        self.spark.sql(
+            f"CREATE TABLE {self.table_name} ({columns}) USING parquet "
+            f"PARTITIONED BY (date_inserted) LOCATION '{self.table_path}'"
+        )
+        self.spark.sql(f"ALTER TABLE {self.table_name} RECOVER PARTITIONS")
+
     def create(self, replace: bool = False) -> None:
         """Create the empty table, or reattach the one stored at the root.
 
         A new table is managed by Spark (its database lives at the root), so
         dropping a batch partition removes its files. Data left by an earlier
-        session is reattached as an external table over the same folder.
+        session is reattached as an external table over the same folder. The
+        root records where the table lies once it has moved. With ``replace``
+        the table starts anew in an empty folder; the old files are kept.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/catalog'")
-        if replace and self.spark.catalog.tableExists(self.table_name):
-            self.spark.sql(f"DROP TABLE {self.table_name}")
-        if self.spark.catalog.tableExists(self.table_name):
+        moved = fs.latest_note(self.spark, f"{self.root}/location")
+        if moved:
+            self._use(f"{self.root}/{moved}")
+        if replace and (fs.exists(self.spark, self.table_path) or self.spark.catalog.tableExists(self.table_name)):
+            self._use(f"{self.root}/holds-{uuid.uuid4().hex[:12]}")
+            fs.make_folder(self.spark, self.table_path)
+            self._attach()
+            self._record_location()
+        elif self.spark.catalog.tableExists(self.table_name):
             return
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in HOLDS_SCHEMA.fields)
-        if fs.exists(self.spark, self.table_path):
-            self.spark.sql(
-                f"CREATE TABLE {self.table_name} ({columns}) USING parquet "
-                f"PARTITIONED BY (date_inserted) LOCATION '{self.table_path}'"
-            )
-            self.spark.sql(f"ALTER TABLE {self.table_name} RECOVER PARTITIONS")
+        elif fs.exists(self.spark, self.table_path):
+            self._attach()
         else:
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in HOLDS_SCHEMA.fields)
             self.spark.sql(f"CREATE TABLE {self.table_name} ({columns}) USING parquet PARTITIONED BY (date_inserted)")
 
+    def _record_location(self) -> None:
+        fs.add_note(self.spark, f"{self.root}/location", self.table_path.rsplit("/", 1)[1])
+
     def _is_managed(self) -> bool:
         kind = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name}").filter("col_name = 'Type'").first()
         return kind is not None and kind[1].strip().upper() == "MANAGED"
@@ -148,13 +156,8 @@ class HoldsWarehouse:
 
     def _stored_keys(self, batch_dates: DataFrame) -> DataFrame:
         """Keys already stored for the given batch dates, reading only those partitions."""
-        dates = batch_dates.distinct()
-        listed = dates.limit(MAX_LISTED_BATCHES + 1).collect()
-        table = self.spark.table(self.table_name)
-        if len(listed) <= MAX_LISTED_BATCHES:
-            wanted = [r[0] for r in listed]
-            return table.filter(F.col("date_inserted").isin(wanted)).select(*KEY)
-        return table.join(dates, "date_inserted", "left_semi").select(*KEY)
+        wanted = [r[0] for r in batch_dates.distinct().collect()]  # calendar days
+        return self.spark.table(self.table_name).filter(F.col("date_inserted").isin(wanted)).select(*KEY)
 
     # ------------------------------------------------------------------ load
     def load(self, numbered: DataFrame, run_id: str | None = None) -> LoadResult:
@@ -183,19 +186,15 @@ class HoldsWarehouse:
             spark.read.schema(to_classify.schema).parquet(classified_path) if fs.exists(spark, classified_path) else None
         )
 
-        with _table_lock(self.table_name):
-            touched_batches = None
+        with _table_lock(self.root):
             if not fs.is_complete(spark, inserted_path):
                 valid = classified.filter(F.col("reject_reason").isNull())
-                per_date = deliveries_per_batch_date(valid).cache()
-                touched_batches = per_date.count()
-                candidates = first_delivery_wins_where_shared(valid, per_date)
+                candidates = first_delivery_wins(valid)
                 with _timed("stored keys", run_id):
-                    stored = self._stored_keys(per_date.select("date_inserted"))
+                    stored = self._stored_keys(valid.select("date_inserted"))
                 with _timed("stage inserted", run_id):
                     new_rows = insert_or_ignore(candidates, stored).select(*HOLDS_COLUMNS, *DELIVERY)
                     new_rows.write.mode("overwrite").parquet(inserted_path)
-                per_date.unpersist()
                 to_append = spark.read.schema(new_rows.schema).parquet(inserted_path)
             else:
                 # A retry after the staging committed: append what is still missing.
@@ -203,11 +202,7 @@ class HoldsWarehouse:
                 to_append = insert_or_ignore(staged, self._stored_keys(staged.select("date_inserted")))
             with _timed("append", run_id):
                 rows = to_append.select(*LINE_FIELDS, "id", "date_inserted")
-                few_batches = touched_batches is not None and touched_batches <= SINGLE_WRITER_BATCHES
-                if few_batches and fs.size_bytes(spark, inserted_path) <= SINGLE_WRITER_BYTES:
-                    laid_out = rows.coalesce(1)
-                else:
-                    laid_out = rows.repartitionByRange("date_inserted", "id")
+                laid_out = rows.repartitionByRange("date_inserted", "id")
                 laid_out.sortWithinPartitions("date_inserted", "id").write.insertInto(self.table_name)
 
         inserted = spark.read.schema(to_append.schema).parquet(inserted_path)
@@ -215,7 +210,7 @@ class HoldsWarehouse:
         quarantine_path = f"{self.root}/quarantine/run_id={run_id}"
         if classified is not None:
             with _timed("audit and quarantine", run_id):
-                audit_deliveries(classified, inserted).coalesce(1).write.mode("overwrite").parquet(audit_path)
+                audit_deliveries(classified, inserted).write.mode("overwrite").parquet(audit_path)
                 rejected_lines(classified).write.mode("overwrite").parquet(quarantine_path)
                 fs.remove_own(spark, classified_path)
         return LoadResult(
@@ -285,8 +280,13 @@ class HoldsWarehouse:
         return f"{self.root}/archive_versions"
 
     def archived_lines(self) -> DataFrame:
-        """The archive as numbered lines: each version dated by its archive time."""
-        return self.spark.read.parquet(self.archive_path).select(
+        """The archive as numbered lines: each version dated by its archive time.
+
+        Lines of a run that stopped before it listed its versions don't count.
+        """
+        listed = self.spark.read.parquet(self.archive_index_path).select("run_id", "file_name", "digest")
+        lines = self.spark.read.parquet(self.archive_path)
+        return lines.join(listed, ["run_id", "file_name", "digest"], "left_semi").select(
             "file_name", F.col("archived_at").alias("delivered_at"), "id", "line"
         )
 
@@ -308,7 +308,7 @@ class HoldsWarehouse:
         after the backup reads back with the selected row count.
         """
         m = normalize_milestone(milestone)
-        with _table_lock(self.table_name):
+        with _table_lock(self.root):
             selected = retention.select_expired(self.holds(), m)
             n_selected = selected.count()
             if n_selected == 0:
@@ -323,6 +323,17 @@ class HoldsWarehouse:
             self._drop_batches(batches)
         return PurgeResult(m, n_selected, batches, backup_path)
 
+    def undo_purge(self, backup_path: str) -> int:
+        """Put the rows of a purge's backup back, except where their keys are stored again; returns how many."""
+        with _table_lock(self.root):
+            backup = read_row_dump(self.spark, backup_path)
+            missing = insert_or_ignore(backup, self._stored_keys(backup.select("date_inserted"))).select(
+                *LINE_FIELDS, "id", "date_inserted"
+            )
+            restored = missing.count()
+            missing.repartitionByRange("date_inserted", "id").write.insertInto(self.table_name)
+        return restored
+
     def _drop_batches(self, batches: list[int]) -> None:
         """Remove batch partitions: one DROP PARTITION for a managed table.
 
@@ -350,11 +361,11 @@ class HoldsWarehouse:
     def cluster(self, by: tuple[str, ...] = ("date_inactive", "pickup_library")) -> str:
         """Rewrite the table sorted by ``by`` inside each batch; returns the new location.
 
-        The sorted copy is written to a fresh folder first and the table is
-        pointed at it only once the write has committed, so a failure part way
-        leaves the old table in place and readable. The old files are kept.
+        The sorted copy is written to a fresh folder and becomes a table of its
+        own; only then does the root record it as the current one. A failure part
+        way leaves the old table as it was, and its files are kept.
         """
-        with _table_lock(self.table_name):
+        with _table_lock(self.root):
             current = self.spark.table(self.table_name).select(*LINE_FIELDS, "id", "date_inserted")
             new_path = f"{self.root}/holds-{uuid.uuid4().hex[:12]}"
             (
@@ -364,11 +375,7 @@ class HoldsWarehouse:
                 .mode("errorifexists")
                 .parquet(new_path)
             )
-            self.spark.sql(f"ALTER TABLE {self.table_name} SET LOCATION '{new_path}'")
-            for p in self.spark.sql(f"SHOW PARTITIONS {self.table_name}").collect():
-                value = p[0].split("=", 1)[1]
-                self.spark.sql(f"ALTER TABLE {self.table_name} DROP IF EXISTS PARTITION (date_inserted = {value})")
-            self.spark.sql(f"ALTER TABLE {self.table_name} RECOVER PARTITIONS")
-            self.spark.catalog.refreshTable(self.table_name)
-            self.table_path = new_path
+            self._use(new_path)
+            self._attach()
+            self._record_location()
         return new_path

@@ -7,7 +7,7 @@ and the raw line. ``number_lines`` turns that into line ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circdesk.operators.joins import MAX_BROADCAST_ROWS
@@ -38,12 +38,17 @@ def numbered_table_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
     return number_lines(locate_table_lines(lines, chunk_bytes)).select("file_name", "delivered_at", "id", "line")
 
 
+def _decoded(name: Column) -> Column:
+    """A name from Spark's file metadata as it is on disk: percent codes undone, a plus sign kept."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def text_file_columns(text: DataFrame) -> DataFrame:
     """Line text plus the file metadata the delivery rules need, from a text source."""
     return text.select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("_base"),
+        _decoded(F.col("_metadata.file_path")).alias("_path"),
+        _decoded(F.col("_metadata.file_name")).alias("_base"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
         F.col("_metadata.file_block_start").alias("_start"),
     )

@@ -1,26 +1,27 @@
 """Text sinks: pipe-delimited row dumps, activity files, and CSV reports.
 
 Row dumps keep empty text and null apart: an empty value is written as a
-quoted empty field and a null as ``\\N``, and no spaces are trimmed, so the
-dump reads back to the same rows. (Text that is literally ``\\N`` reads back
-as null, the usual cost of a null marker.)
+quoted empty field and a null as a marker longer than any stored text, no
+spaces are trimmed and only a newline ends a row, so the dump reads back to the
+same rows.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from circdesk.functions.daykeys import format_day_key
 from circdesk.schema import FIELD_SEP, HOLDS_COLUMNS, HOLDS_SCHEMA, LINE_FIELDS
 
-NULL_MARKER = "\\N"
+NULL_MARKER = "<null: no stored text is this long>"
 
 ROW_DUMP_OPTIONS = {
     "sep": FIELD_SEP,
+    "lineSep": "\n",
     "header": "false",
     "nullValue": NULL_MARKER,
     "quote": '"',
@@ -73,23 +74,21 @@ def write_activity_files(rows: DataFrame, landing: str, name_col: str = "file_na
     )
 
 
-def report_with_range_header(report: DataFrame, headers: Sequence[str], start: int, end: int) -> DataFrame:
-    """Rename report columns to display headers and add the two range dates as empty columns."""
-    renamed = report.toDF(*headers)
-    spark = report.sparkSession
-    start_text, end_text = spark.range(1).select(format_day_key(F.lit(start)), format_day_key(F.lit(end))).first()
-    return renamed.withColumn(start_text or str(start), F.lit(None).cast("string")).withColumn(
-        end_text or str(end), F.lit(None).cast("string")
-    )
-
-
 def write_report_csv(report: DataFrame, path: str, headers: Sequence[str], start: int, end: int) -> None:
-    """One CSV file with display headers followed by the range dates, sorted by its first column."""
-    out = report_with_range_header(report, headers, start, end)
-    (
-        out.repartition(1)
-        .sortWithinPartitions(*out.columns[: len(headers) - 1])
-        .write.option("header", "true")
-        .mode("errorifexists")
-        .csv(path)
+    """One CSV file with display headers followed by both range dates, sorted by its first column.
+
+    The dates stand above two empty columns, also when they are equal.
+    """
+    dashed = lambda key: re.sub(r"^(\d{4})(\d{2})(\d{2})$", r"\1-\2-\3", str(key))
+    header = F.to_csv(F.struct(*[F.lit(h).alias(f"_{n}") for n, h in enumerate([*headers, dashed(start), dashed(end)])]))
+    order = [F.col(c) for c in report.columns[: len(headers) - 1]]
+    body = report.select(
+        F.lit(1).alias("_part"),
+        F.struct(*order).alias("_order"),
+        F.concat(F.to_csv(F.struct(*[F.col(c) for c in report.columns])), F.lit(",,")).alias("value"),
+    )
+    first = report.sparkSession.range(1).select(
+        F.lit(0).alias("_part"), F.lit(None).cast(body.schema["_order"].dataType).alias("_order"), header.alias("value")
     )
+    lines = first.union(body).repartition(1).sortWithinPartitions("_part", "_order")
+    lines.select("value").write.mode("errorifexists").text(path)

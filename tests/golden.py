@@ -14,10 +14,10 @@ SECOND_NAME = "Holds_activity_for_20240302.lst"
 # Made-up activity file: ordinary rows, a repeated row, short and long lines,
 # an empty number, an empty item type and an over-long branch code.
 FIRST_FILE = [
-    "NORTH1|FILLED|20240228|20240110|T|N|1|20240226|20240226|BOOK|",
-    "SOUTH2|FILLED|20240229|20240115|T|N|0|0|0|CD|",
-    "CENTRALHUB|FILLED|20240201|20231104|C|Y|0|0|20240201|DVD|",
-    "NORTH1|FILLED|20240228|20240110|T|N|1|20240226|20240226|BOOK|",
+    "NORTH1|FILLED|20240226|20240108|T|Y|2|20240220|20240219|BOOK|",
+    "SOUTH2|FILLED|20240222|20231212|C|N|1|20240218|20240217|CD|",
+    "CENTRALHUB|FILLED|20240209|20231117|T|N|3|20240205|20240204|DVD|",
+    "NORTH1|FILLED|20240226|20240108|T|Y|2|20240220|20240219|BOOK|",
     "NORTH1|EXPIRED|20231120|20230901|T|N|2|",
     "CENTRALWEST|FILLED|20240131|20231201|T|N|1|20240130|20240130|DVD",
     "SOUTH2|CANCELLED|20231101|20231001|T|N||0|0|BOOK|",

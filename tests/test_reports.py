@@ -57,6 +57,13 @@ def test_duplicate_catalog_ids_multiply(spark):
     assert got[("SOUTH2", "DVD")] == 2 and got[("SOUTH2", "dvd ")] == 2
 
 
+def test_one_day_report_shows_both_dates(spark, scratch):
+    report = spark.createDataFrame([("B", "BOOK", 2), ("A", "DVD", 1)], "branch string, item_type string, n int")
+    write_report_csv(report, scratch + "/day", ["Branch", "Item type", "Count"], 20240201, 20240201)
+    lines = [r.value for r in spark.read.text(scratch + "/day").collect()]
+    assert lines == ["Branch,Item type,Count,2024-02-01,2024-02-01", "A,DVD,1,,", "B,BOOK,2,,"]
+
+
 def test_report_csv_header(spark, scratch):
     report = reports.checkouts_by_branch(golden.checkouts(spark), golden.items(spark), 20240201, 20240229)
     out = scratch + "/report.csv"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from circdesk.plans.warehouse import HoldsWarehouse
 from circdesk.sources.activity import numbered_table_lines
-from circdesk.sources.sinks import export_rows
+from circdesk.sources.sinks import export_rows, read_row_dump
 from tests import golden
 
 
@@ -70,7 +70,7 @@ def test_purge_backup_and_repeat(spark, scratch):
     first = wh.purge("2024-03-01")
     assert first.removed == 6 and first.batches == [20240301]
     assert wh.holds().count() == 3
-    backup = spark.read.schema(wh.holds().schema).options(sep="|", nullValue="\\N").csv(first.backup_path)
+    backup = read_row_dump(spark, first.backup_path)
     assert backup.count() == 6
     second = wh.purge("2024-03-01")
     assert second.removed == 0 and second.backup_path is None
@@ -86,7 +86,10 @@ def test_purge_backup_and_repeat(spark, scratch):
 def test_export_round_trip_keeps_empty_null_and_spaces(spark, scratch):
     wh, _ = _loaded(spark, scratch)
     odd = spark.createDataFrame(
-        [(" sp ", "FILLED", 1, 2, "T", None, 0, 0, 0, "", 20240401, 1), ("Q\"1", "", 1, 2, "T", "N", 0, 0, 0, None, 20240401, 2)],
+        [
+            ("\\N", "A\rB", 1, 2, "T", "N", 0, 0, 0, "BOOK", 20240401, 3),
+            (" sp ", "FILLED", 1, 2, "T", None, 0, 0, 0, "", 20240401, 1), ("Q\"1", "", 1, 2, "T", "N", 0, 0, 0, None, 20240401, 2),
+        ],
         wh.holds().schema,
     )
     rows = wh.holds().unionByName(odd)
@@ -140,3 +143,57 @@ def test_audit_lines_add_up(spark, scratch):
     for result in (first, again):
         for r in result.audit.collect():
             assert r.lines == r.inserted + r.ignored + r.rejected
+
+
+def test_same_file_in_two_folders_stores_each_key_once(spark, scratch):
+    wh = HoldsWarehouse(spark, scratch + "/wh")
+    wh.create()
+    once = numbered_table_lines(golden.golden_lines(spark))
+    result = wh.load(once.union(once))
+    assert wh.holds().count() == 9 == wh.holds().select("date_inserted", "id").distinct().count()
+    assert all(r.lines == r.inserted + r.ignored + r.rejected for r in result.audit.collect())
+
+
+def test_moved_table_is_found_again_and_replaced(spark, scratch):
+    wh, _ = _loaded(spark, scratch)
+    before = sorted(wh.holds().collect())
+    wh.cluster()
+    later = HoldsWarehouse(spark, wh.root)
+    later.create()
+    assert later.table_path == wh.table_path and sorted(later.holds().collect()) == before
+    later.create(replace=True)
+    fresh = HoldsWarehouse(spark, wh.root)
+    fresh.create()
+    assert fresh.holds().count() == 0
+    fresh.load(numbered_table_lines(golden.golden_lines(spark)))
+    assert sorted(fresh.holds().collect()) == before
+
+
+def test_stopped_relayout_leaves_the_table(spark, scratch, monkeypatch):
+    wh, _ = _loaded(spark, scratch)
+    monkeypatch.setattr(HoldsWarehouse, "_record_location", lambda self: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        wh.cluster()
+    later = HoldsWarehouse(spark, wh.root)
+    later.create()
+    assert later.holds().count() == 9
+
+
+def test_interrupted_archive_is_stored_once(spark, scratch):
+    wh, _ = _loaded(spark, scratch)
+    numbered = numbered_table_lines(golden.golden_lines(spark))
+    wh.archive(numbered, run_id="stopped")
+    listed = spark.read.parquet(wh.archive_index_path).filter("run_id = 'none'").drop("run_id")
+    listed.write.mode("overwrite").parquet(f"{wh.archive_index_path}/run_id=stopped")  # as if it had listed nothing
+    wh.archive(numbered, run_id="again")
+    assert wh.archived_lines().count() == 12
+
+
+def test_purge_can_be_undone_and_takes_early_days(spark, scratch):
+    wh, _ = _loaded(spark, scratch)
+    before = sorted(wh.holds().collect())
+    assert wh.purge(10101).removed == 0
+    purged = wh.purge(20240301)
+    assert wh.undo_purge(purged.backup_path) == 6
+    assert sorted(wh.holds().collect()) == before
+    assert wh.undo_purge(purged.backup_path) == 0
