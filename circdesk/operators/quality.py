@@ -358,3 +358,21 @@ def top_items_by_checkouts(checkouts: DataFrame, items: DataFrame, k: int = 10,
     return ranked.join(types, "item_id", "left").select(
         "branch", "item_id", F.col("checkouts").cast("long"), "rank", "item_type"
     )
+
+
+def missing_batches(names: DataFrame) -> DataFrame:
+    """Runs of days without a delivered file between the first and the last batch date.
+
+    ``names`` has the ``file_name`` of deliveries. One row per run:
+    ``first_missing``, ``last_missing`` and ``days``.
+    """
+    day = day_key_date(batch_date())
+    days = names.where(is_activity_name()).select(day.alias("day")).where("day is not null").distinct()
+    # one row per calendar day at most, so a single ordered pass is small
+    gaps = days.withColumn("next", F.lead("day").over(Window.orderBy("day"))).where(F.datediff("next", "day") > 1)
+    key = lambda date: F.date_format(date, "yyyyMMdd").cast("int")
+    return gaps.select(
+        key(F.date_add("day", 1)).alias("first_missing"),
+        key(F.date_sub("next", 1)).alias("last_missing"),
+        (F.datediff("next", "day") - 1).alias("days"),
+    )

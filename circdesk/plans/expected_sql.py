@@ -574,3 +574,14 @@ WITH n AS (SELECT count(*) AS total FROM checkout_log WHERE item_id IS NOT NULL)
 SELECT item_id, count(*) AS checkouts, count(*) / any_value(n.total) AS share
 FROM checkout_log, n WHERE item_id IS NOT NULL
 GROUP BY item_id HAVING count(*) >= 0.005 * any_value(n.total)"""
+
+UNDO_PURGE_SQL = _H + " SELECT * FROM holds WHERE date_inserted > 20210630"
+
+MISSING_BATCHES_SQL = """
+WITH days AS (
+  SELECT DISTINCT CAST(try_strptime(substr(file_name, 20, 8), '%Y%m%d') AS DATE) AS day FROM activity_lines
+  WHERE file_name LIKE 'Holds\\_activity\\_for\\_%.lst' ESCAPE '\\' AND regexp_full_match(substr(file_name, 20, 8), '[0-9]{8}')),
+gaps AS (SELECT day, lead(day) OVER (ORDER BY day) AS next FROM days WHERE day IS NOT NULL)
+SELECT CAST(strftime(day + 1, '%Y%m%d') AS INTEGER) AS first_missing,
+       CAST(strftime(next - 1, '%Y%m%d') AS INTEGER) AS last_missing, CAST(next - day - 1 AS INTEGER) AS days
+FROM gaps WHERE next - day > 1"""

@@ -28,7 +28,7 @@ from circdesk.sources.tables import read_table
 
 # Default parameters of the jobs.
 REPORT_START, REPORT_END = 20220101, 20221231
-DEFAULT_MILESTONE = "20220630"
+DEFAULT_MILESTONE, EARLIER_MILESTONE = "20220630", "20210630"
 EXTRACT_AS_OF, EXTRACT_DAYS = 20230101, 90
 NEW_DELIVERY_CUTOFF = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 LATE_GRACE_DAYS = 2
@@ -437,6 +437,21 @@ def purge_then_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.load(delivered_lines(spark, data_dir)).inserted
 
 
+def undo_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge twice, put the second purge's backup back, and return the table: only the first purge holds."""
+    wh = _loaded_warehouse(spark, data_dir, "undo_purge")
+    wh.purge(EARLIER_MILESTONE)
+    backup = wh.purge(DEFAULT_MILESTONE).backup_path
+    if backup:
+        wh.undo_purge(backup)
+    return wh.holds()
+
+
+def missing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days for which no activity file was delivered."""
+    return quality.missing_batches(read_table(spark, data_dir, "activity_lines").select("file_name"))
+
+
 def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the loaded table as pipe-delimited text and return it read back."""
     wh = _loaded_warehouse(spark, data_dir, "export_rows")

@@ -38,6 +38,8 @@ READ_ONLY = [
     "invalid_day_keys",
     "unmapped_item_types",
     "purge_count",
+    "missing_batches",
+    "undo_purge",
     "skipped_landing_files",
     "late_deliveries",
     "redelivered_line_changes",
