@@ -15,7 +15,7 @@ SECOND_NAME = "Holds_activity_for_20240302.lst"
 # an empty number, an empty item type and an over-long branch code.
 FIRST_FILE = [
     "NORTH1|FILLED|20240226|20240108|T|Y|2|20240220|20240219|BOOK|",
-    "SOUTH2|FILLED|20240222|20231212|C|N|1|20240218|20240217|CD|",
+    "SOUTH2|FILLED|20240222|20231212|C|N|0|0|20240217|CD|",
     "CENTRALHUB|FILLED|20240209|20231117|T|N|3|20240205|20240204|DVD|",
     "NORTH1|FILLED|20240226|20240108|T|Y|2|20240220|20240219|BOOK|",
     "NORTH1|EXPIRED|20231120|20230901|T|N|2|",
