@@ -9,11 +9,13 @@ win. Identical lines are separate holds: nothing is deduplicated on content.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circdesk.functions.fields import clip_text, is_int_text, split_line
-from circdesk.operators.joins import small_side
+from circdesk.operators.numbering import number_lines
 from circdesk.schema import (
     ACTIVITY_PREFIX,
     ACTIVITY_SUFFIX,
@@ -50,16 +52,16 @@ def activity_deliveries(numbered: DataFrame) -> DataFrame:
     return numbered.filter(is_activity_name())
 
 
-def classify_lines(numbered: DataFrame) -> DataFrame:
-    """Parse and check each numbered line.
+def classify_lines(lines: DataFrame, position: Sequence[str] = ("id",)) -> DataFrame:
+    """Parse and check each line; ``position`` names the columns that place it in its delivery.
 
     Adds ``date_inserted``, the ten typed and clipped fields, and
     ``reject_reason``: 'arity' for a line that does not split into exactly ten
     fields, else 'number' for a bad numeric field, else 'required' when the
     file name gives no batch date; null for a good line.
     """
-    split = numbered.select(
-        *DELIVERY, "id", "line", split_line(F.col("line")).alias("_fields"), batch_date().alias("date_inserted")
+    split = lines.select(
+        *DELIVERY, *position, "line", split_line(F.col("line")).alias("_fields"), batch_date().alias("date_inserted")
     )
     fields = F.col("_fields")
     raw = {name: F.get(fields, i) for i, name in enumerate(LINE_FIELDS)}
@@ -77,7 +79,7 @@ def classify_lines(numbered: DataFrame) -> DataFrame:
         .when(~numbers_ok, F.lit(REJECT_NUMBER))
         .when(F.col("date_inserted").isNull(), F.lit(REJECT_REQUIRED))
     )
-    return split.select(*DELIVERY, "id", "line", *typed, "date_inserted", reason.alias("reject_reason"))
+    return split.select(*DELIVERY, *position, "line", *typed, "date_inserted", reason.alias("reject_reason"))
 
 
 def first_delivery_wins(valid: DataFrame, order: tuple[str, ...] = ("delivered_at", "file_name")) -> DataFrame:
@@ -109,6 +111,16 @@ def holds_from_numbered(numbered: DataFrame) -> DataFrame:
     return first_delivery_wins(valid).select(*HOLDS_COLUMNS)
 
 
+def holds_from_located(located: DataFrame) -> DataFrame:
+    """As ``holds_from_numbered``, from lines that have a chunk and position but no id yet.
+
+    Lines are parsed before they are numbered, so that only typed fields are shuffled.
+    """
+    parsed = classify_lines(activity_deliveries(located), position=("chunk", "pos")).drop("line")
+    valid = number_lines(parsed).filter(F.col("reject_reason").isNull())
+    return first_delivery_wins(valid).select(*HOLDS_COLUMNS)
+
+
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """Lines that failed validation, with their position and reason."""
     return classified.filter(F.col("reject_reason").isNotNull()).select(

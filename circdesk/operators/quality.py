@@ -21,25 +21,25 @@ DELIVERY = ["file_name", "delivered_at"]
 
 
 # ------------------------------------------------------------ landing files
-def delivery_sizes(numbered: DataFrame) -> DataFrame:
+def delivery_sizes(lines: DataFrame) -> DataFrame:
     """(file_name, delivered_at, lines) per delivery."""
-    return numbered.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("lines"))
+    return lines.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def skipped_landing_files(numbered: DataFrame) -> DataFrame:
+def skipped_landing_files(lines: DataFrame) -> DataFrame:
     """Deliveries a load skips (reason 'name') or cannot date (reason 'date')."""
     reason = F.when(~is_activity_name(), F.lit("name")).when(batch_date().isNull(), F.lit("date"))
     return (
-        delivery_sizes(numbered)
+        delivery_sizes(lines)
         .withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
         .select(*DELIVERY, "reason", F.col("lines").cast("long"))
     )
 
 
-def late_deliveries(numbered: DataFrame, grace_days: int = 2) -> DataFrame:
+def late_deliveries(lines: DataFrame, grace_days: int = 2) -> DataFrame:
     """Deliveries more than ``grace_days`` after their batch date, and every redelivery."""
-    sizes = delivery_sizes(numbered.filter(is_activity_name())).withColumn("batch_date", batch_date())
+    sizes = delivery_sizes(lines.filter(is_activity_name())).withColumn("batch_date", batch_date())
     dated = sizes.filter(is_calendar_day(F.col("batch_date")))
     lag = F.floor((F.unix_seconds(F.col("delivered_at")) - utc_midnight_seconds(F.col("batch_date"))) / 86400)
     order = Window.partitionBy("file_name").orderBy("delivered_at")
@@ -83,11 +83,11 @@ def redelivered_line_changes(numbered: DataFrame) -> DataFrame:
     return changed.join(winners, KEY, "left").select(*DELIVERY, "id", "earlier_line", "line", outcome.alias("outcome"))
 
 
-def branch_prefix_collisions(numbered: DataFrame, checkouts: DataFrame) -> DataFrame:
+def branch_prefix_collisions(lines: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Six-character branch codes reached by two or more distinct raw codes."""
     fields = split_line(F.col("line"))
     hold_codes = (
-        numbered.filter(is_activity_name() & (F.size(fields) == len(LINE_FIELDS)))
+        lines.filter(is_activity_name() & (F.size(fields) == len(LINE_FIELDS)))
         .groupBy(F.get(fields, 0).alias("code"))
         .agg(F.count(F.lit(1)).alias("hold_lines"), F.lit(0).cast("long").alias("checkouts"))
     )

@@ -1,8 +1,8 @@
 """The same results stated in plain SQL, as an independent check of the jobs.
 
 Each constant is a DuckDB query over views named after the input tables
-(activity_lines, checkout_log, catalog_items, ils_holds, item_type_groups,
-job_requests). Tests run them and compare with the Spark jobs of the same
+(activity_lines, checkout_log, catalog_items, ils_holds, hold_history,
+item_type_groups, job_requests). Tests run them and compare with the Spark jobs of the same
 name. ``HOLDS_TABLE_CTE`` states what a full load of the delivered lines
 stores; the other statements build on it.
 """
@@ -585,3 +585,107 @@ gaps AS (SELECT day, lead(day) OVER (ORDER BY day) AS next FROM days WHERE day I
 SELECT CAST(strftime(day + 1, '%Y%m%d') AS INTEGER) AS first_missing,
        CAST(strftime(next - 1, '%Y%m%d') AS INTEGER) AS last_missing, CAST(next - day - 1 AS INTEGER) AS days
 FROM gaps WHERE next - day > 1"""
+
+LOAD_CORRECTIONS_SQL = _H + """,
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY date_inserted, id ORDER BY delivered_at DESC, file_name DESC) AS age
+  FROM candidates
+)
+SELECT * EXCLUDE (file_name, delivered_at, arrival, age) FROM latest WHERE age = 1"""
+
+
+def _real_day(key: str) -> str:
+    """A day key as a date, null unless it has eight digits and is in the calendar."""
+    return f"CASE WHEN {key} >= 10000000 THEN CAST(try_strptime(CAST({key} AS VARCHAR), '%Y%m%d') AS DATE) END"
+
+
+_PICKUPS = f"""
+filled AS (
+  SELECT *, {_real_day('date_available')} AS ready FROM hold_history WHERE inactive_reason = 'FILLED'
+),
+visits AS (SELECT *, {_real_day('checkout_ts // 1000000')} AS day FROM checkout_log),
+pickups AS (
+  SELECT h.hold_id, h.item_id, h.pickup_library, h.date_available, min(v.checkout_ts) AS checkout_ts,
+         CAST(min(v.day) - any_value(h.ready) AS INTEGER) AS pickup_days
+  FROM filled h LEFT JOIN visits v
+    ON v.item_id = h.item_id AND v.branch = h.pickup_library AND v.day BETWEEN h.ready AND h.ready + 7
+  GROUP BY ALL
+)"""
+
+HOLD_CHECKOUT_MATCH_SQL = "WITH " + _PICKUPS + " SELECT * FROM pickups"
+
+CHECKOUTS_FROM_HOLDS_SQL = "WITH " + _PICKUPS + """,
+copies AS (
+  SELECT left(item_type, 20) AS item_type, false AS all_types, count(*) AS copies FROM catalog_items GROUP BY ALL
+  UNION ALL SELECT NULL, true, count(*) FROM catalog_items
+),
+typed AS (
+  SELECT CAST(c.checkout_ts // 10000000000 AS INTEGER) AS year, left(i.item_type, 20) AS item_type,
+         EXISTS (SELECT 1 FROM pickups p WHERE p.checkout_ts = c.checkout_ts AND p.item_id = c.item_id
+                 AND p.pickup_library = c.branch) AS held
+  FROM checkout_log c JOIN catalog_items i USING (item_id)
+),
+counted AS (
+  SELECT year, item_type, false AS all_types, count(*) AS checkouts, count(*) FILTER (held) AS from_holds
+  FROM typed GROUP BY ALL
+  UNION ALL SELECT year, NULL, true, count(*), count(*) FILTER (held) FROM typed GROUP BY year
+)
+SELECT n.*, c.copies, from_holds / checkouts AS share, checkouts / copies AS turnover
+FROM counted n JOIN copies c ON n.all_types = c.all_types AND n.item_type IS NOT DISTINCT FROM c.item_type"""
+
+HOLD_ITEM_MOVES_SQL = "WITH " + _PICKUPS + """,
+moves AS (
+  SELECT date_available // 10000 AS year, pickup_library AS to_branch,
+         (SELECT branch FROM checkout_log c
+          WHERE c.item_id = h.item_id AND c.checkout_ts < CAST(h.date_available AS BIGINT) * 1000000
+          ORDER BY c.checkout_ts DESC, branch LIMIT 1) AS from_branch
+  FROM filled h WHERE ready IS NOT NULL
+)
+SELECT year, from_branch, to_branch, count(*) AS holds FROM moves GROUP BY ALL"""
+
+HOLD_SHELF_LOAD_SQL = f"""
+WITH shelved AS (
+  SELECT pickup_library, date_available AS a, date_inactive AS b FROM hold_history
+  WHERE {_real_day('date_available')} IS NOT NULL AND {_real_day('date_inactive')} IS NOT NULL
+    AND date_available <= date_inactive
+),
+days AS (SELECT pickup_library, a AS day FROM shelved UNION SELECT pickup_library, b FROM shelved)
+SELECT d.pickup_library, d.day, count(*) FILTER (s.a = d.day) AS arrived, count(*) FILTER (s.b = d.day) AS removed,
+       count(*) FILTER (s.b > d.day) AS on_shelf
+FROM days d JOIN shelved s ON s.pickup_library = d.pickup_library AND s.a <= d.day GROUP BY ALL"""
+
+# A hold is gone for a request when an earlier purge reached its batch.
+SERVE_REQUEST_QUEUE_SQL = _H + """,
+parsed AS (
+  SELECT request_id, flag, requested_at,
+         CASE WHEN flag = '-p' AND length(regexp_replace(arg, '[^0-9]', '', 'g')) = 8
+              THEN CAST(regexp_replace(arg, '[^0-9]', '', 'g') AS INTEGER) END AS milestone,
+         CASE WHEN flag <> '-p' THEN regexp_extract(arg, '^ *([0-9]{8}) *, *([0-9]{8}) *$', ['a', 'b']) END AS span
+  FROM job_requests
+),
+queue AS (
+  SELECT *, TRY_CAST(span.a AS INTEGER) AS a, TRY_CAST(span.b AS INTEGER) AS b,
+         coalesce(max(milestone) OVER (ORDER BY requested_at, request_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1) AS before,
+         coalesce(max(milestone) OVER (ORDER BY requested_at, request_id), -1) AS upto
+  FROM parsed
+),
+groups AS (
+  SELECT request_id, count(item_type) AS n FROM queue JOIN holds ON date_inactive BETWEEN a AND b AND date_inserted > before
+  WHERE flag = '-r' GROUP BY request_id, pickup_library, inactive_reason, item_type
+  UNION ALL
+  SELECT request_id, count(*) FROM queue
+  JOIN checkout_log c ON checkout_ts BETWEEN CAST(a AS BIGINT) * 1000000 AND CAST(b AS BIGINT) * 1000000
+  JOIN catalog_items i USING (item_id) WHERE flag = '-c' GROUP BY request_id, branch, item_type
+),
+served AS (
+  SELECT q.*, (SELECT count(*) FROM groups g WHERE g.request_id = q.request_id) AS groups,
+         (SELECT coalesce(sum(n), 0) FROM groups g WHERE g.request_id = q.request_id) AS reported,
+         (SELECT count(*) FROM holds h WHERE h.date_inserted > q.before AND h.date_inserted <= q.milestone) AS removed,
+         (SELECT count(*) FROM holds h WHERE h.date_inserted > q.upto) AS table_rows
+  FROM queue q
+)
+SELECT request_id, flag, groups, reported + removed AS total, table_rows,
+       CASE WHEN milestone IS NULL AND b IS NULL THEN 'invalid'
+            WHEN flag = '-p' AND removed = 0 THEN 'empty' ELSE 'ok' END AS status
+FROM served"""

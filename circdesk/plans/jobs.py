@@ -16,12 +16,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circdesk.functions.daykeys import utc_date
-from circdesk.operators import extract, quality, reports, requests, retention, sketches
-from circdesk.operators.ingest import batch_date, holds_from_numbered
+from circdesk.functions.daykeys import digits_only_day_key, parse_range_arg, utc_date
+from circdesk.operators import extract, hold_checkouts, quality, reports, requests, retention, sketches
+from circdesk.operators.ingest import batch_date, holds_from_located
+from circdesk.plans import desk
 from circdesk.plans.warehouse import HoldsWarehouse
 from circdesk.session import work_dir
-from circdesk.sources.activity import numbered_table_lines, scan_activity
+from circdesk.sources.activity import locate_table_lines, numbered_table_lines, scan_activity
 from circdesk.sources.sinks import export_rows as dump_and_read_back
 from circdesk.sources.sinks import read_row_dump, write_activity_files, write_report_csv
 from circdesk.sources.tables import read_table
@@ -33,19 +34,20 @@ EXTRACT_AS_OF, EXTRACT_DAYS = 20230101, 90
 NEW_DELIVERY_CUTOFF = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 LATE_GRACE_DAYS = 2
 
-HOLDS_REPORT_HEADERS = ["Branch", "Inactive reason", "Item type", "Count"]
-CHECKOUTS_REPORT_HEADERS = ["Branch", "Item type", "Count"]
-
 
 # ------------------------------------------------------------------ inputs
+def _lines(spark, data_dir):
+    return read_table(spark, data_dir, "activity_lines")
+
+
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered lines (file_name, delivered_at, id, line) of every delivery."""
-    return numbered_table_lines(read_table(spark, data_dir, "activity_lines"))
+    return numbered_table_lines(_lines(spark, data_dir))
 
 
 def holds_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holds table a full load of the delivered lines stores."""
-    return holds_from_numbered(delivered_lines(spark, data_dir))
+    return holds_from_located(locate_table_lines(_lines(spark, data_dir)))
 
 
 def _checkouts(spark, data_dir):
@@ -64,6 +66,10 @@ def _requests(spark, data_dir):
     return read_table(spark, data_dir, "job_requests")
 
 
+def _history(spark, data_dir):
+    return read_table(spark, data_dir, "hold_history")
+
+
 def _source_holds(spark, data_dir):
     return read_table(spark, data_dir, "ils_holds")
 
@@ -229,13 +235,36 @@ def approx_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_wait_percentiles(holds_table(spark, data_dir))
 
 
+# ------------------------------------------- holds and the items set aside
+def hold_checkout_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filled hold with the checkout that followed within a week, if any."""
+    return hold_checkouts.hold_checkout_match(_history(spark, data_dir), _checkouts(spark, data_dir))
+
+
+def checkouts_from_holds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkouts per year and item type, with the share that fulfilled a hold."""
+    return hold_checkouts.checkouts_from_holds(
+        _history(spark, data_dir), _checkouts(spark, data_dir), _items(spark, data_dir)
+    )
+
+
+def hold_item_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where held items came from and where they were picked up, per year."""
+    return hold_checkouts.hold_item_moves(_history(spark, data_dir), _checkouts(spark, data_dir))
+
+
+def hold_shelf_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items waiting on each branch's hold shelf, day by day."""
+    return hold_checkouts.hold_shelf_load(_history(spark, data_dir))
+
+
 # ------------------------------------------------------ delivered files
 def skipped_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.skipped_landing_files(delivered_lines(spark, data_dir))
+    return quality.skipped_landing_files(_lines(spark, data_dir))
 
 
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.late_deliveries(delivered_lines(spark, data_dir), LATE_GRACE_DAYS)
+    return quality.late_deliveries(_lines(spark, data_dir), LATE_GRACE_DAYS)
 
 
 def redelivered_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +272,7 @@ def redelivered_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_prefix_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.branch_prefix_collisions(delivered_lines(spark, data_dir), _checkouts(spark, data_dir))
+    return quality.branch_prefix_collisions(_lines(spark, data_dir), _checkouts(spark, data_dir))
 
 
 # ------------------------------------------------------- checkouts, catalog
@@ -328,6 +357,13 @@ def load_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.holds()
 
 
+def load_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery, then let redelivered lines replace stored holds, and return the table."""
+    wh = _loaded_warehouse(spark, data_dir, "load_corrections")
+    wh.apply_corrections(delivered_lines(spark, data_dir))
+    return wh.holds()
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-delivery outcome of loading every delivery into an empty table."""
     wh = _new_warehouse(spark, "load_audit")
@@ -449,7 +485,7 @@ def undo_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days for which no activity file was delivered."""
-    return quality.missing_batches(read_table(spark, data_dir, "activity_lines").select("file_name"))
+    return quality.missing_batches(_lines(spark, data_dir).select("file_name"))
 
 
 def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,12 +545,12 @@ def run_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
             body = hold_reports.filter(F.col("request_id") == r["request_id"]).select(
                 *reports.HOLD_REPORT_KEYS, "holds"
             )
-            headers = HOLDS_REPORT_HEADERS
+            headers = desk.HOLDS_HEADERS
         else:
             body = checkout_reports.filter(F.col("request_id") == r["request_id"]).select(
                 "branch", "item_type", "checkouts"
             )
-            headers = CHECKOUTS_REPORT_HEADERS
+            headers = desk.CHECKOUTS_HEADERS
         write_report_csv(body, f"{out}/request-{r['request_id']}.csv", headers, r["start_key"], r["end_key"])
     sizes = (
         hold_reports.select("request_id", F.col("holds").alias("n"))
@@ -532,3 +568,33 @@ def run_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total"),
     )
 
+
+def serve_request_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve staff reports and purges in the order they were asked for, as runs on one lasting table.
+
+    Each run opens the table that the run before left, so a report sees earlier purges.
+    """
+    root = _loaded_warehouse(spark, data_dir, "serve_request_queue").root
+    start, end = parse_range_arg(F.col("arg"))
+    queue = _requests(spark, data_dir).select(
+        "*", start.alias("start"), end.alias("end"), digits_only_day_key(F.col("arg")).alias("milestone")
+    )
+    served = []
+    for r in queue.orderBy("requested_at", "request_id").collect():
+        wh = desk.open_warehouse(spark, root)
+        report = f"{root}/reports/request-{r.request_id}"
+        has_range = r.start is not None and r.end is not None
+        status, groups, total = "ok", 0, 0
+        if r.flag == "-r" and has_range:
+            groups, total = desk.publish_holds(wh, r.start, r.end, report)
+        elif r.flag == "-c" and has_range:
+            groups, total = desk.publish_checkouts(spark, data_dir, r.start, r.end, report)
+        elif r.flag == "-p" and r.milestone is not None:
+            total = wh.purge(r.milestone).removed
+            status = "ok" if total else "empty"
+        else:
+            status = "invalid"
+        served.append((r.request_id, r.flag, status, groups, total, wh.holds().count()))
+    return spark.createDataFrame(
+        served, "request_id long, flag string, status string, groups long, total long, table_rows long"
+    )

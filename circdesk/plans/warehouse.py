@@ -9,7 +9,7 @@ Layout under the warehouse root (a folder every executor can reach):
 * ``archive/run_id=<run>/``     raw lines of every distinct file version, with
                    ``archive_versions/run_id=<run>/`` listing the versions;
 * ``backups/``     pipe-delimited dumps written before each purge;
-* ``holds-<id>/``  a re-laid-out copy of the table after ``cluster``;
+* ``holds-<id>/``  the table after ``cluster`` or ``apply_corrections``;
 * ``_runs/<id>/``  per-load staging; ``inserted`` stays as the record of what
                    the load added, the classified lines are removed when the
                    load has committed.
@@ -366,16 +366,43 @@ class HoldsWarehouse:
         way leaves the old table as it was, and its files are kept.
         """
         with _table_lock(self.root):
-            current = self.spark.table(self.table_name).select(*LINE_FIELDS, "id", "date_inserted")
-            new_path = f"{self.root}/holds-{uuid.uuid4().hex[:12]}"
-            (
-                current.repartitionByRange("date_inserted", *by)
-                .sortWithinPartitions("date_inserted", *by)
-                .write.partitionBy("date_inserted")
-                .mode("errorifexists")
-                .parquet(new_path)
+            self._rewrite(self.holds(), by)
+        return self.table_path
+
+    def apply_corrections(self, numbered: DataFrame) -> int:
+        """Let the last valid line of each stored key replace its hold; returns how many holds changed.
+
+        Keys that aren't stored stay out, and a later line that fails the checks
+        changes nothing. Deliveries are ordered as in ``load``. When holds
+        change, the whole table is written anew, as in ``cluster``.
+        """
+        lines = classify_lines(activity_deliveries(numbered)).filter(F.col("reject_reason").isNull())
+        last = lines.groupBy(*KEY).agg(F.max(F.struct("delivered_at", "file_name", *LINE_FIELDS)).alias("_last"))
+        with _table_lock(self.root):
+            matched = self.holds().join(last, KEY, "left")
+            differs = F.lit(False)
+            for name in LINE_FIELDS:
+                differs = differs | ~F.col(name).eqNullSafe(F.col(f"_last.{name}"))
+            changed = F.col("_last").isNotNull() & differs
+            corrected = matched.select(
+                *[F.when(changed, F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) for c in LINE_FIELDS], *KEY
             )
-            self._use(new_path)
-            self._attach()
-            self._record_location()
-        return new_path
+            count = matched.filter(changed).count()
+            if count:
+                self._rewrite(corrected, ("id",))
+        return count
+
+    def _rewrite(self, rows: DataFrame, by: tuple[str, ...]) -> None:
+        """Store ``rows`` as the new table, sorted by ``by`` inside each batch."""
+        new_path = f"{self.root}/holds-{uuid.uuid4().hex[:12]}"
+        (
+            rows.select(*LINE_FIELDS, "id", "date_inserted")
+            .repartitionByRange("date_inserted", *by)
+            .sortWithinPartitions("date_inserted", *by)
+            .write.partitionBy("date_inserted")
+            .mode("errorifexists")
+            .parquet(new_path)
+        )
+        self._use(new_path)
+        self._attach()
+        self._record_location()

@@ -22,6 +22,15 @@ TABLE_COLUMNS = {
         "date_notified",
         "date_available",
     ],
+    "hold_history": [
+        "hold_id",
+        "item_id",
+        "pickup_library",
+        "inactive_reason",
+        "date_hold_placed",
+        "date_available",
+        "date_inactive",
+    ],
     "item_type_groups": ["item_type", "audience", "format"],
     "job_requests": ["request_id", "flag", "arg", "requested_at"],
 }

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ["activity_lines", "checkout_log", "catalog_items", "ils_holds", "item_type_groups", "job_requests"]
+INPUT_TABLES = ["activity_lines", "checkout_log", "catalog_items", "ils_holds", "hold_history", "item_type_groups", "job_requests"]
 
 
 def duck(data_dir: str, tables=INPUT_TABLES) -> duckdb.DuckDBPyConnection:

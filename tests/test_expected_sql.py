@@ -57,11 +57,17 @@ READ_ONLY = [
     "lookup_item_type",
     "extract_overlap_count",
     "unmatched_hold_items",
+    "hold_checkout_match",
+    "checkouts_from_holds",
+    "hold_item_moves",
+    "hold_shelf_load",
 ]
 
 WRITING = {
     "load_activity_files": "LOAD_ACTIVITY_FILES_SQL",
     "load_audit": "LOAD_AUDIT_SQL",
+    "load_corrections": "LOAD_CORRECTIONS_SQL",
+    "serve_request_queue": "SERVE_REQUEST_QUEUE_SQL",
     "quarantine_rejects": "QUARANTINE_REJECTS_SQL",
     "load_new_deliveries": "LOAD_NEW_DELIVERIES_SQL",
     "archive_raw_lines": "ARCHIVE_RAW_LINES_SQL",
