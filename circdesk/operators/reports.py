@@ -306,21 +306,14 @@ def report_by_ranges(holds: DataFrame, ranges: DataFrame) -> DataFrame:
 def checkouts_by_ranges(checkouts: DataFrame, items: DataFrame, ranges: DataFrame, whole_day: bool = False) -> DataFrame:
     """checkouts_by_branch for every (request_id, start_key, end_key) in one pass.
 
-    Checkouts are counted per (day, midnight or not, branch, item) first; a
+    Checkouts are counted per (day, midnight or not, branch, item type) first; a
     range takes days start..end-1 whole and, by default, only the midnight
     checkouts of its end day (all of them with ``whole_day``).
     """
-    day = F.floor(F.col("checkout_ts") / F.lit(10**6))
-    per_day = (
-        checkouts.filter(F.col("item_id").isNotNull())
-        .groupBy(
-            day.alias("_day"),
-            (F.col("checkout_ts") % F.lit(10**6) == 0).alias("_midnight"),
-            "branch",
-            "item_id",
-        )
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_year", F.floor(F.col("_day") / 10000))
+    day = F.floor(F.col("checkout_ts") / F.lit(10**6)).alias("_day")
+    midnight = (F.col("checkout_ts") % F.lit(10**6) == 0).alias("_midnight")
+    per_day = matched_checkout_counts(checkouts, items, [day, midnight, "branch"]).withColumn(
+        "_year", F.floor(F.col("_day") / 10000)
     )
     spread = ranges.filter(F.col("start_key") <= F.col("end_key")).withColumn(
         "_year",
@@ -330,15 +323,11 @@ def checkouts_by_ranges(checkouts: DataFrame, items: DataFrame, ranges: DataFram
     in_range = (F.col("_day") >= F.col("start_key")) & (
         (F.col("_day") < F.col("end_key")) | ((F.col("_day") == F.col("end_key")) & last_day_ok)
     )
-    selected = per_day.join(small_side(spread.select("request_id", "start_key", "end_key", "_year")), "_year").filter(
-        in_range
-    )
     return (
-        selected.groupBy("request_id", "start_key", "end_key", "branch", "item_id")
-        .agg(F.sum("_n").alias("_n"))
-        .join(items.select("item_id", "item_type"), "item_id")
+        per_day.join(small_side(spread.select("request_id", "start_key", "end_key", "_year")), "_year")
+        .filter(in_range)
         .groupBy("request_id", "start_key", "end_key", "branch", "item_type")
-        .agg(F.sum("_n").cast("long").alias("checkouts"))
+        .agg(F.sum("checkouts").cast("long").alias("checkouts"))
     )
 
 
