@@ -149,8 +149,12 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "end"]
         )
 
+    last_place = None
     for batch in batches:
         for row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc_id", "first", "piece")), strict=True):
+            if row[:3] == last_place:  # the same document in another row
+                continue
+            last_place = row[:3]
             if held >= SHARD_BYTES:
                 yield finish()
             if earlier and earlier[0][0] != row[0]:
@@ -213,8 +217,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     )
     of_anchor = Window.partitionBy("anchor")
     of_run = Window.partitionBy("anchor", "whole").orderBy("doc_id", "first")
-    runs = runs.withColumn("nth", F.row_number().over(of_run)).withColumn(
-        "varied", F.min("whole").over(of_anchor) < F.max("whole").over(of_anchor)
+    before = F.lag(F.struct("doc_id", "first")).over(of_run)
+    runs = (
+        runs.withColumn("nth", F.row_number().over(of_run))
+        .withColumn("again", before.eqNullSafe(F.struct("doc_id", "first")))  # from another row of the same document
+        .withColumn("varied", F.min("whole").over(of_anchor) < F.max("whole").over(of_anchor))
+        .where(~F.col("again"))
     )
     # a run seen before is a repeat as a whole; first ones are compared with others around the same anchor
     place = F.struct("anchor", "first", "count", (F.col("nth") > 1).alias("known"))

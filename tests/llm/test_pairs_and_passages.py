@@ -79,6 +79,13 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert remove_repeats(_frame(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_rows_are_one_document(spark, texts):
+    rows = [(k, texts[k]) for k in (4, 4, 5, 5, 5, 6, 12, 12)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    expected = _without_repeats({k: texts[k] for k, _ in rows})
+    assert sorted((r.doc_id, bytes(r.kept)) for r in got) == sorted((k, expected[k]) for k, _ in rows)
+
+
 def test_leaks_are_found_where_they_are(spark):
     rng = random.Random(9)
     item, other = _words(rng, 30), _words(rng, 40)
