@@ -60,29 +60,32 @@ def anchors(data: np.ndarray, length: int) -> list[np.ndarray]:
 
 def _anchored(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist(), strict=True):
+        for doc_id, version, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "version", "data")), strict=True):
             data = np.frombuffer(text, np.uint8)
             for origin in range(0, len(data) - length + 1, STRETCH):
                 anchor, whole, first, count = anchors(data[origin : origin + STRETCH + length - 1], length)
+                document = [pa.array([key] * len(first), pa.int64()) for key in (doc_id, version)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(whole), pa.array([doc_id] * len(first), pa.int64()), pa.array(first + origin), pa.array(count)],
-                    names=["anchor", "whole", "doc_id", "first", "count"],
+                    [pa.array(anchor), pa.array(whole), *document, pa.array(first + origin), pa.array(count)],
+                    names=["anchor", "whole", "doc_id", "version", "first", "count"],
                 )
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The text around each anchor, as long as all strings that have it."""
     for batch in batches:
-        for doc_id, data, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "places")), strict=True):
+        columns = (batch[c].to_pylist() for c in ("doc_id", "version", "data", "places"))
+        for doc_id, version, data, places in zip(*columns, strict=True):
             first = [p["first"] for p in places]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([p["anchor"] for p in places], pa.int64()),
                     pa.array([doc_id] * len(places), pa.int64()),
+                    pa.array([version] * len(places), pa.int64()),
                     pa.array(first, pa.int64()),
                     pa.array([data[s : s + p["count"] + length - 1] for s, p in zip(first, places, strict=True)], pa.binary()),
                 ],
-                names=["anchor", "doc_id", "first", "piece"],
+                names=["anchor", "doc_id", "version", "first", "piece"],
             )
 
 
@@ -136,31 +139,31 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     def finish() -> pa.RecordBatch:
         nonlocal earlier, rows, held
         compared = [*earlier, *rows]
-        flags = repeats_in_order([row[3] for row in compared], length)
+        flags = repeats_in_order([row[4] for row in compared], length)
         out = []
-        for (_, doc_id, first, _), repeated in zip(rows, flags[len(earlier) :], strict=True):
+        for (_, doc_id, version, first, _), repeated in zip(rows, flags[len(earlier) :], strict=True):
             edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8)))
-            out += [(doc_id, first + s, first + e + length - 1) for s, e in edges.reshape(-1, 2).tolist()]
+            out += [(doc_id, version, first + s, first + e + length - 1) for s, e in edges.reshape(-1, 2).tolist()]
         last = rows[-1][0]
         earlier = [row for row, repeated in zip(compared, flags, strict=True) if row[0] == last and not repeated.all()]
         rows, held = [], 0
-        columns = list(zip(*out, strict=True)) or [()] * 3
+        columns = list(zip(*out, strict=True)) or [()] * 4
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "end"]
+            [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "version", "start", "end"]
         )
 
     last_place = None
     for batch in batches:
-        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc_id", "first", "piece")), strict=True):
-            if row[:3] == last_place:  # the same document in another row
+        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc_id", "version", "first", "piece")), strict=True):
+            if row[:4] == last_place:  # the same document in another row
                 continue
-            last_place = row[:3]
+            last_place = row[:4]
             if held >= SHARD_BYTES:
                 yield finish()
             if earlier and earlier[0][0] != row[0]:
                 earlier = []
             rows.append(row)
-            held += len(row[3])
+            held += len(row[4])
     if rows:
         yield finish()
 
@@ -192,8 +195,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     starts earlier: in a document with a smaller id, or before in the same one.
     Strings are taken from the texts as given, in UTF-8, and don't cross
     documents. A null text is empty. Rows with equal id and text are one
-    document that is returned for each row. Of different texts under one id only
-    one is compared with the rest. Other columns are ignored.
+    document that is returned for each row. Different texts under one id are
+    documents in the order of their hash; those without an id come last. Other
+    columns are ignored.
     """
     if length < ANCHOR:
         raise ValueError(f"strings shorter than {ANCHOR} bytes have no anchor")
@@ -202,46 +206,55 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
 
     same_id = lambda left, right: F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id"))
     same = lambda left, right: same_id(left, right) & F.col(f"{left}.text_key").eqNullSafe(F.col(f"{right}.text_key"))
+    same_version = lambda left, right: same_id(left, right) & F.col(f"{left}.version").eqNullSafe(F.col(f"{right}.version"))
 
     of_text = texts.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
     long_enough = texts.where(F.octet_length("data") >= length).select("doc_id", "text_key")
-    copies = long_enough.join(of_text, "text_key").where("doc_id > first_id")
+    later = F.col("doc_id").isNull() & F.col("first_id").isNotNull() | (F.col("doc_id") > F.col("first_id"))
+    copies = long_enough.join(of_text, "text_key").where(later).distinct()
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(2**62).alias("end")))
-    originals = of_text.groupBy(F.col("first_id").alias("doc_id")).agg(F.min("text_key").alias("text_key"))
+    # the version tells the texts of one id apart; it is null for the first, so that it takes no room where ids are unique
+    least = of_text.groupBy("first_id").agg(F.min("text_key").alias("text_key")).select("text_key", F.lit(True).alias("least"))
+    version = F.when(F.col("least").isNull(), F.col("text_key")).alias("version")
+    originals = of_text.join(least, "text_key", "left").select(F.col("first_id").alias("doc_id"), "text_key", version)
 
     runs = (
         texts.alias("t")
         .join(originals.alias("o"), same("t", "o"))
-        .select("t.doc_id", "data")
-        .mapInArrow(lambda batches: _anchored(batches, length), "anchor long, whole long, doc_id long, first long, count long")
+        .select("t.doc_id", "version", "data")
+        .mapInArrow(
+            lambda batches: _anchored(batches, length),
+            "anchor long, whole long, doc_id long, version long, first long, count long",
+        )
     )
     of_anchor = Window.partitionBy("anchor")
-    of_run = Window.partitionBy("anchor", "whole").orderBy("doc_id", "first")
-    before = F.lag(F.struct("doc_id", "first")).over(of_run)
+    in_order = [F.asc_nulls_last("doc_id"), "version", "first"]
+    of_run = Window.partitionBy("anchor", "whole").orderBy(*in_order)
+    before = F.lag(F.struct("doc_id", "version", "first")).over(of_run)
     runs = (
         runs.withColumn("nth", F.row_number().over(of_run))
-        .withColumn("again", before.eqNullSafe(F.struct("doc_id", "first")))  # from another row of the same document
+        .withColumn("again", before.eqNullSafe(F.struct("doc_id", "version", "first")))  # from another row of the same document
         .withColumn("varied", F.min("whole").over(of_anchor) < F.max("whole").over(of_anchor))
         .where(~F.col("again"))
     )
     # a run seen before is a repeat as a whole; first ones are compared with others around the same anchor
     place = F.struct("anchor", "first", "count", (F.col("nth") > 1).alias("known"))
-    found = runs.where("nth > 1 or varied").groupBy("doc_id").agg(F.collect_list(place).alias("places"))
-    found = found.alias("f").join(originals.alias("o"), same_id("f", "o")).select("o.doc_id", "o.text_key", "places")
+    found = runs.where("nth > 1 or varied").groupBy("doc_id", "version").agg(F.collect_list(place).alias("places"))
+    found = found.alias("f").join(originals.alias("o"), same_version("f", "o")).select("o.*", "places")
     pieces = (
         texts.alias("t")
         .join(found.alias("f"), same("t", "f"))
-        .select("t.doc_id", "data", F.filter("places", lambda p: ~p["known"]).alias("places"))
+        .select("t.doc_id", "version", "data", F.filter("places", lambda p: ~p["known"]).alias("places"))
         .where(F.size("places") > 0)
-        .mapInArrow(lambda batches: _cut(batches, length), "anchor long, doc_id long, first long, piece binary")
+        .mapInArrow(lambda batches: _cut(batches, length), "anchor long, doc_id long, version long, first long, piece binary")
     )
     compared = (
         pieces.repartition("anchor")
-        .sortWithinPartitions("anchor", "doc_id", "first")
-        .mapInArrow(lambda batches: _compare(batches, length), "doc_id long, start long, end long")
+        .sortWithinPartitions("anchor", *in_order)
+        .mapInArrow(lambda batches: _compare(batches, length), "doc_id long, version long, start long, end long")
     )
-    partly = compared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("places"))
-    partly = partly.alias("p").join(originals.alias("o"), same_id("p", "o")).select("o.doc_id", "o.text_key", "places")
+    partly = compared.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("places"))
+    partly = partly.alias("p").join(originals.alias("o"), same_version("p", "o")).select("o.doc_id", "o.text_key", "places")
     span = lambda p: F.struct(p["first"].alias("start"), (p["first"] + p["count"] + (length - 1)).alias("end"))
     wholly = found.select("doc_id", "text_key", F.transform(F.filter("places", lambda p: p["known"]), span).alias("places"))
     spans = (

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from circdesk.llm.decontamination import find_leaks
 from circdesk.llm.near_duplicates import choose_bands, near_duplicates, shared_counts
@@ -86,6 +87,16 @@ def test_repeated_rows_are_one_document(spark, texts):
     assert sorted((r.doc_id, bytes(r.kept)) for r in got) == sorted((k, expected[k]) for k, _ in rows)
 
 
+def test_texts_that_share_an_id_or_have_none(spark, texts):
+    rows = [(k, texts[t]) for k, t in ((2, 4), (2, 5), (2, 6), (1, 1), (None, 2), (None, 3), (None, 14), (None, 14), (3, 14), (None, 12))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    hashes = {r.text: r.h for r in docs.select("text", F.xxhash64(F.col("text").cast("binary")).alias("h")).collect()}
+    place = lambda k, t: (k is None, k or 0, hashes[t])
+    expected = _without_repeats({place(k, t): t for k, t in rows})
+    got = remove_repeats(docs).collect()
+    assert sorted((r.doc_id or 0, bytes(r.kept)) for r in got) == sorted((k or 0, expected[place(k, t)]) for k, t in rows)
+
+
 def test_leaks_are_found_where_they_are(spark):
     rng = random.Random(9)
     item, other = _words(rng, 30), _words(rng, 40)
