@@ -10,6 +10,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,8 +21,8 @@ CACHED_CHARS = 9_000_000
 PIECE_CHARS = 1_000_000
 #: Letters whose lower case depends on their neighbours or on how marks are combined.
 CONTEXTUAL = re.compile("[\u0300-\u036f\u03a3\u0130]")
-#: A comma or full stop that belongs to a longer run of marks.
-RUN_OF_MARKS = re.compile(r"(?:[^\w\s]|_)[.,](?: |\Z)")
+#: A comma or full stop that belongs to a longer run of marks. The tokenizer takes the dot off a capital I with dot.
+RUN_OF_MARKS = re.compile(r"(?:[^\w ]|[_\u0130])[.,](?: |\Z)")
 
 
 class WordEncoder(dict):
@@ -30,6 +31,7 @@ class WordEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.control = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.lower = self._ids("Ab, A. B") == self._ids("ab , a . b")
         self._forget()
 
@@ -66,7 +68,7 @@ class WordEncoder(dict):
         pieces = [(k, piece) for k, text in enumerate(texts) for piece in _pieces(text)]
         numbers = []
         for _, piece in pieces:
-            words = _plain(piece).split(" ") if self.lower else piece.replace("\n", " ").split(" ")
+            words = _plain(piece, self.control).split(" ") if self.lower else piece.replace("\n", " ").split(" ")
             numbers.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
         if self.unseen:
             self._encode_unseen()
@@ -79,11 +81,18 @@ class WordEncoder(dict):
         return [ids[0] if len(ids) == 1 else np.concatenate(ids) for ids in out]
 
 
-def _plain(text: str) -> str:
-    """The text with fewer different words but the same ids, for a tokenizer that ignores case."""
+def _plain(text: str, control: list[str]) -> str:
+    """The text with fewer different words but the same ids, for a tokenizer that ignores case.
+
+    Control tokens are told by their case, so a text that holds one in any case stays as it is.
+    So does one with letters that the tokenizer takes apart or puts together first.
+    """
     text = text.replace("\n", " ")
+    lower = text.lower()
+    if not is_normalized("NFC", text) or any(token in lower for token in control):
+        return text
     if not CONTEXTUAL.search(text):
-        text = text.lower()
+        text = lower
     return text if RUN_OF_MARKS.search(text) else text.replace(", ", " , ").replace(". ", " . ")
 
 
