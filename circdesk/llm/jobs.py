@@ -72,9 +72,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard that each document belongs to."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "n_chars")
-    return assign_shards(docs, SHARDS, ["doc_id"])
+    """All documents as they are, each with the shard it belongs to."""
+    return assign_shards(read_table(spark, data_dir, "documents"), SHARDS, ["doc_id"])
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
