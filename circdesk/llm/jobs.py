@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from circdesk.llm.clustering import cluster_vectors
 from circdesk.llm.decontamination import find_leaks
+from circdesk.llm.mixing import mix_sources
 from circdesk.llm.near_duplicates import near_duplicates
 from circdesk.llm.packing import pack_documents
 from circdesk.llm.quality import quality_score, train_quality
@@ -14,11 +16,14 @@ from circdesk.llm.secrets import BASE_RULES, RULES, find_secrets, span_list
 from circdesk.llm.sharding import assign_shards
 from circdesk.llm.token_matrix import token_matrix
 from circdesk.llm.urls import PATTERN_RULES, SITE_RULES, judge_urls
+from circdesk.llm.whitening import whiten
 from circdesk.sources.tables import read_table
 
 #: A text is kept from this probability of being good.
 KEEP_SCORE = 0.7
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
+#: Weights of a source when training starts and when it ends. Sources take these in turn: large ones fade, small ones grow.
+SOURCE_WEIGHTS = [(7.0, 3.0), (2.0, 2.0), (0.5, 1.5)]
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +97,27 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in the order in which training meets them, with the words that the mix takes of each."""
+    docs = read_table(spark, data_dir, "documents")
+    by_name = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = F.element_at(F.lit([list(w) for w in SOURCE_WEIGHTS]), F.pmod(by_name - 1, F.lit(len(SOURCE_WEIGHTS))) + 1)
+    schedule = F.transform(weights, lambda w, n: F.struct(n.cast("double").alias("at"), w.alias("weight")))
+    schedules = docs.select("source").distinct().select("source", schedule.alias("schedule"))
+    mixed = mix_sources(docs, schedules, share=1.5, passes=2)
+    first = ["doc_id", "size", "source_size", "target", "taken"]
+    return mixed.select(*first, *[c for c in mixed.columns if c not in first])
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding, with a digest of the cluster's centroid."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(centroid, 256)).drop("centroid")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings on 32 components that don't correlate."""
+    return whiten(read_table(spark, data_dir, "embeddings"), shift=1_000_000)
