@@ -21,6 +21,7 @@ from circdesk.schema import (
     ACTIVITY_SUFFIX,
     BATCH_DATE_LEN,
     BATCH_DATE_POS,
+    DELIVERY,
     HOLDS_COLUMNS,
     KEY,
     LINE_FIELDS,
@@ -31,8 +32,6 @@ from circdesk.schema import (
     TEXT_WIDTHS,
 )
 
-DELIVERY = ["file_name", "delivered_at"]
-
 
 def is_activity_name(file_name: Column | None = None) -> Column:
     """True for names of the form Holds_activity_for_*.lst."""

@@ -17,7 +17,7 @@ from circdesk.operators.reports import matched_checkout_counts
 from circdesk.operators.ingest import batch_date, classify_lines, first_delivery_wins, is_activity_name
 from circdesk.schema import DAY_KEY_COLUMNS, KEY, LINE_FIELDS
 
-DELIVERY = ["file_name", "delivered_at"]
+DELIVERY = ["file_name", "delivered_at"]  # of lines from a table, which have no path
 
 
 # ------------------------------------------------------------ landing files

@@ -1,12 +1,17 @@
 """A lasting holds table that separate runs load, correct, report on and purge.
 
     python -m circdesk.plans.desk /warehouse load /landing
+    python -m circdesk.plans.desk /warehouse follow /landing
     python -m circdesk.plans.desk /warehouse holds 20220101,20221231 /reports/holds_2022
     python -m circdesk.plans.desk /warehouse checkouts 20220101,20221231 /reports/checkouts_2022 --data /data/circ
     python -m circdesk.plans.desk /warehouse purge 2021-06-30
     python -m circdesk.plans.desk /warehouse undo_purge /warehouse/backups/purge-20210630-...
+    python -m circdesk.plans.desk /warehouse restore
 
-Every run finds the table as the run before left it on disk.
+Every run finds the table as the run before left it on disk. A load opens only
+files that are new or changed since the last one, and archives their lines;
+``reload`` reads all files again, which brings purged rows back. ``follow``
+loads files as they land, until it is stopped.
 """
 
 from __future__ import annotations
@@ -18,11 +23,13 @@ from pyspark.sql import functions as F
 
 from circdesk.functions.daykeys import parse_range_arg
 from circdesk.operators import reports
+from circdesk.plans.landing import load_landing
 from circdesk.plans.warehouse import HoldsWarehouse
 from circdesk.session import build_session
 from circdesk.sources.activity import scan_activity
 from circdesk.sources.sinks import write_report_csv
 from circdesk.sources.tables import read_table
+from circdesk.streaming.ingest import start_ingest
 
 HOLDS_HEADERS = ["Branch", "Inactive reason", "Item type", "Count"]
 CHECKOUTS_HEADERS = ["Branch", "Item type", "Count"]
@@ -67,7 +74,12 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="circdesk.plans.desk", description="Work on a lasting holds table.")
     parser.add_argument("root", help="folder of the warehouse")
     steps = parser.add_subparsers(dest="step", required=True)
-    for name, text in (("load", "add new deliveries"), ("correct", "let redelivered lines replace stored holds")):
+    for name, text in (
+        ("load", "add new deliveries"),
+        ("reload", "add all deliveries, also those loaded before"),
+        ("follow", "add deliveries as they land"),
+        ("correct", "let redelivered lines replace stored holds"),
+    ):
         steps.add_parser(name, help=text).add_argument("landing", help="folder of delivered files")
     for name in ("holds", "checkouts"):
         step = steps.add_parser(name, help=f"report {name} by branch")
@@ -77,12 +89,22 @@ def main(argv: list[str] | None = None) -> None:
             step.add_argument("--data", required=True, help="folder of checkout_log and catalog_items")
     steps.add_parser("purge", help="back up and remove old batches").add_argument("milestone")
     steps.add_parser("undo_purge", help="put purged rows back").add_argument("backup")
+    steps.add_parser("restore", help="start the table anew from the archived lines")
     args = parser.parse_args(argv)
 
     spark = SparkSession.getActiveSession() or build_session()
     warehouse = open_warehouse(spark, args.root)
     if args.step == "load":
-        warehouse.load(scan_activity(spark, args.landing)).audit.show(truncate=False)
+        result = load_landing(warehouse, args.landing)
+        if result:
+            result.audit.drop("path").show(truncate=False)
+        else:
+            print("nothing new")
+    elif args.step == "reload":
+        warehouse.load(scan_activity(spark, args.landing)).audit.drop("path").show(truncate=False)
+    elif args.step == "follow":
+        checkpoint = f"{args.root}/_checkpoints/landing"
+        start_ingest(spark, args.landing, warehouse, checkpoint, name="landing", available_now=False).awaitTermination()
     elif args.step == "correct":
         print(f"{warehouse.apply_corrections(scan_activity(spark, args.landing))} holds corrected")
     elif args.step == "holds":
@@ -94,8 +116,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.step == "purge":
         done = warehouse.purge(args.milestone)
         print(f"{done.removed} holds removed, backup: {done.backup_path}")
-    else:
+    elif args.step == "undo_purge":
         print(f"{warehouse.undo_purge(args.backup)} holds put back")
+    else:
+        warehouse.create(replace=True)
+        print(f"{warehouse.restore_from(warehouse).inserted.count()} holds restored")
 
 
 if __name__ == "__main__":

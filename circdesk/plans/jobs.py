@@ -367,13 +367,13 @@ def load_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-delivery outcome of loading every delivery into an empty table."""
     wh = _new_warehouse(spark, "load_audit")
-    return wh.load(delivered_lines(spark, data_dir)).audit
+    return wh.load(delivered_lines(spark, data_dir)).audit.drop("path")
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected line with its file, delivery, line number and reason."""
     wh = _new_warehouse(spark, "quarantine_rejects")
-    return wh.load(delivered_lines(spark, data_dir)).rejected
+    return wh.load(delivered_lines(spark, data_dir)).rejected.drop("path")
 
 
 def load_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,7 +437,7 @@ def archive_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = delivered_lines(spark, data_dir)
     wh.archive(lines)
     wh.archive(lines)
-    return wh.archived_lines().withColumnRenamed("delivered_at", "archived_at")
+    return wh.archived_lines().drop("path").withColumnRenamed("delivered_at", "archived_at")
 
 
 def restore_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,11 +45,9 @@ from circdesk.operators.ingest import (
 from circdesk.operators import retention
 from circdesk.operators.joins import small_side
 from circdesk.plans import fs
-from circdesk.schema import AUDIT_SCHEMA, HOLDS_COLUMNS, HOLDS_SCHEMA, KEY, LINE_FIELDS, QUARANTINE_SCHEMA
+from circdesk.schema import AUDIT_SCHEMA, DELIVERY, HOLDS_COLUMNS, HOLDS_SCHEMA, KEY, LINE_FIELDS, QUARANTINE_SCHEMA
 from circdesk.sources.sinks import read_row_dump, write_row_dump
 
-DELIVERY = ["file_name", "delivered_at"]
-
 log = logging.getLogger(__name__)
 
 _LOCKS: dict[str, threading.Lock] = {}
@@ -161,7 +159,7 @@ class HoldsWarehouse:
 
     # ------------------------------------------------------------------ load
     def load(self, numbered: DataFrame, run_id: str | None = None) -> LoadResult:
-        """Load numbered lines (file_name, delivered_at, id, line) into the table.
+        """Load numbered lines (file_name, delivered_at, path, id, line) into the table.
 
         Files not named Holds_activity_for_*.lst are skipped. Each key's first
         valid row by (delivered_at, file_name) is stored unless the key is
@@ -237,9 +235,9 @@ class HoldsWarehouse:
         """Append the raw lines of every file version not archived yet; returns what was added.
 
         A version is a file name plus its ordered lines, identified by the line
-        count and two order-sensitive 64-bit digests. It is archived whole,
-        dated by its earliest delivery; identical redeliveries add nothing and
-        archiving again adds nothing. Each run writes its lines and then its
+        count and two order-sensitive 64-bit digests. It is archived whole and
+        once, from its earliest delivery, also when it lies in several folders;
+        identical redeliveries add nothing and archiving again adds nothing. Each run writes its lines and then its
         version list under ``run_id=<run>`` folders, replacing them if the run
         is repeated, so a retry with the same ``run_id`` never duplicates.
         """
@@ -251,7 +249,8 @@ class HoldsWarehouse:
             F.bit_xor(F.xxhash64(F.lit("v"), "line", "id")).alias("_d2"),
         )
         versions = versions.select(*DELIVERY, F.xxhash64("_n", "_d1", "_d2").alias("digest"))
-        first_seen = versions.groupBy("file_name", "digest").agg(F.min("delivered_at").alias("archived_at"))
+        first = F.min(F.struct("delivered_at", "path")).alias("_first")
+        first_seen = versions.groupBy("file_name", "digest").agg(first).select("file_name", "digest", "_first.*")
         lines_path = f"{self.archive_path}/run_id={run_id}"
         index_run_path = f"{self.archive_index_path}/run_id={run_id}"
         with _table_lock(self.archive_path):
@@ -265,7 +264,7 @@ class HoldsWarehouse:
                 new_versions = new_versions.join(known, ["file_name", "digest"], "left_anti")
             new_versions = new_versions.cache()
             (
-                lines.join(small_side(new_versions).withColumnRenamed("archived_at", "delivered_at"), DELIVERY)
+                lines.join(small_side(new_versions), DELIVERY)
                 .select("file_name", F.col("delivered_at").alias("archived_at"), "digest", "id", "line")
                 .write.mode("overwrite")
                 .parquet(lines_path)
@@ -280,14 +279,18 @@ class HoldsWarehouse:
         return f"{self.root}/archive_versions"
 
     def archived_lines(self) -> DataFrame:
-        """The archive as numbered lines: each version dated by its archive time.
+        """The archive as numbered lines: each version dated by its archive time, with its digest as path.
 
         Lines of a run that stopped before it listed its versions don't count.
         """
         listed = self.spark.read.parquet(self.archive_index_path).select("run_id", "file_name", "digest")
         lines = self.spark.read.parquet(self.archive_path)
         return lines.join(listed, ["run_id", "file_name", "digest"], "left_semi").select(
-            "file_name", F.col("archived_at").alias("delivered_at"), "id", "line"
+            "file_name",
+            F.col("archived_at").alias("delivered_at"),
+            F.col("digest").cast("string").alias("path"),
+            "id",
+            "line",
         )
 
     def restore_from(self, source: "HoldsWarehouse") -> LoadResult:

@@ -107,10 +107,14 @@ SOURCE_HOLDS_SCHEMA = T.StructType(
     + [f for f in HOLDS_SCHEMA.fields if f.name in LINE_FIELDS and f.name != "item_type"]
 )
 
+# What tells deliveries apart: two folders can hold files of equal name and time. Lines from a table have no path.
+DELIVERY = ["file_name", "delivered_at", "path"]
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
         T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("path", T.StringType()),
         T.StructField("id", T.LongType()),
         T.StructField("line", T.StringType()),
         T.StructField("reject_reason", T.StringType()),
@@ -121,6 +125,7 @@ AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
         T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("path", T.StringType()),
         T.StructField("date_inserted", T.IntegerType()),
         T.StructField("lines", T.LongType()),
         T.StructField("inserted", T.LongType()),

@@ -7,22 +7,29 @@ and the raw line. ``number_lines`` turns that into line ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from circdesk.operators.joins import MAX_BROADCAST_ROWS
+from circdesk.operators.ingest import is_activity_name
+from circdesk.operators.joins import MAX_BROADCAST_ROWS, small_side
 from circdesk.operators.numbering import number_lines
+from circdesk.schema import DELIVERY
 
 # Lines of one delivery are numbered in byte ranges of this size, so that a
 # very large file is spread over many tasks.
 CHUNK_BYTES = 64 * 1024 * 1024
 
+NUMBERED_COLUMNS = [*DELIVERY, "id", "line"]
+
 
 def locate_table_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Located lines from a table of (file_name, delivered_at, byte_offset, line)."""
     return lines.select(
         "file_name",
         "delivered_at",
+        F.lit("").alias("path"),
         F.struct(
             F.lit(0).cast("long").alias("part_no"),
             F.lit("").alias("part"),
@@ -34,8 +41,8 @@ def locate_table_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Data
 
 
 def numbered_table_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """(file_name, delivered_at, id, line) from a table of delivered lines."""
-    return number_lines(locate_table_lines(lines, chunk_bytes)).select("file_name", "delivered_at", "id", "line")
+    """(file_name, delivered_at, path, id, line) from a table of delivered lines."""
+    return number_lines(locate_table_lines(lines, chunk_bytes)).select(*NUMBERED_COLUMNS)
 
 
 def _decoded(name: Column) -> Column:
@@ -54,24 +61,33 @@ def text_file_columns(text: DataFrame) -> DataFrame:
     )
 
 
-def locate_file_lines(files: DataFrame) -> DataFrame:
-    """Located lines from ``text_file_columns`` output (a static DataFrame).
+def _delivery_of_file() -> tuple[Column, Column]:
+    """Path and name of the delivery that a file belongs to, from its ``_path`` and ``_base``.
 
     A plain file is one delivery named after the file. A directory whose
     files are ``part-*`` outputs of a Spark write is one delivery named after
-    the directory (the value after the last '=' for a ``key=value`` folder), its lines
-    in part-number order. Rows carry ``delivery_path`` (the delivery's
-    identity) and ``_mtime`` (the file's modification time).
+    the directory (the value after the last '=' for a ``key=value`` folder).
     """
-    raw = files.withColumn("pos", F.monotonically_increasing_id())
     is_part = F.col("_base").startswith("part-")
     last_segment = F.substring_index(F.col("_path"), "/", -1)
     parent_path = F.col("_path").substr(F.lit(1), F.length("_path") - F.length(last_segment) - 1)
     parent = F.substring_index(F.substring_index(parent_path, "/", -1), "=", -1)
+    return F.when(is_part, parent_path).otherwise(F.col("_path")), F.when(is_part, parent).otherwise(F.col("_base"))
+
+
+def locate_file_lines(files: DataFrame) -> DataFrame:
+    """Located lines from ``text_file_columns`` output (a static DataFrame).
+
+    The parts of a delivery are ordered by part number. ``pos`` rises by one
+    from line to line of the same chunk, which is a part of a file that Spark
+    read at once. ``_mtime`` is the file's modification time.
+    """
+    path, name = _delivery_of_file()
+    is_part = F.col("_base").startswith("part-")
     part_no = F.substring_index(F.col("_base").substr(F.lit(6), F.length("_base")), "-", 1).try_cast("long")
-    return raw.select(
-        F.when(is_part, parent_path).otherwise(F.col("_path")).alias("delivery_path"),
-        F.when(is_part, parent).otherwise(F.col("_base")).alias("file_name"),
+    return files.withColumn("pos", F.monotonically_increasing_id()).select(
+        path.alias("path"),
+        name.alias("file_name"),
         "_mtime",
         F.struct(
             F.when(is_part, part_no).otherwise(F.lit(0)).alias("part_no"),
@@ -84,7 +100,7 @@ def locate_file_lines(files: DataFrame) -> DataFrame:
 
 
 def number_file_lines(files: DataFrame, file_count: int | None = None) -> DataFrame:
-    """(file_name, delivered_at, id, line) from ``text_file_columns`` output.
+    """(file_name, delivered_at, path, id, line) from ``text_file_columns`` output.
 
     Lines are numbered per delivery path; the delivery is dated by its newest
     file, from a per-delivery table. That table has at most one row per file,
@@ -92,18 +108,55 @@ def number_file_lines(files: DataFrame, file_count: int | None = None) -> DataFr
     bound it is broadcast; otherwise Spark plans the join.
     """
     located = locate_file_lines(files)
-    numbered = number_lines(located.drop("_mtime"), delivery=("delivery_path",))
-    arrival = located.groupBy("delivery_path").agg(
-        F.first("file_name").alias("file_name"), F.max("_mtime").alias("delivered_at")
-    )
+    numbered = number_lines(located.drop("_mtime"), delivery=("path",))
+    arrival = located.groupBy("path").agg(F.max("_mtime").alias("delivered_at"))
     if file_count is not None and file_count <= MAX_BROADCAST_ROWS:
         arrival = F.broadcast(arrival)
-    return numbered.drop("file_name").join(arrival, "delivery_path").select(
-        "file_name", "delivered_at", "id", "line"
-    )
+    return numbered.join(arrival, "path").select(*NUMBERED_COLUMNS)
 
 
 def scan_activity(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, delivered_at, id, line) for every delivery in a landing folder."""
+    """(file_name, delivered_at, path, id, line) for every delivery in a landing folder."""
     text = spark.read.option("recursiveFileLookup", "true").text(path)
     return number_file_lines(text_file_columns(text), file_count=len(text.inputFiles()))
+
+
+def number_stored_lines(stored: DataFrame) -> DataFrame:
+    """As ``number_file_lines``, from located lines that were stored as ``locate_file_lines`` gave them.
+
+    A line's number is its place in its chunk plus the lines of the chunks
+    before it. No line is shuffled or sorted: only the chunks are, one row each.
+    """
+    chunks = stored.groupBy("path", "chunk").agg(
+        F.min("pos").alias("_first"), F.count(F.lit(1)).alias("_lines"), F.max("_mtime").alias("_newest")
+    )
+    delivery = Window.partitionBy("path")
+    before = delivery.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = chunks.select(
+        "path",
+        "chunk",
+        (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+        F.max("_newest").over(delivery).alias("delivered_at"),
+    )
+    numbered = stored.join(small_side(starts), ["path", "chunk"]).withColumn("id", F.col("pos") + F.col("_shift"))
+    return numbered.select(*NUMBERED_COLUMNS)
+
+
+def escape_glob(path: str) -> str:
+    """The path with characters escaped that would otherwise match several files."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def list_deliveries(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row per delivery with an accepted name: path, file_name, files, bytes and modified_at. Opens no file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    path, name = _delivery_of_file()
+    found = files.select(
+        _decoded(F.col("_metadata.file_path")).alias("_path"),
+        _decoded(F.col("_metadata.file_name")).alias("_base"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+    ).select(path.alias("path"), name.alias("file_name"), "_size", "_mtime")
+    return found.where(is_activity_name()).groupBy("path", "file_name").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("_size").alias("bytes"), F.max("_mtime").alias("modified_at")
+    )

@@ -39,7 +39,7 @@ def test_plain_files_match_the_table_source(spark, scratch):
         golden.delivery(golden.SECOND_NAME, golden.SECOND_FILE, golden.T1),
         golden.delivery(golden.SECOND_NAME, golden.SECOND_FILE + ["", "EXTRA1|FILLED|1|2|T|N|1|0|0|BOOK|"], golden.T1.replace(day=9)),
     )
-    assert sorted(from_files.collect()) == sorted(numbered_table_lines(lines).collect())
+    assert sorted(from_files.drop("path").collect()) == sorted(numbered_table_lines(lines).drop("path").collect())
 
 
 def test_written_activity_files_read_back_in_order(spark, scratch):

@@ -197,3 +197,27 @@ def test_purge_can_be_undone_and_takes_early_days(spark, scratch):
     assert wh.undo_purge(purged.backup_path) == 6
     assert sorted(wh.holds().collect()) == before
     assert wh.undo_purge(purged.backup_path) == 0
+
+
+def test_versions_in_two_folders_are_archived_once_and_restored(spark, scratch):
+    wh = HoldsWarehouse(spark, scratch + "/wh")
+    wh.create()
+    later = golden.T1.replace(day=9)
+    repaired = list(golden.FIRST_FILE)
+    repaired[6] = "SOUTH2|CANCELLED|20231101|20231001|T|N|0|0|0|BOOK|"
+
+    def two_copies(lines, at):
+        once = numbered_table_lines(golden.activity_lines(spark, golden.delivery(golden.FIRST_NAME, lines, at)))
+        return once.withColumn("path", F.lit("a")).union(once.withColumn("path", F.lit("b")))
+
+    for lines, at in ((golden.FIRST_FILE, golden.T0), (repaired, later)):
+        both = two_copies(lines, at)
+        wh.load(both)
+        assert wh.archive(both).count() == len(lines)
+        assert wh.archive(both).count() == 0
+    assert wh.audit().count() == 4
+    target = HoldsWarehouse(spark, scratch + "/restored")
+    target.create()
+    target.restore_from(wh)
+    assert 7 in {r.id for r in target.holds().collect()}
+    assert sorted(target.holds().collect()) == sorted(wh.holds().collect())
