@@ -4,7 +4,8 @@
     spark-submit -m circdesk ... (or any launcher that runs this module)
 
 The job's result is written as Parquet to ``--output`` (an existing path is an
-error) and/or its first rows are printed with ``--show``.
+error) and/or its first rows, by branch or whatever column comes first, are
+printed with ``--show``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from circdesk.operators.reports import order_report
 from circdesk.plans import jobs
 from circdesk.session import build_session
 
@@ -42,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show or not args.output:
-        result.show(args.show or 20, truncate=False)
+        order_report(result).show(args.show or 20, truncate=False)
 
 
 if __name__ == "__main__":

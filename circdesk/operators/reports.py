@@ -10,11 +10,13 @@ shuffle proportional to distinct items rather than to events.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from circdesk.operators.joins import small_side
+from circdesk.session import work_dir
 
 HOLD_REPORT_KEYS = ["pickup_library", "inactive_reason", "item_type"]
 FILLED = "FILLED"
@@ -55,15 +57,6 @@ def holds_by_branch(holds: DataFrame, start: int, end: int) -> DataFrame:
     )
 
 
-def join_checkout_items(checkouts: DataFrame, items: DataFrame) -> DataFrame:
-    """Checkouts with their catalog item type: unknown and null ids drop, listed-twice ids double.
-
-    Reports use ``matched_checkout_counts`` instead, which counts per item
-    before joining; this row-level form is for callers that need each row.
-    """
-    return checkouts.join(items.select("item_id", "item_type"), "item_id")
-
-
 def matched_checkout_counts(checkouts: DataFrame, items: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Checkouts matched to catalog rows on item_id, counted per ``keys`` + item_type.
 
@@ -279,56 +272,81 @@ def turnover_by_group(
 
 
 # --------------------------------------------------------- ranges in one go
-def report_by_ranges(holds: DataFrame, ranges: DataFrame) -> DataFrame:
-    """holds_by_branch for every (request_id, start_key, end_key) in one pass.
+def period_bounds(points: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Which periods of each width have points (``at``), with the first and the last of these."""
+    periods = F.array(*[F.struct(F.lit(w).alias("width"), F.floor(F.col("at") / w).alias("period")) for w in widths])
+    return (
+        points.select("at", F.inline(periods))
+        .groupBy("width", "period")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    )
+
 
-    Holds are first counted per inactive day and report keys; each range is
-    spread over the years it covers, so the join is an equi-join on year
-    followed by the exact day test. Overlapping ranges each count a hold.
+def range_pieces(ranges: DataFrame, bounds: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each range (``low`` to ``high``) as the fewest periods that hold the same points.
+
+    Widths fall, and each divides the one before; the last is 1. A period
+    belongs to a range as a whole when all its points do. Only periods with
+    points are looked at, and only the two at the ends of a range are cut up.
     """
-    daily = (
-        holds.groupBy("date_inactive", *HOLD_REPORT_KEYS)
-        .agg(F.count("item_type").alias("_n"))
-        .withColumn("_year", F.floor(F.col("date_inactive") / 10000))
-    )
-    spread = ranges.filter(F.col("start_key") <= F.col("end_key")).withColumn(
-        "_year",
-        F.explode(F.sequence(F.floor(F.col("start_key") / 10000), F.floor(F.col("end_key") / 10000))),
-    )
+    names = ranges.columns
+    years = F.sequence(F.floor(F.col("low") / widths[0]), F.floor(F.col("high") / widths[0]))
+    rest = ranges.where("low <= high").select(*names, F.explode(years).alias("within"))
+    pieces = []
+    for width, above in zip(widths, [widths[0], *widths]):
+        here = bounds.where(F.col("width") == width).withColumn("within", F.floor(F.col("first") / above))
+        met = rest.join(here, "within").where("first <= high AND last >= low")
+        whole = F.expr("first >= low AND last <= high")
+        pieces.append(met.where(whole).select(*names, "width", "period"))
+        rest = met.where(~whole).select(*names, F.col("period").alias("within"))
+    return reduce(DataFrame.unionByName, pieces)
+
+
+def _sum_over_ranges(counts: DataFrame, ranges: DataFrame, keys: Sequence[str], widths: Sequence[int]) -> DataFrame:
+    """The sum of ``n`` over the points ``at`` of each range, per range and keys.
+
+    Counts are stored, then summed for periods of all widths, and joined to
+    the periods that make up each range.
+    """
+    spark = counts.sparkSession
+    folder = work_dir(spark, "counts_by_day")
+    counts.write.parquet(folder)
+    counts = spark.read.schema(counts.schema).parquet(folder)
+    periods = F.array(*[F.struct(F.lit(w).alias("width"), F.floor(F.col("at") / w).alias("period")) for w in widths])
+    by_period = counts.select(*keys, "n", F.inline(periods)).groupBy("width", "period", *keys).agg(F.sum("n").alias("n"))
+    pieces = range_pieces(ranges, period_bounds(counts.select("at").distinct(), widths), widths)
     return (
-        daily.join(small_side(spread.select("request_id", "start_key", "end_key", "_year")), "_year")
-        .filter(F.col("date_inactive").between(F.col("start_key"), F.col("end_key")))
-        .groupBy("request_id", "start_key", "end_key", *HOLD_REPORT_KEYS)
-        .agg(F.sum("_n").cast("long").alias("holds"))
+        by_period.join(small_side(pieces), ["width", "period"])
+        .groupBy("request_id", "start_key", "end_key", *keys)
+        .agg(F.sum("n").cast("long").alias("n"))
     )
 
 
+def report_by_ranges(holds: DataFrame, ranges: DataFrame) -> DataFrame:
+    """holds_by_branch for every (request_id, start_key, end_key) in one pass.
+
+    Holds are counted per day, month and year they ended in; a range takes
+    whole years and months where it can. Overlapping ranges each count a hold.
+    """
+    daily = holds.groupBy(F.col("date_inactive").alias("at"), *HOLD_REPORT_KEYS).agg(F.count("item_type").alias("n"))
+    asked = ranges.select("request_id", "start_key", "end_key", F.col("start_key").alias("low"), F.col("end_key").alias("high"))
+    return _sum_over_ranges(daily, asked, HOLD_REPORT_KEYS, [10_000, 100, 1]).withColumnRenamed("n", "holds")
+
+
 def checkouts_by_ranges(checkouts: DataFrame, items: DataFrame, ranges: DataFrame, whole_day: bool = False) -> DataFrame:
     """checkouts_by_branch for every (request_id, start_key, end_key) in one pass.
 
-    Checkouts are counted per (day, midnight or not, branch, item type) first; a
-    range takes days start..end-1 whole and, by default, only the midnight
-    checkouts of its end day (all of them with ``whole_day``).
+    Each day is two points: its midnight and the rest of it. A range ends with
+    the midnight of its end day or, with ``whole_day``, with the rest of that day.
     """
-    day = F.floor(F.col("checkout_ts") / F.lit(10**6)).alias("_day")
-    midnight = (F.col("checkout_ts") % F.lit(10**6) == 0).alias("_midnight")
-    per_day = matched_checkout_counts(checkouts, items, [day, midnight, "branch"]).withColumn(
-        "_year", F.floor(F.col("_day") / 10000)
-    )
-    spread = ranges.filter(F.col("start_key") <= F.col("end_key")).withColumn(
-        "_year",
-        F.explode(F.sequence(F.floor(F.col("start_key") / 10000), F.floor(F.col("end_key") / 10000))),
-    )
-    last_day_ok = F.lit(True) if whole_day else F.col("_midnight")
-    in_range = (F.col("_day") >= F.col("start_key")) & (
-        (F.col("_day") < F.col("end_key")) | ((F.col("_day") == F.col("end_key")) & last_day_ok)
-    )
-    return (
-        per_day.join(small_side(spread.select("request_id", "start_key", "end_key", "_year")), "_year")
-        .filter(in_range)
-        .groupBy("request_id", "start_key", "end_key", "branch", "item_type")
-        .agg(F.sum("checkouts").cast("long").alias("checkouts"))
+    midnight = F.col("checkout_ts") % F.lit(10**6) == 0
+    at = (F.floor(F.col("checkout_ts") / F.lit(10**6)) * 2 + F.when(midnight, 0).otherwise(1)).alias("at")
+    per_day = matched_checkout_counts(checkouts, items, [at, "branch"]).withColumnRenamed("checkouts", "n")
+    low, high = F.col("start_key").cast("long") * 2, F.col("end_key").cast("long") * 2 + int(whole_day)
+    asked = ranges.where("start_key <= end_key").select(
+        "request_id", "start_key", "end_key", low.alias("low"), high.alias("high")
     )
+    return _sum_over_ranges(per_day, asked, ["branch", "item_type"], [20_000, 200, 1]).withColumnRenamed("n", "checkouts")
 
 
 def yearly_hold_backfill(holds: DataFrame) -> DataFrame:

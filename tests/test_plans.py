@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from circdesk.operators import reports, retention
+from circdesk.operators.joins import small_side
 from circdesk.plans.warehouse import HoldsWarehouse
 from circdesk.sources.activity import numbered_table_lines
 from tests import golden
@@ -29,3 +30,12 @@ def test_checkout_report_aggregates_before_the_join(spark):
     join_at = plan.find("Join")
     assert join_at > 0 and plan.find("HashAggregate", join_at) > join_at
     assert "EvalPython" not in plan
+
+
+def test_large_sides_are_never_broadcast(spark):
+    # Spark takes the exploded side for as small as the one row that it comes from.
+    side = spark.range(1).selectExpr("explode(sequence(1, 1000)) AS id")
+    rows = spark.range(10)
+    assert "BroadcastHashJoin" in _plan(rows.join(small_side(side, max_rows=1000), "id"))
+    assert "BroadcastHashJoin" in _plan(rows.join(side, "id"))
+    assert "SortMergeJoin" in _plan(rows.join(small_side(side, max_rows=999), "id"))

@@ -88,6 +88,22 @@ def test_report_by_ranges_matches_one_report_per_range(spark):
     assert together == single
 
 
+def test_ranges_are_cut_into_few_periods(spark):
+    days = [0, 20211231, 20220101, 20220131, 20220231, 20221130, 20230105, 20230106, 20230201]
+    widths = [10_000, 100, 1]
+    bounds = reports.period_bounds(spark.createDataFrame([(d,) for d in days], "at long"), widths)
+    asked = {"junk": (0, 99999999), "year": (20220101, 20221231), "part": (20220201, 20230105), "none": (20240101, 20250101), "back": (2, 1)}
+    ranges = spark.createDataFrame([(k, *v) for k, v in asked.items()], "request_id string, low int, high int")
+    found = {}
+    for r in reports.range_pieces(ranges, bounds, widths).collect():
+        found.setdefault(r.request_id, set()).add((r.width, r.period))
+    assert found == {
+        "junk": {(10_000, y) for y in (0, 2021, 2022, 2023)},
+        "year": {(10_000, 2022)},
+        "part": {(100, 202202), (100, 202211), (1, 20230105)},
+    }
+
+
 def test_checkouts_by_ranges_matches_one_report_per_range(spark):
     co, it = golden.checkouts(spark), golden.items(spark)
     ranges = spark.createDataFrame(
@@ -131,3 +147,9 @@ def test_hold_share_all_types_is_ratio_of_sums(spark):
     assert total.filled == sum(r.filled for r in parts)
     assert total.checkouts == sum(r.checkouts for r in parts)
     assert abs(total.share - total.filled / total.checkouts) < 1e-12
+
+
+def test_reports_are_ordered_by_branch_with_null_first(spark):
+    rows = [("b", 1), ("B", 2), (None, 3), ("", 4), ("b", 0)]
+    ordered = reports.order_report(spark.createDataFrame(rows, "branch string, n int").repartition(3)).collect()
+    assert [tuple(r) for r in ordered] == [(None, 3), ("", 4), ("B", 2), ("b", 0), ("b", 1)]
