@@ -14,14 +14,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Labelled rows that a fit reads at most: half fill the dictionaries, half set the probabilities.
+#: Labelled rows that a fit reads at most: half may fill the dictionaries, half set the probabilities.
 SAMPLE_ROWS = 12_000
+#: Texts that a dictionary takes at most, chosen by a hash of their id.
+DICTIONARY_ROWS = 1000
 #: Each text gives a slice of this many characters at most, and less where there are texts enough.
 SLICE_CHARS = 2000
-LEAST_SLICE = 400
 DICTIONARY_BYTES = 400_000
 PIECE_BYTES = 300
 LEVEL = 3
@@ -35,8 +36,9 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _dictionary(slices: list[str]) -> bytes:
-    width = max(LEAST_SLICE, DICTIONARY_BYTES // len(slices))
-    return "\n".join(text[:width] for text in slices).encode("utf-8", "replace")[:DICTIONARY_BYTES]
+    """Equal shares of the dictionary for all slices, so that each has its part."""
+    width = DICTIONARY_BYTES // len(slices) - 1
+    return b"\n".join(text.encode("utf-8", "replace")[:width] for text in slices)
 
 
 def size_features(text: str | None, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> list[float]:
@@ -103,12 +105,19 @@ def _features_udf(good: bytes, bad: bytes):
 
 
 def train_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    sample_rows: int = SAMPLE_ROWS,
+    dictionary_rows: int = DICTIONARY_ROWS,
 ) -> QualityModel:
     """Fit a model on labelled documents: ``labels`` has the document id and ``quality`` (1 good, 0 bad).
 
-    At most ``sample_rows`` labelled rows are used, chosen by a hash of their
-    id. Rows without a label are ignored; of several labels the lowest counts.
+    At most ``sample_rows`` labelled ids are used, chosen by a hash, and of
+    these at most ``dictionary_rows`` in each dictionary. Rows without a label
+    are ignored; of several labels the lowest counts, and of several texts with
+    one id the first in order.
     With labels of one kind only, each text scores that kind; without labels, 1.
     """
     key = F.xxhash64(id_col)
@@ -119,14 +128,18 @@ def train_quality(
         .orderBy(key, id_col)
         .limit(sample_rows)
     )
-    texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(sample), id_col)
+    labelled = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(sample), id_col)
+    texts = labelled.groupBy(id_col, "quality").agg(F.min("text").alias("text"))  # one for each id, however often it occurs
     for_dictionary = F.pmod(F.shiftright(key, 8), F.lit(2)) == 0
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - SLICE_CHARS) / 2)).cast("int")
+    by_hash = Window.partitionBy("quality").orderBy(key, id_col)
     slices = (
         texts.where(for_dictionary & (F.length("text") > 0))
-        .select(id_col, "quality", F.substring("text", middle, F.lit(SLICE_CHARS)).alias("text"))
+        .withColumn("place", F.row_number().over(by_hash))
+        .where(F.col("place") <= dictionary_rows)
+        .select("place", "quality", F.substring("text", middle, F.lit(SLICE_CHARS)).alias("text"))
         .toPandas()
-        .sort_values([id_col, "text"])
+        .sort_values(["quality", "place"])
     )
     known = set(slices.quality)
     if len(known) < 2:
