@@ -12,11 +12,12 @@ from circdesk.llm.near_duplicates import near_duplicates
 from circdesk.llm.packing import pack_documents
 from circdesk.llm.quality import quality_score, train_quality
 from circdesk.llm.repeated_text import remove_repeats
-from circdesk.llm.secrets import BASE_RULES, RULES, find_secrets, span_list
+from circdesk.llm.secrets import BASE_RULES, RULES, scan_with_ledger, span_list
 from circdesk.llm.sharding import assign_shards
 from circdesk.llm.token_matrix import token_matrix
 from circdesk.llm.urls import PATTERN_RULES, SITE_RULES, judge_urls
 from circdesk.llm.whitening import whiten
+from circdesk.session import work_dir
 from circdesk.sources.tables import read_table
 
 #: A text is kept from this probability of being good.
@@ -33,7 +34,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of the basic kinds."""
-    found = find_secrets(read_table(spark, data_dir, "documents"))
+    found = scan_with_ledger(read_table(spark, data_dir, "documents"), work_dir(spark, "secrets_ledger"))
     count = lambda n: F.size(F.filter("spans", lambda s: s["rule"] == n)).cast("long")
     basic = F.filter("spans", lambda s: s["rule"] < len(BASE_RULES))
     return found.select(

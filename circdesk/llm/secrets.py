@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,7 @@ MORE_RULES = [
 ]
 RULES = BASE_RULES + MORE_RULES
 SPANS = "array<struct<start:int,rule:int,end:int>>"
+LEDGER = f"content string, rules array<string>, spans {SPANS}"
 
 
 def rule_spans(text: Column, rule: SecretRule, number: int) -> Column:
@@ -114,22 +116,52 @@ def find_secrets(docs: DataFrame, rules: list[SecretRule] = RULES, ledger: DataF
 
     Each span has ``start``, ``rule`` (its number in ``rules``) and ``end``; they
     are sorted in this order. A null or empty text has none. Repeated rows are
-    returned each. A ledger counts only for rules that are in ``rules`` with the
-    same version, and has to come from the same list of rules.
+    returned each. A ledger has to come from the same list of rules, in which
+    versions may have been raised since.
     """
     versions = address_contents(docs.select("doc_id", "text"))
     found = scan_new(versions, rules, ledger).select("content", "spans")
     if ledger is not None:
-        current = F.array(*[F.lit(rule.label) for rule in rules])
-        earlier = ledger.where(F.arrays_overlap("rules", current)).select("content", "spans")
-        found = (
-            found.union(earlier)
-            .groupBy("content")
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
-        )
+        found = found.union(_current_spans(ledger, rules))
+        found = found.groupBy("content").agg(_joined_spans())
+    return _of_documents(versions, found)
+
+
+def _current_spans(ledger: DataFrame, rules: list[SecretRule]) -> DataFrame:
+    """Contents of a ledger with the spans that rules found in their present versions."""
+    current = F.array(*[F.lit(rule.label) for rule in rules])
+    is_current = lambda span: F.array_contains("rules", F.get(current, span["rule"]))
+    return ledger.where(F.arrays_overlap("rules", current)).select("content", F.filter("spans", is_current).alias("spans"))
+
+
+def _joined_spans() -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")
+
+
+def _of_documents(versions: DataFrame, found: DataFrame) -> DataFrame:
     return versions.select("doc_id", "content").join(found, "content").select("doc_id", "content", "spans")
 
 
+def scan_with_ledger(docs: DataFrame, ledger_path: str, rules: list[SecretRule] = RULES) -> DataFrame:
+    """As ``find_secrets``, by a ledger that is kept as a table at ``ledger_path``.
+
+    The ledger is brought up to date first: it grows by contents that it lacks
+    and by rules that are new or raised since. Scanning the same documents again
+    adds nothing. A missing table is started.
+    """
+    spark = docs.sparkSession
+    versions = address_contents(docs.select("doc_id", "text"))
+    try:
+        ledger = spark.read.schema(LEDGER).parquet(ledger_path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None
+    scan_new(versions, rules, ledger).write.mode("append").parquet(ledger_path)
+    found = _current_spans(spark.read.schema(LEDGER).parquet(ledger_path), rules)
+    return _of_documents(versions, found.groupBy("content").agg(_joined_spans()))
+
+
 def span_list(spans: Column, rules: list[SecretRule]) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     kinds = F.array(*[F.lit(rule.kind) for rule in rules])
