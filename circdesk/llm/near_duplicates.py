@@ -76,7 +76,8 @@ def signatures(docs: DataFrame, bands: int, rows: int, words: int = WORDS) -> Da
                 names=["doc_id", "text_hash", "set_key", "bands"],
             )
 
-    return docs.mapInArrow(sign, "doc_id long, text_hash long, set_key binary, bands array<long>")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(sign, f"doc_id {kind}, text_hash long, set_key binary, bands array<long>")
 
 
 def shared_counts(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
@@ -143,6 +144,7 @@ def near_duplicates(
     documents connected by links, ``links`` the number of other documents linked
     directly, copies included. A null text or one without words is linked with
     nothing. Repeated rows are copies of each other; other columns are ignored.
+    Ids can be of any type that has an order.
     """
     bands, rows = choose_bands(similarity, recall)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
 from circdesk.llm.best_fit import best_fit_decreasing
 from circdesk.llm.tokens import default_tokenizer, word_encoder
@@ -88,6 +89,8 @@ def pack_documents(
     columns are ignored, and an empty table gives an empty result.
     """
     path = tokenizer or default_tokenizer()
+    id_type = docs.schema[id_col].dataType
+    arrow_type = to_arrow_type(id_type)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = _first_sequence()
@@ -95,7 +98,7 @@ def pack_documents(
             parts = zip(b.doc.tolist(), b.start.tolist(), b.length.tolist(), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([b.doc_ids[d] for d in b.doc.tolist()], pa.int64()),
+                    pa.array([b.doc_ids[d] for d in b.doc.tolist()], arrow_type),
                     pa.array(b.start),
                     pa.array(b.length),
                     pa.array([b.ids[d][s : s + n].astype("<u4").tobytes() for d, s, n in parts], pa.binary()),
@@ -107,5 +110,5 @@ def pack_documents(
             )
             first += int(b.window.max()) + 1
 
-    schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    schema = f"doc_id {id_type.simpleString()}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     return docs.select(id_col, text_col).mapInArrow(pack, schema)
