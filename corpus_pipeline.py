@@ -36,8 +36,13 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies. Rows that share an id stay or go together."""
-    return _without(docs, near_duplicates(docs).where("class_id < doc_id"))
+    """The document with the smallest id of each group of near copies, and one of rows equal in id and text.
+
+    Different texts that share an id are told apart.
+    """
+    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text")))
+    copies = near_duplicates(keyed, id_col="key").where("class_id < doc_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(copies, "key", "left_anti").dropDuplicates(["key"]).select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
