@@ -57,6 +57,12 @@ def holds_by_branch(holds: DataFrame, start: int, end: int) -> DataFrame:
     )
 
 
+def holds_by_branch_from_counts(counts: DataFrame, start: int, end: int) -> DataFrame:
+    """``holds_by_branch`` from counts of holds per day, branch, reason and item type."""
+    has_type = F.when(F.col("item_type").isNotNull(), F.col("holds")).otherwise(0)
+    return filter_inactive_range(counts, start, end).groupBy(*HOLD_REPORT_KEYS).agg(F.sum(has_type).alias("holds"))
+
+
 def matched_checkout_counts(checkouts: DataFrame, items: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Checkouts matched to catalog rows on item_id, counted per ``keys`` + item_type.
 

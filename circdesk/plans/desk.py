@@ -36,9 +36,10 @@ CHECKOUTS_HEADERS = ["Branch", "Item type", "Count"]
 
 
 def open_warehouse(spark: SparkSession, root: str) -> HoldsWarehouse:
-    """The holds warehouse stored at ``root``, created if there is none."""
+    """The holds warehouse stored at ``root``, created if there is none. It keeps counts for the reports."""
     warehouse = HoldsWarehouse(spark, root)
     warehouse.create()
+    warehouse.keep_counts()
     return warehouse
 
 
@@ -52,8 +53,9 @@ def publish(report: DataFrame, path: str, headers: list[str], start: int, end: i
 
 
 def publish_holds(warehouse: HoldsWarehouse, start: int, end: int, path: str) -> tuple[int, int]:
-    """The holds report for a range of days, over the table as it is now."""
-    return publish(reports.holds_by_branch(warehouse.holds(), start, end), path, HOLDS_HEADERS, start, end)
+    """The holds report for a range of days, from the counts of the table as it is now."""
+    report = reports.holds_by_branch_from_counts(warehouse.hold_counts(), start, end)
+    return publish(report, path, HOLDS_HEADERS, start, end)
 
 
 def publish_checkouts(spark: SparkSession, data_dir: str, start: int, end: int, path: str) -> tuple[int, int]:

@@ -594,6 +594,11 @@ latest AS (
 SELECT * EXCLUDE (file_name, delivered_at, arrival, age) FROM latest WHERE age = 1"""
 
 
+KEEP_REPORT_COUNTS_SQL = f"""
+SELECT date_inactive, pickup_library, inactive_reason, item_type, count(*) AS holds
+FROM ({LOAD_CORRECTIONS_SQL}) WHERE date_inserted > 20210630 GROUP BY ALL"""
+
+
 def _real_day(key: str) -> str:
     """A day key as a date, null unless it has eight digits and is in the calendar."""
     return f"CASE WHEN {key} >= 10000000 THEN CAST(try_strptime(CAST({key} AS VARCHAR), '%Y%m%d') AS DATE) END"

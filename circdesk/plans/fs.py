@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return bool(fs.globStatus(hpath))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -31,6 +31,7 @@ from circdesk.sources.tables import read_table
 REPORT_START, REPORT_END = 20220101, 20221231
 DEFAULT_MILESTONE, EARLIER_MILESTONE = "20220630", "20210630"
 EXTRACT_AS_OF, EXTRACT_DAYS = 20230101, 90
+COUNTS_CUTOFF = dt.datetime(2022, 7, 1, tzinfo=dt.timezone.utc)
 NEW_DELIVERY_CUTOFF = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 LATE_GRACE_DAYS = 2
 
@@ -364,6 +365,22 @@ def load_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.holds()
 
 
+def keep_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of holds kept through two loads, corrections, two purges and the return of the second's rows."""
+    wh = _new_warehouse(spark, "keep_report_counts")
+    wh.keep_counts()
+    lines = delivered_lines(spark, data_dir)
+    early = F.col("delivered_at") < F.lit(COUNTS_CUTOFF)
+    wh.load(lines.filter(early))
+    wh.load(lines.filter(~early))
+    wh.apply_corrections(lines)
+    wh.purge(EARLIER_MILESTONE)
+    backup = wh.purge(DEFAULT_MILESTONE).backup_path
+    if backup:
+        wh.undo_purge(backup)
+    return wh.hold_counts()
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-delivery outcome of loading every delivery into an empty table."""
     wh = _new_warehouse(spark, "load_audit")

@@ -9,10 +9,12 @@ Layout under the warehouse root (a folder every executor can reach):
 * ``archive/run_id=<run>/``     raw lines of every distinct file version, with
                    ``archive_versions/run_id=<run>/`` listing the versions;
 * ``backups/``     pipe-delimited dumps written before each purge;
-* ``holds-<id>/``  the table after ``cluster`` or ``apply_corrections``;
+* ``counts/``      holds per day, branch, reason and item type of each batch,
+                   once ``keep_counts`` has started them;
+* ``holds-<id>/``  the table after ``cluster``;
 * ``_runs/<id>/``  per-load staging; ``inserted`` stays as the record of what
-                   the load added, the classified lines are removed when the
-                   load has committed.
+                   the load added and ``corrected`` of what corrections changed,
+                   the classified lines are removed when the load has committed.
 
 Loads are idempotent: a key already stored is never written again, so a
 repeated or retried load inserts nothing. The key check and the append run
@@ -45,9 +47,21 @@ from circdesk.operators.ingest import (
 from circdesk.operators import retention
 from circdesk.operators.joins import small_side
 from circdesk.plans import fs
-from circdesk.schema import AUDIT_SCHEMA, DELIVERY, HOLDS_COLUMNS, HOLDS_SCHEMA, KEY, LINE_FIELDS, QUARANTINE_SCHEMA
+from circdesk.schema import (
+    AUDIT_SCHEMA,
+    COUNT_KEYS,
+    COUNTS_SCHEMA,
+    DELIVERY,
+    HOLDS_COLUMNS,
+    HOLDS_SCHEMA,
+    KEY,
+    LINE_FIELDS,
+    QUARANTINE_SCHEMA,
+)
 from circdesk.sources.sinks import read_row_dump, write_row_dump
 
+_KEY_TYPES = "date_inserted int, id long"
+
 log = logging.getLogger(__name__)
 
 _LOCKS: dict[str, threading.Lock] = {}
@@ -133,6 +147,8 @@ class HoldsWarehouse:
             fs.make_folder(self.spark, self.table_path)
             self._attach()
             self._record_location()
+            if self.has_counts():
+                self._recount(self._batch_counts())
         elif self.spark.catalog.tableExists(self.table_name):
             return
         elif fs.exists(self.spark, self.table_path):
@@ -202,6 +218,9 @@ class HoldsWarehouse:
                 rows = to_append.select(*LINE_FIELDS, "id", "date_inserted")
                 laid_out = rows.repartitionByRange("date_inserted", "id")
                 laid_out.sortWithinPartitions("date_inserted", "id").write.insertInto(self.table_name)
+            if self.has_counts():
+                with _timed("counts", run_id):
+                    self._recount(spark.read.schema(to_append.schema).parquet(inserted_path))
 
         inserted = spark.read.schema(to_append.schema).parquet(inserted_path)
         audit_path = f"{self.root}/audit/run_id={run_id}"
@@ -226,6 +245,49 @@ class HoldsWarehouse:
         """Every rejected line of every load, with its run id."""
         return self.spark.read.parquet(f"{self.root}/quarantine")
 
+    # ---------------------------------------------------------------- counts
+    @property
+    def counts_path(self) -> str:
+        return f"{self.root}/counts"
+
+    def has_counts(self) -> bool:
+        return fs.exists(self.spark, self.counts_path)
+
+    def keep_counts(self) -> None:
+        """Count the stored holds once, and from now on recount each batch that a step changes."""
+        with _table_lock(self.root):
+            if not self.has_counts():
+                fs.make_folder(self.spark, self.counts_path)
+                self._recount(self.holds())
+
+    def _batch_counts(self) -> DataFrame:
+        return self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path)
+
+    def hold_counts(self) -> DataFrame:
+        """Stored holds per day they ended, branch, reason and item type, without reading them."""
+        counted = self._batch_counts().filter(F.col("holds") > 0)
+        return counted.groupBy(*COUNT_KEYS).agg(F.sum("holds").alias("holds"))
+
+    def _recount(self, changed: DataFrame) -> None:
+        """Count the batches that ``changed`` names anew, replacing their counts. One without holds gets a zero."""
+        batches = changed.select("date_inserted").distinct()
+        days = [r[0] for r in batches.collect()]  # calendar days
+        counts = (
+            self.spark.table(self.table_name)
+            .filter(F.col("date_inserted").isin(days))
+            .groupBy("date_inserted", *COUNT_KEYS)
+            .agg(F.count(F.lit(1)).alias("holds"))
+        )
+        zeros = self.spark.createDataFrame([(day, 0) for day in days], "date_inserted int, holds long")
+        (
+            counts.unionByName(zeros, allowMissingColumns=True)
+            .repartition("date_inserted")
+            .write.partitionBy("date_inserted")
+            .option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .parquet(self.counts_path)
+        )
+
     # --------------------------------------------------------------- archive
     @property
     def archive_path(self) -> str:
@@ -315,6 +377,8 @@ class HoldsWarehouse:
             selected = retention.select_expired(self.holds(), m)
             n_selected = selected.count()
             if n_selected == 0:
+                if self.has_counts():  # a purge that stopped part way may have left some
+                    self._recount(self._batch_counts().filter((F.col("date_inserted") <= m) & (F.col("holds") > 0)))
                 return PurgeResult(m, 0, [], None)
             backup_path = backup_path or f"{self.root}/backups/purge-{m}-{uuid.uuid4().hex[:12]}"
             write_row_dump(selected, backup_path)
@@ -324,6 +388,8 @@ class HoldsWarehouse:
                 raise RuntimeError(f"backup at {backup_path} has {stats['n']} rows, expected {n_selected}")
             batches = sorted(stats["dates"])
             self._drop_batches(batches)
+            if self.has_counts():
+                self._recount(backup)
         return PurgeResult(m, n_selected, batches, backup_path)
 
     def undo_purge(self, backup_path: str) -> int:
@@ -335,6 +401,8 @@ class HoldsWarehouse:
             )
             restored = missing.count()
             missing.repartitionByRange("date_inserted", "id").write.insertInto(self.table_name)
+            if self.has_counts():
+                self._recount(backup)
         return restored
 
     def _drop_batches(self, batches: list[int]) -> None:
@@ -372,28 +440,71 @@ class HoldsWarehouse:
             self._rewrite(self.holds(), by)
         return self.table_path
 
-    def apply_corrections(self, numbered: DataFrame) -> int:
+    def apply_corrections(self, numbered: DataFrame, run_id: str | None = None) -> int:
         """Let the last valid line of each stored key replace its hold; returns how many holds changed.
 
         Keys that aren't stored stay out, and a later line that fails the checks
-        changes nothing. Deliveries are ordered as in ``load``. When holds
-        change, the whole table is written anew, as in ``cluster``.
+        changes nothing. Deliveries are ordered as in ``load``; one that is
+        older than the delivery a hold comes from changes nothing either. Only
+        batches with changed holds are written anew. Their rows are stored
+        first, so a run that stopped while replacing them can be repeated with
+        its ``run_id``.
         """
+        spark = self.spark
+        path = f"{self.root}/_runs/{run_id or uuid.uuid4().hex[:16]}/corrected"
+        rows_path = f"{path}_batches"
         lines = classify_lines(activity_deliveries(numbered)).filter(F.col("reject_reason").isNull())
         last = lines.groupBy(*KEY).agg(F.max(F.struct("delivered_at", "file_name", *LINE_FIELDS)).alias("_last"))
         with _table_lock(self.root):
-            matched = self.holds().join(last, KEY, "left")
-            differs = F.lit(False)
-            for name in LINE_FIELDS:
-                differs = differs | ~F.col(name).eqNullSafe(F.col(f"_last.{name}"))
-            changed = F.col("_last").isNotNull() & differs
-            corrected = matched.select(
-                *[F.when(changed, F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) for c in LINE_FIELDS], *KEY
+            if not fs.is_complete(spark, path):
+                batches = [r[0] for r in lines.select("date_inserted").distinct().collect()]  # calendar days
+                stored = self.holds().filter(F.col("date_inserted").isin(batches))
+                differs = F.lit(False)
+                for name in LINE_FIELDS:
+                    differs = differs | ~F.col(name).eqNullSafe(F.col(f"_last.{name}"))
+                found = stored.join(last, KEY).filter(differs).select(*KEY, "_last.*")
+                self._without_older(found, batches).write.mode("overwrite").parquet(path)
+            changed = spark.read.parquet(path)
+            days = [r[0] for r in changed.select("date_inserted").distinct().collect()]
+            if not days:
+                return 0
+            if not fs.is_complete(spark, rows_path):
+                rows = self.holds().filter(F.col("date_inserted").isin(days))
+                kept = rows.join(changed, KEY, "left_anti")
+                kept.unionByName(changed.select(*rows.columns)).write.parquet(rows_path, mode="overwrite")
+            (
+                spark.read.parquet(rows_path)
+                .repartitionByRange("date_inserted", "id")
+                .sortWithinPartitions("date_inserted", "id")
+                .write.partitionBy("date_inserted")
+                .option("partitionOverwriteMode", "dynamic")
+                .mode("overwrite")
+                .parquet(self.table_path)
             )
-            count = matched.filter(changed).count()
-            if count:
-                self._rewrite(corrected, ("id",))
-        return count
+            spark.catalog.refreshTable(self.table_name)
+            if self.has_counts():
+                self._recount(changed)
+            fs.remove_own(spark, rows_path)
+        return changed.count()
+
+    def _without_older(self, found: DataFrame, batches: list[int]) -> DataFrame:
+        """Corrections from deliveries no older than those that loads and corrections took the same keys from."""
+        taken = None
+        for record in ("inserted", "corrected"):
+            files = f"{self.root}/_runs/*/{record}"
+            if fs.matches(self.spark, files):
+                rows = self.spark.read.schema(f"{_KEY_TYPES}, delivered_at timestamp, file_name string").parquet(files)
+                taken = rows if taken is None else taken.unionByName(rows)
+        if taken is None:
+            return found
+        delivery = F.struct("delivered_at", "file_name")
+        latest = (
+            taken.filter(F.col("date_inserted").isin(batches))
+            .join(found.select(*KEY), KEY, "left_semi")
+            .groupBy(*KEY)
+            .agg(F.max(delivery).alias("_taken"))
+        )
+        return found.join(latest, KEY, "left").filter(F.col("_taken").isNull() | (delivery >= F.col("_taken"))).drop("_taken")
 
     def _rewrite(self, rows: DataFrame, by: tuple[str, ...]) -> None:
         """Store ``rows`` as the new table, sorted by ``by`` inside each batch."""

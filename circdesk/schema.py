@@ -53,6 +53,9 @@ TEXT_WIDTHS = {
 KEY = ["date_inserted", "id"]
 HOLDS_COLUMNS = LINE_FIELDS + KEY
 
+# What stored counts of holds are kept by.
+COUNT_KEYS = ["date_inactive", "pickup_library", "inactive_reason", "item_type"]
+
 # Day-key columns of the holds table, in table order.
 DAY_KEY_COLUMNS = ["date_inactive", "date_hold_placed", "date_notified", "date_available"]
 
@@ -134,12 +137,7 @@ AUDIT_SCHEMA = T.StructType(
     ]
 )
 
-ARCHIVE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("archived_at", T.TimestampType()),
-        T.StructField("digest", T.LongType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]
+COUNTS_SCHEMA = T.StructType(
+    [f for f in HOLDS_SCHEMA.fields if f.name in COUNT_KEYS]
+    + [T.StructField("holds", T.LongType()), T.StructField("date_inserted", T.IntegerType())]
 )
