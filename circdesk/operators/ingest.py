@@ -110,14 +110,19 @@ def holds_from_numbered(numbered: DataFrame) -> DataFrame:
     return first_delivery_wins(valid).select(*HOLDS_COLUMNS)
 
 
+def arrived_holds(located: DataFrame) -> DataFrame:
+    """As ``holds_from_located``, with the delivery that each hold came with."""
+    parsed = classify_lines(activity_deliveries(located), position=("chunk", "pos")).drop("line")
+    valid = number_lines(parsed).filter(F.col("reject_reason").isNull())
+    return first_delivery_wins(valid).select(*HOLDS_COLUMNS, *DELIVERY)
+
+
 def holds_from_located(located: DataFrame) -> DataFrame:
     """As ``holds_from_numbered``, from lines that have a chunk and position but no id yet.
 
     Lines are parsed before they are numbered, so that only typed fields are shuffled.
     """
-    parsed = classify_lines(activity_deliveries(located), position=("chunk", "pos")).drop("line")
-    valid = number_lines(parsed).filter(F.col("reject_reason").isNull())
-    return first_delivery_wins(valid).select(*HOLDS_COLUMNS)
+    return arrived_holds(located).select(*HOLDS_COLUMNS)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ loads files as they land, until it is stopped.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +92,8 @@ def main(argv: list[str] | None = None) -> None:
             step.add_argument("--data", required=True, help="folder of checkout_log and catalog_items")
     steps.add_parser("purge", help="back up and remove old batches").add_argument("milestone")
     steps.add_parser("undo_purge", help="put purged rows back").add_argument("backup")
-    steps.add_parser("restore", help="start the table anew from the archived lines")
+    restore = steps.add_parser("restore", help="start the table anew from the archived lines")
+    restore.add_argument("--as-of", type=dt.datetime.fromisoformat, help="as it stood then, as 2023-06-30T12:00+00:00")
     args = parser.parse_args(argv)
 
     spark = SparkSession.getActiveSession() or build_session()
@@ -120,6 +122,9 @@ def main(argv: list[str] | None = None) -> None:
         print(f"{done.removed} holds removed, backup: {done.backup_path}")
     elif args.step == "undo_purge":
         print(f"{warehouse.undo_purge(args.backup)} holds put back")
+    elif args.as_of:
+        warehouse.restore_as_of(warehouse, args.as_of)
+        print(f"{warehouse.holds().count()} holds restored")
     else:
         warehouse.create(replace=True)
         print(f"{warehouse.restore_from(warehouse).inserted.count()} holds restored")

@@ -594,6 +594,16 @@ latest AS (
 SELECT * EXCLUDE (file_name, delivered_at, arrival, age) FROM latest WHERE age = 1"""
 
 
+RESTORE_TABLE_AS_OF_SQL = _H + f""",
+purges AS (
+  SELECT milestone, requested_at FROM ({VALIDATE_MILESTONES_SQL}) JOIN job_requests USING (request_id)
+  WHERE valid AND requested_at <= TIMESTAMPTZ '2024-01-08 15:20:00+00'
+)
+SELECT * EXCLUDE (file_name, delivered_at, arrival) FROM candidates c
+WHERE delivered_at <= TIMESTAMPTZ '2024-01-08 15:20:00+00'
+  AND NOT EXISTS (SELECT 1 FROM purges p WHERE p.milestone >= c.date_inserted AND p.requested_at >= c.delivered_at)
+QUALIFY row_number() OVER (PARTITION BY date_inserted, id ORDER BY delivered_at, file_name) = 1"""
+
 KEEP_REPORT_COUNTS_SQL = f"""
 SELECT date_inactive, pickup_library, inactive_reason, item_type, count(*) AS holds
 FROM ({LOAD_CORRECTIONS_SQL}) WHERE date_inserted > 20210630 GROUP BY ALL"""
@@ -694,3 +704,21 @@ SELECT request_id, flag, groups, reported + removed AS total, table_rows,
        CASE WHEN milestone IS NULL AND b IS NULL THEN 'invalid'
             WHEN flag = '-p' AND removed = 0 THEN 'empty' ELSE 'ok' END AS status
 FROM served"""
+
+# Every day that a hold waited is a row, so peaks are plain counts.
+HOLD_QUEUE_PEAKS_SQL = f"""
+WITH waits AS (
+  SELECT item_id, {_real_day("date_hold_placed")} AS placed,
+         {_real_day("CASE WHEN coalesce(date_available, 0) = 0 THEN date_inactive ELSE date_available END")} AS done
+  FROM hold_history WHERE item_id IS NOT NULL
+),
+kept AS (SELECT item_id, placed, done FROM waits WHERE done > placed),
+days AS (
+  SELECT item_id, day, count(*) AS waiting
+  FROM (SELECT item_id, unnest(generate_series(placed, done - 1, INTERVAL 1 DAY)) AS day FROM kept) GROUP BY ALL
+),
+peaks AS (SELECT item_id, max(waiting) AS peak FROM days GROUP BY item_id)
+SELECT item_id, (SELECT count(*) FROM kept k WHERE k.item_id = p.item_id) AS holds, sum(waiting) AS waiting_days, peak,
+       CAST(strftime(min(day) FILTER (WHERE waiting = peak), '%Y%m%d') AS INTEGER) AS peak_from,
+       count(*) FILTER (WHERE waiting = peak) AS peak_days
+FROM peaks p JOIN days USING (item_id) GROUP BY item_id, peak"""

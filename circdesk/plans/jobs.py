@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circdesk.functions.daykeys import digits_only_day_key, parse_range_arg, utc_date
-from circdesk.operators import extract, hold_checkouts, quality, reports, requests, retention, sketches
-from circdesk.operators.ingest import batch_date, holds_from_located
+from circdesk.operators import extract, hold_checkouts, planning, quality, reports, requests, retention, sketches
+from circdesk.operators.ingest import arrived_holds, batch_date, holds_from_located
 from circdesk.plans import desk
 from circdesk.plans.warehouse import HoldsWarehouse
 from circdesk.session import work_dir
@@ -31,6 +31,9 @@ from circdesk.sources.tables import read_table
 REPORT_START, REPORT_END = 20220101, 20221231
 DEFAULT_MILESTONE, EARLIER_MILESTONE = "20220630", "20210630"
 EXTRACT_AS_OF, EXTRACT_DAYS = 20230101, 90
+ESTIMATE_MONTH = 202212
+IDLE_SINCE = 20230701
+RESTORE_MOMENT = dt.datetime(2024, 1, 8, 15, 20, tzinfo=dt.timezone.utc)
 COUNTS_CUTOFF = dt.datetime(2022, 7, 1, tzinfo=dt.timezone.utc)
 NEW_DELIVERY_CUTOFF = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 LATE_GRACE_DAYS = 2
@@ -348,6 +351,23 @@ def extract_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.holds()
 
 
+# ---------------------------------------------------------------- planning
+def hold_queue_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many holds waited for each item at once, and when."""
+    return planning.hold_queue_peaks(read_table(spark, data_dir, "hold_history"))
+
+
+def estimate_late_holds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ended holds of each month as known at the end of 2022, and as they will be once late records arrive."""
+    arrived = arrived_holds(locate_table_lines(_lines(spark, data_dir)))
+    return planning.estimate_late_holds(arrived, ESTIMATE_MONTH)
+
+
+def swap_idle_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plan of swaps between branches for items that weren't checked out since July 2023."""
+    return planning.swap_idle_items(_checkouts(spark, data_dir), _items(spark, data_dir), IDLE_SINCE)
+
+
 # ------------------------------------------------------------------- loads
 def load_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivery into a fresh table, load again (nothing is added), return the table."""
@@ -466,6 +486,18 @@ def restore_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.holds()
 
 
+def restore_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holds table as it stood at a moment, had each delivery been loaded and each purge run when it came."""
+    source = _new_warehouse(spark, "restore_as_of_source")
+    source.archive(delivered_lines(spark, data_dir), loaded_at=F.col("delivered_at"))
+    purges = requests.validate_milestones(_requests(spark, data_dir)).filter("valid").select("request_id", "milestone")
+    asked = _requests(spark, data_dir).select("request_id", F.col("requested_at").alias("purged_at"))
+    source.note_purges(purges.join(asked, "request_id").select("milestone", "purged_at"))
+    target = _new_warehouse(spark, "restore_as_of_target")
+    target.restore_as_of(source, RESTORE_MOMENT)
+    return target.holds()
+
+
 # --------------------------------------------------------------- retention
 def _loaded_warehouse(spark: SparkSession, data_dir: str, label: str) -> HoldsWarehouse:
     wh = _new_warehouse(spark, label)

@@ -8,6 +8,8 @@ Layout under the warehouse root (a folder every executor can reach):
 * ``audit/run_id=<run>/``       one row per delivery, per load;
 * ``archive/run_id=<run>/``     raw lines of every distinct file version, with
                    ``archive_versions/run_id=<run>/`` listing the versions;
+* ``history/``     every archived delivery with its version and time, and every
+                   purge with its milestone and time;
 * ``backups/``     pipe-delimited dumps written before each purge;
 * ``counts/``      holds per day, branch, reason and item type of each batch,
                    once ``keep_counts`` has started them;
@@ -24,6 +26,7 @@ across applications, run one writer at a time (Parquet has no transactions).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 import re
@@ -33,12 +36,13 @@ import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circdesk.operators.ingest import (
     activity_deliveries,
     audit_deliveries,
+    batch_date,
     classify_lines,
     first_delivery_wins,
     insert_or_ignore,
@@ -293,7 +297,7 @@ class HoldsWarehouse:
     def archive_path(self) -> str:
         return f"{self.root}/archive"
 
-    def archive(self, numbered: DataFrame, run_id: str | None = None) -> DataFrame:
+    def archive(self, numbered: DataFrame, run_id: str | None = None, loaded_at: Column | None = None) -> DataFrame:
         """Append the raw lines of every file version not archived yet; returns what was added.
 
         A version is a file name plus its ordered lines, identified by the line
@@ -302,6 +306,7 @@ class HoldsWarehouse:
         identical redeliveries add nothing and archiving again adds nothing. Each run writes its lines and then its
         version list under ``run_id=<run>`` folders, replacing them if the run
         is repeated, so a retry with the same ``run_id`` never duplicates.
+        Every delivery is noted with the time it was loaded, now by default.
         """
         run_id = run_id or uuid.uuid4().hex[:16]
         lines = activity_deliveries(numbered)
@@ -334,6 +339,8 @@ class HoldsWarehouse:
             # The version list goes last: a version counts as archived only once its lines are stored.
             new_versions.write.mode("overwrite").parquet(index_run_path)
             new_versions.unpersist()
+            noted = versions.withColumn("loaded_at", F.current_timestamp() if loaded_at is None else loaded_at)
+            noted.write.mode("overwrite").parquet(f"{self.root}/history/deliveries/run_id={run_id}")
         return self.spark.read.parquet(lines_path).select("file_name", "archived_at", "id", "line")
 
     @property
@@ -359,6 +366,46 @@ class HoldsWarehouse:
         """Rebuild this (empty) table from another warehouse's archive alone."""
         return self.load(source.archived_lines())
 
+    def note_purges(self, purges: DataFrame) -> None:
+        """Add purges (``milestone``, ``purged_at`` and, if there is one, ``backup_path``) to the history."""
+        purges.write.mode("append").parquet(f"{self.root}/history/purges")
+
+    def holds_as_of(self, moment: dt.datetime) -> DataFrame:
+        """The holds as they stood at a moment, from the archive and the history alone.
+
+        A delivery counts unless a purge that covers its batch came after it or
+        at the same time, and wasn't undone by then. Of each key the first valid
+        line since that purge is stored. Corrections aren't replayed.
+        """
+        spark, history = self.spark, f"{self.root}/history"
+        up_to = lambda name: F.col(name) <= F.lit(moment)
+        removed = F.lit(None).cast("timestamp")
+        if fs.exists(spark, f"{history}/purges"):
+            columns = "milestone int, purged_at timestamp, backup_path string"
+            purges = spark.read.schema(columns).parquet(f"{history}/purges").filter(up_to("purged_at"))
+            if fs.exists(spark, f"{history}/undone"):
+                undone = spark.read.parquet(f"{history}/undone").filter(up_to("undone_at"))
+                purges = purges.join(undone, "backup_path", "left_anti")
+            last = purges.groupBy("milestone").agg(F.max("purged_at").alias("purged_at")).collect()  # milestones are days
+            if last:
+                steps = F.array(*[F.struct(F.lit(r.milestone).alias("day"), F.lit(r.purged_at).alias("at")) for r in last])
+                removed = F.array_max(F.filter(steps, lambda step: step["day"] >= batch_date())["at"])
+        loads = spark.read.parquet(f"{history}/deliveries").filter(up_to("loaded_at")).withColumn("_removed", removed)
+        kept = loads.filter(F.col("_removed").isNull() | (F.col("loaded_at") > F.col("_removed")))
+        first = F.min(F.struct("loaded_at", "delivered_at", "path")).alias("_first")
+        versions = kept.groupBy("file_name", "digest").agg(first).select("file_name", "digest", "_first.*")
+        archived = self.archived_lines().select("file_name", F.col("path").cast("long").alias("digest"), "id", "line")
+        lines = archived.join(small_side(versions), ["file_name", "digest"])
+        valid = classify_lines(lines, position=("loaded_at", "id")).filter(F.col("reject_reason").isNull())
+        return first_delivery_wins(valid, ("loaded_at", "delivered_at", "file_name")).select(*HOLDS_COLUMNS)
+
+    def restore_as_of(self, source: "HoldsWarehouse", moment: dt.datetime) -> None:
+        """Put the holds that another warehouse, or this one, had at a moment in place of this table's. Old files are kept."""
+        with _table_lock(self.root):
+            self._rewrite(source.holds_as_of(moment), ("id",))
+            if self.has_counts():
+                self._recount(self._batch_counts().select("date_inserted").union(self.holds().select("date_inserted")))
+
     # ------------------------------------------------------------- retention
     def purge_count(self, milestone: int) -> DataFrame:
         """One row: milestone, rows and batches a purge at ``milestone`` would remove."""
@@ -387,6 +434,10 @@ class HoldsWarehouse:
             if stats["n"] != n_selected:
                 raise RuntimeError(f"backup at {backup_path} has {stats['n']} rows, expected {n_selected}")
             batches = sorted(stats["dates"])
+            now = F.current_timestamp().alias("purged_at")
+            self.note_purges(
+                self.spark.range(1).select(F.lit(m).alias("milestone"), now, F.lit(backup_path).alias("backup_path"))
+            )
             self._drop_batches(batches)
             if self.has_counts():
                 self._recount(backup)
@@ -400,6 +451,8 @@ class HoldsWarehouse:
                 *LINE_FIELDS, "id", "date_inserted"
             )
             restored = missing.count()
+            undone = self.spark.range(1).select(F.lit(backup_path).alias("backup_path"), F.current_timestamp().alias("undone_at"))
+            undone.write.mode("append").parquet(f"{self.root}/history/undone")
             missing.repartitionByRange("date_inserted", "id").write.insertInto(self.table_name)
             if self.has_counts():
                 self._recount(backup)

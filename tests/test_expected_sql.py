@@ -61,12 +61,15 @@ READ_ONLY = [
     "checkouts_from_holds",
     "hold_item_moves",
     "hold_shelf_load",
+    "hold_queue_peaks",
 ]
 
 WRITING = {
     "load_activity_files": "LOAD_ACTIVITY_FILES_SQL",
     "load_audit": "LOAD_AUDIT_SQL",
     "load_corrections": "LOAD_CORRECTIONS_SQL",
+    "keep_report_counts": "KEEP_REPORT_COUNTS_SQL",
+    "restore_table_as_of": "RESTORE_TABLE_AS_OF_SQL",
     "serve_request_queue": "SERVE_REQUEST_QUEUE_SQL",
     "quarantine_rejects": "QUARANTINE_REJECTS_SQL",
     "load_new_deliveries": "LOAD_NEW_DELIVERIES_SQL",

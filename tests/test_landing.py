@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -104,3 +105,22 @@ def test_restore_from_the_command_line(spark, scratch, capsys):
     assert desk.open_warehouse(spark, root).holds().count() == 6
     printed = capsys.readouterr().out
     assert "nothing new" in printed and "6 holds restored" in printed
+
+
+def test_restore_as_of_a_moment(scratch, warehouse):
+    now = lambda: dt.datetime.now(dt.timezone.utc)
+    landing, before = f"{scratch}/landing", now()
+    _write(f"{landing}/{golden.FIRST_NAME}", golden.FIRST_FILE, 1_700_000_000)
+    load_landing(warehouse, landing)
+    _write(f"{landing}/{golden.SECOND_NAME}", golden.SECOND_FILE, 1_700_000_000)
+    loaded = now()
+    load_landing(warehouse, landing)
+    both = now()
+    purged = warehouse.purge(20240301)
+    gone = now()
+    warehouse.undo_purge(purged.backup_path)
+    count = lambda moment: warehouse.holds_as_of(moment).count()
+    assert [count(moment) for moment in (before, loaded, both, gone, now())] == [0, 6, 9, 3, 9]
+    assert sorted(warehouse.holds_as_of(now()).collect()) == sorted(warehouse.holds().collect())
+    desk.main([warehouse.root, "restore", "--as-of", gone.isoformat()])
+    assert desk.open_warehouse(warehouse.spark, warehouse.root).holds().count() == 3
