@@ -40,7 +40,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Different texts that share an id are told apart.
     """
-    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text")))
+    # the cast gives the key the type it has in the result, so that texts are shuffled once for both steps below
+    kind = f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},text:bigint>"
+    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text")).cast(kind))
     copies = near_duplicates(keyed, id_col="key").where("class_id < doc_id").select(F.col("doc_id").alias("key")).distinct()
     return keyed.join(copies, "key", "left_anti").dropDuplicates(["key"]).select(COLUMNS)
 
