@@ -80,7 +80,7 @@ def signatures(docs: DataFrame, bands: int, rows: int, words: int = WORDS) -> Da
     return docs.mapInArrow(sign, f"doc_id {kind}, text_hash long, set_key binary, bands array<long>")
 
 
-def shared_counts(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
+def shared_counts(sets: list[np.ndarray], columns: int = 2048) -> np.ndarray:
     """How many values each two of the sets have in common."""
     shared = np.zeros((len(sets), len(sets)), np.float32)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])

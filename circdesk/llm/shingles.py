@@ -7,7 +7,7 @@ import xxhash
 
 WORDS = 5
 #: Hashed words are forgotten beyond this number, which bounds the memory of a worker.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 class _WordHashes(dict):
