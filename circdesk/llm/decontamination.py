@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents.
 
 A window as long as an item can only resemble it if they share a word n-gram,
-so windows are laid where such n-grams line up. Their SimHash fingerprints are
+so windows are laid where such n-grams line up. They are cut out in the same
+pass over the documents, so that no whole text is shuffled. Their SimHash fingerprints are
 looked up in an index of the items' fingerprints, cut into one block more than
 the radius: two fingerprints within the radius agree in at least one block. The
 pairs found are then compared exactly, by n-grams weighted with their counts.
@@ -9,6 +10,8 @@ pairs found are then compared exactly, by n-grams weighted with their counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Bits out of 64. Windows at the similarity differ from their item by 10 bits, give or take 3.
 RADIUS = 18
+#: Item n-grams that are broadcast at a time, of some 50 bytes each. More of them take more passes over the documents.
+BLOCK_ROWS = 1_000_000
 
 
 def split_words(text_col: str) -> Column:
@@ -63,6 +68,7 @@ def find_leaks(
     benchmark: DataFrame,
     similarity: float = SIMILARITY,
     radius: int = RADIUS,
+    block_rows: int = BLOCK_ROWS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -72,7 +78,8 @@ def find_leaks(
     ``similarity`` or more; of several places the best and then the first is
     returned. Letter case and the kind of white space don't count. Items of
     fewer than five words and null or blank texts match nothing. Repeated rows
-    give one row; other columns are ignored.
+    give one row, and so do different texts under one id; other columns are
+    ignored.
     """
     items = (
         benchmark.select("item_id", split_words("text").alias("words"))
@@ -85,16 +92,19 @@ def find_leaks(
     texts = docs.select(F.col(id_col).alias("doc_id"), split_words(text_col).alias("words"))
 
     of_items = items.select("n_words", F.posexplode("shingles").alias("item_at", "shingle")).distinct()
-    shared = texts.select("doc_id", F.posexplode(word_shingles("words")).alias("at", "shingle")).join(small_side(of_items), "shingle")
-    starts = shared.select("doc_id", "n_words", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word")).distinct()
-    places = starts.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("places"))
+    blocks = -(-of_items.count() // block_rows) or 1
+    runs = texts.select("doc_id", "words", F.posexplode(word_shingles("words")).alias("at", "shingle"))
+    first_word = F.greatest(F.col("at") - F.col("item_at"), F.lit(0))
+
+    def windows_of(block: int) -> DataFrame:
+        some = of_items.where(F.pmod(F.xxhash64("shingle"), F.lit(blocks)) == block)
+        places = runs.join(F.broadcast(some), "shingle").withColumn("first_word", first_word)
+        return places.select("doc_id", "n_words", "first_word", F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("words"))
 
     windows = (
-        texts.alias("t")
-        .join(places.alias("p"), F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")))
-        .select("t.doc_id", "words", F.explode("places").alias("place"))
-        .select("doc_id", "place.*", F.slice("words", F.col("place.first_word") + 1, F.col("place.n_words")).alias("words"))
+        reduce(DataFrame.union, map(windows_of, range(blocks)))
         .where(F.size("words") >= WORDS)
+        .distinct()
         .select("doc_id", "n_words", "first_word", word_shingles("words").alias("shingles"))
     )
 
@@ -108,7 +118,7 @@ def find_leaks(
         indexed(windows, "bits")
         .join(small_side(index), ["n_words", "block", "value"])
         .where(near)
-        .dropDuplicates(["doc_id", "first_word", "item_id"])
+        .dropDuplicates(["doc_id", "first_word", "item_id", "shingles"])
         .withColumn("similarity", weighted_similarity("shingles", "expected"))
         .where(F.col("similarity") >= similarity)
         .groupBy("doc_id", "item_id")

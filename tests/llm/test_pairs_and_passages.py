@@ -106,3 +106,6 @@ def test_leaks_are_found_where_they_are(spark):
     found = find_leaks(_frame(spark, docs), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(1, 7, 7), (2, 7, 0)}
     assert find_leaks(_frame(spark, docs), benchmark.limit(0)).count() == 0
+    one_id = _frame(spark, docs).withColumn("doc_id", F.lit(None).cast("long"))
+    for block_rows in (1_000_000, 7):  # in one pass and in four
+        assert [(r.doc_id, r.first_word, r.similarity) for r in find_leaks(one_id, benchmark, block_rows=block_rows).collect()] == [(None, 7, 1)]
