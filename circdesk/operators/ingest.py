@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circdesk.functions.fields import clip_text, is_int_text, split_line
+from circdesk.operators.joins import small_side
 from circdesk.operators.numbering import number_lines
 from circdesk.schema import (
     ACTIVITY_PREFIX,
@@ -32,6 +33,9 @@ from circdesk.schema import (
     TEXT_WIDTHS,
 )
 
+#: Bitmaps of stored ids that are broadcast at most: 40 MB.
+MAX_BROADCAST_BITMAPS = 10_000
+
 
 def is_activity_name(file_name: Column | None = None) -> Column:
     """True for names of the form Holds_activity_for_*.lst."""
@@ -94,13 +98,29 @@ def first_delivery_wins(valid: DataFrame, order: tuple[str, ...] = ("delivered_a
     return valid.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def insert_or_ignore(candidates: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Rows to append: candidates whose (date_inserted, id) is not stored yet.
+def stored_ids(stored_keys: DataFrame) -> DataFrame:
+    """The line numbers that each batch holds, as bitmaps of 32,768 numbers each.
 
-    ``candidates`` must already hold one row per key (see
-    first_delivery_wins); stored rows always win over incoming ones.
+    Ids are dense, so a bitmap of 4 kB stands for thousands of rows; only bitmaps are shuffled.
     """
-    return candidates.join(stored_keys.select(*KEY), KEY, "left_anti")
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("_bits")
+    return stored_keys.groupBy("date_inserted", F.bitmap_bucket_number("id").alias("_bucket")).agg(bits)
+
+
+def insert_or_ignore(lines: DataFrame, stored: DataFrame, max_broadcast: int = MAX_BROADCAST_BITMAPS) -> DataFrame:
+    """Lines whose (date_inserted, id) isn't among the ``stored_ids``; stored rows always win over incoming ones.
+
+    Up to ``max_broadcast`` bitmaps are broadcast, so that lines which are stored already are never shuffled.
+    """
+    at = F.bitmap_bit_position("id")
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_stored = F.getbit(byte, (at % 8).cast("int")) == 1
+    return (
+        lines.withColumn("_bucket", F.bitmap_bucket_number("id"))
+        .join(small_side(stored, max_broadcast), ["date_inserted", "_bucket"], "left")
+        .filter(F.col("_bits").isNull() | ~is_stored)
+        .select(*lines.columns)
+    )
 
 
 def holds_from_numbered(numbered: DataFrame) -> DataFrame:

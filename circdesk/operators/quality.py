@@ -15,7 +15,8 @@ from circdesk.functions.daykeys import day_key_date, format_day_key, is_calendar
 from circdesk.functions.fields import split_line
 from circdesk.operators.reports import matched_checkout_counts
 from circdesk.operators.ingest import batch_date, classify_lines, first_delivery_wins, is_activity_name
-from circdesk.schema import DAY_KEY_COLUMNS, KEY, LINE_FIELDS
+from circdesk.operators.joins import small_side
+from circdesk.schema import BATCH_DATE_LEN, BATCH_DATE_POS, DAY_KEY_COLUMNS, KEY, LINE_FIELDS
 
 DELIVERY = ["file_name", "delivered_at"]  # of lines from a table, which have no path
 
@@ -51,6 +52,14 @@ def late_deliveries(lines: DataFrame, grace_days: int = 2) -> DataFrame:
     )
 
 
+def redelivered_batches(lines: DataFrame) -> DataFrame:
+    """Lines of the batches that have a file name which was delivered more than once."""
+    named = lines.filter(is_activity_name()).withColumn("_batch", F.substring("file_name", BATCH_DATE_POS, BATCH_DATE_LEN))
+    times = named.groupBy("file_name", "_batch").agg(F.min("delivered_at").alias("first"), F.max("delivered_at").alias("last"))
+    again = times.filter(F.col("first") < F.col("last")).select("_batch").distinct()
+    return named.join(small_side(again), "_batch", "left_semi").drop("_batch")
+
+
 def redelivered_line_changes(numbered: DataFrame) -> DataFrame:
     """Lines of later deliveries that differ from the same id in an earlier delivery.
 

@@ -272,7 +272,8 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivered_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.redelivered_line_changes(delivered_lines(spark, data_dir))
+    """Lines that changed between deliveries of a file, numbering only batches that were delivered again."""
+    return quality.redelivered_line_changes(numbered_table_lines(quality.redelivered_batches(_lines(spark, data_dir))))
 
 
 def branch_prefix_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

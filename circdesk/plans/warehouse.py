@@ -47,6 +47,7 @@ from circdesk.operators.ingest import (
     first_delivery_wins,
     insert_or_ignore,
     rejected_lines,
+    stored_ids,
 )
 from circdesk.operators import retention
 from circdesk.operators.joins import small_side
@@ -172,10 +173,15 @@ class HoldsWarehouse:
         """The stored holds, in table column order."""
         return self.spark.table(self.table_name).select(*HOLDS_COLUMNS)
 
-    def _stored_keys(self, batch_dates: DataFrame) -> DataFrame:
-        """Keys already stored for the given batch dates, reading only those partitions."""
-        wanted = [r[0] for r in batch_dates.distinct().collect()]  # calendar days
-        return self.spark.table(self.table_name).filter(F.col("date_inserted").isin(wanted)).select(*KEY)
+    @contextmanager
+    def _stored_ids(self, rows: DataFrame):
+        """The ids stored for the batches of ``rows``, reading only the ids of those partitions, and those once."""
+        wanted = [r[0] for r in rows.select("date_inserted").distinct().collect()]  # calendar days
+        ids = stored_ids(self.spark.table(self.table_name).filter(F.col("date_inserted").isin(wanted)).select(*KEY)).cache()
+        try:
+            yield ids
+        finally:
+            ids.unpersist()
 
     # ------------------------------------------------------------------ load
     def load(self, numbered: DataFrame, run_id: str | None = None) -> LoadResult:
@@ -207,17 +213,16 @@ class HoldsWarehouse:
         with _table_lock(self.root):
             if not fs.is_complete(spark, inserted_path):
                 valid = classified.filter(F.col("reject_reason").isNull())
-                candidates = first_delivery_wins(valid)
-                with _timed("stored keys", run_id):
-                    stored = self._stored_keys(valid.select("date_inserted"))
-                with _timed("stage inserted", run_id):
-                    new_rows = insert_or_ignore(candidates, stored).select(*HOLDS_COLUMNS, *DELIVERY)
+                with _timed("stage inserted", run_id), self._stored_ids(valid) as stored:
+                    # Stored keys go first: a repeated load has nothing left to rank.
+                    new_rows = first_delivery_wins(insert_or_ignore(valid, stored)).select(*HOLDS_COLUMNS, *DELIVERY)
                     new_rows.write.mode("overwrite").parquet(inserted_path)
                 to_append = spark.read.schema(new_rows.schema).parquet(inserted_path)
             else:
                 # A retry after the staging committed: append what is still missing.
                 staged = spark.read.parquet(inserted_path)
-                to_append = insert_or_ignore(staged, self._stored_keys(staged.select("date_inserted")))
+                with self._stored_ids(staged) as stored:
+                    to_append = insert_or_ignore(staged, stored)
             with _timed("append", run_id):
                 rows = to_append.select(*LINE_FIELDS, "id", "date_inserted")
                 laid_out = rows.repartitionByRange("date_inserted", "id")
@@ -447,10 +452,9 @@ class HoldsWarehouse:
         """Put the rows of a purge's backup back, except where their keys are stored again; returns how many."""
         with _table_lock(self.root):
             backup = read_row_dump(self.spark, backup_path)
-            missing = insert_or_ignore(backup, self._stored_keys(backup.select("date_inserted"))).select(
-                *LINE_FIELDS, "id", "date_inserted"
-            )
-            restored = missing.count()
+            with self._stored_ids(backup) as stored:
+                missing = insert_or_ignore(backup, stored).select(*LINE_FIELDS, "id", "date_inserted")
+                restored = missing.count()
             undone = self.spark.range(1).select(F.lit(backup_path).alias("backup_path"), F.current_timestamp().alias("undone_at"))
             undone.write.mode("append").parquet(f"{self.root}/history/undone")
             missing.repartitionByRange("date_inserted", "id").write.insertInto(self.table_name)

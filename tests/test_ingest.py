@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from circdesk.operators.ingest import classify_lines, holds_from_numbered
+from circdesk.operators.ingest import classify_lines, holds_from_numbered, insert_or_ignore, stored_ids
 from circdesk.sources.activity import numbered_table_lines
 from tests import golden
 
@@ -52,3 +52,15 @@ def test_first_delivery_wins_and_odd_names(spark):
     assert got == {(20240302, 1): "NORTH1", (20240302, 2): "CENTRA", (20240302, 3): "SOUTH2", (20240302, 4): "EXTRA1"}
     reasons = classify_lines(numbered_table_lines(lines)).filter(F.col("file_name").contains("2O")).select("reject_reason")
     assert {r[0] for r in reasons.collect()} == {"required"}
+
+
+def test_stored_ids_keep_lines_out(spark):
+    stored = [(day, n) for day in (20240301, 20240302) for n in (1, 8, 9, 32_768, 32_769, 40_000, 5_000_000_000)]
+    lines = [(n + step, "x", day) for day, n in stored for step in (-1, 0, 1)] + [(1, "x", 20240303)]
+    incoming = spark.createDataFrame(lines, "id long, item_type string, date_inserted int")
+    ids = stored_ids(spark.createDataFrame(stored, "date_inserted int, id long").repartition(3))
+    assert ids.count() == 6
+    for most in (100, 1):  # broadcast and shuffled
+        left = insert_or_ignore(incoming, ids, most)
+        assert left.columns == incoming.columns
+        assert sorted(map(tuple, left.collect())) == sorted(row for row in lines if (row[2], row[0]) not in stored)
