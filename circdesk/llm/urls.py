@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[a-z0-9]+")
@@ -59,6 +59,24 @@ PATTERN_RULES = [
 ]
 
 
+def read_rules(spark: SparkSession, path: str) -> tuple[list[UrlRule], list[UrlRule]]:
+    """Site rules and pattern rules from text files, for ``judge_urls``.
+
+    A line is a verdict, ``site`` or ``pattern``, and the rule, as in
+    ``block site example.com/de/``. Blank lines and those that start with ``#``
+    are skipped; any other line is an error. Every worker holds all rules.
+    """
+    found: dict[str, list[UrlRule]] = {"site": [], "pattern": []}
+    for line in sorted({row.value.strip() for row in spark.read.text(path).collect()}):
+        if not line or line.startswith("#"):
+            continue
+        verdict, kind, text = [*line.split(maxsplit=2), "", ""][:3]
+        if verdict not in ("allow", "block") or kind not in found or not text:
+            raise ValueError(f"{line!r} is not a URL rule")
+        found[kind].append(UrlRule(text, verdict, kind == "site"))
+    return found["site"], found["pattern"]
+
+
 def host_of(url: str | Column) -> Column:
     """The host: after the first ``://`` up to a slash, question mark, hash or the end, A-Z in lower case."""
     return F.translate(F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://([^/?#]*)", 1), F.lit("")), UPPER, LOWER)
