@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from circdesk.operators.ingest import classify_lines, holds_from_numbered, insert_or_ignore, stored_ids
+from circdesk.operators.ingest import (
+    classify_lines,
+    contested_batches,
+    first_delivery_wins,
+    holds_from_numbered,
+    insert_or_ignore,
+    stored_ids,
+)
 from circdesk.sources.activity import numbered_table_lines
 from tests import golden
 
@@ -64,3 +71,15 @@ def test_stored_ids_keep_lines_out(spark):
         left = insert_or_ignore(incoming, ids, most)
         assert left.columns == incoming.columns
         assert sorted(map(tuple, left.collect())) == sorted(row for row in lines if (row[2], row[0]) not in stored)
+
+
+def test_only_contested_batches_are_ranked(spark):
+    once, later = golden.delivery(golden.FIRST_NAME, golden.FIRST_FILE, golden.T0), golden.T1.replace(day=9)
+    twice = [golden.delivery(golden.SECOND_NAME, golden.SECOND_FILE, at) for at in (golden.T1, later)]
+    valid = classify_lines(numbered_table_lines(golden.activity_lines(spark, once, *twice))).filter("reject_reason IS NULL")
+    assert dict(contested_batches(valid).collect()) == {20240301: False, 20240302: True}
+    expected = sorted(first_delivery_wins(valid).collect(), key=str)
+    assert sorted(first_delivery_wins(valid, contested=[20240302]).collect(), key=str) == expected
+    stored = spark.createDataFrame(valid.filter("date_inserted = 20240301").collect(), valid.schema)
+    plan = first_delivery_wins(stored, contested=[])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan

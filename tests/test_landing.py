@@ -124,3 +124,10 @@ def test_restore_as_of_a_moment(scratch, warehouse):
     assert sorted(warehouse.holds_as_of(now()).collect()) == sorted(warehouse.holds().collect())
     desk.main([warehouse.root, "restore", "--as-of", gone.isoformat()])
     assert desk.open_warehouse(warehouse.spark, warehouse.root).holds().count() == 3
+
+
+def test_file_names_are_read_once_for_each_chunk(spark, scratch):
+    _write(f"{scratch}/landing/{golden.FIRST_NAME}", golden.FIRST_FILE, 1_700_000_000)
+    text = spark.read.option("recursiveFileLookup", "true").text(f"{scratch}/landing")
+    plan = locate_file_lines(text_file_columns(text))._jdf.queryExecution().optimizedPlan().toString()
+    assert "decode" not in plan.lower()
