@@ -95,3 +95,10 @@ def test_counts_follow_purges_and_replacement(spark, loaded, monkeypatch):
     again.create()
     again.load(numbered_table_lines(golden.golden_lines(spark)))
     _check_counts(again)
+
+
+def test_only_batches_delivered_again_are_compared(spark, loaded):
+    same = numbered_table_lines(golden.golden_lines(spark))
+    assert loaded._correctable(same) == []
+    assert loaded._correctable(same.union(_lines(spark, (golden.SECOND_NAME, golden.SECOND_FILE, LATER)))) == [20240302]
+    assert loaded.apply_corrections(same) == 0
