@@ -153,3 +153,16 @@ def test_reports_are_ordered_by_branch_with_null_first(spark):
     rows = [("b", 1), ("B", 2), (None, 3), ("", 4), ("b", 0)]
     ordered = reports.order_report(spark.createDataFrame(rows, "branch string, n int").repartition(3)).collect()
     assert [tuple(r) for r in ordered] == [(None, 3), ("", 4), ("B", 2), ("b", 0), ("b", 1)]
+
+
+def test_top_items_are_not_sorted_by_branch(spark):
+    log = [("A", item) for item in (1, 1, 1, 2, 2, 3, 3, 4)] + [("B", 4)]
+    checkouts = spark.createDataFrame(log, "branch string, item_id long")
+    items = spark.createDataFrame([(1, "DVD"), (2, "BOOK")], "item_id long, item_type string")
+    top = quality.top_items_by_checkouts(checkouts, items, k=2)
+    assert sorted((r.branch, r.item_id, r.checkouts, r.rank) for r in top.collect()) == [
+        ("A", 1, 3, 1), ("A", 2, 2, 2), ("A", 3, 2, 2), ("B", 4, 1, 1)
+    ]
+    plan = top._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window" in line]
+    assert windows and all("_items" in line for line in windows)
